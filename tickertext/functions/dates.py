@@ -15,7 +15,7 @@ def _col(c) -> Column:
 def parse_iso_date(s) -> Column:
     """A date if ``s`` is a valid calendar date written exactly 'yyyy-MM-dd', else null."""
     s = _col(s)
-    return F.when(s.rlike(ISO_DATE_SHAPE), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(ISO_DATE_SHAPE), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def epoch_to_timestamp(seconds) -> Column:
