@@ -3,8 +3,10 @@
 Each series is windowed on its own (``partitionBy(series)``); a daily series is bounded by the
 number of calendar days it covers, so one series per task stays small however many series there
 are. The filter weights are exact rationals computed once on the driver from the window and the
-polynomial order; sums run on ``decimal(38, 6)`` values, so trend directions compare exact
-numerators and never flip on floating-point noise.
+polynomial order; values are taken as integer micro-units (exact for prices with up to six
+decimals) and the weighted sums are 64-bit integers, so trend directions compare exact numerators
+and never flip on floating-point noise. With ANSI arithmetic an overflow (values beyond about
+1e8 for window 51) raises an error instead of returning a wrong sum.
 
 Edge handling pads both ends: for j = 1..h, y[-j] = y[0] - |y[j] - y[0]| and
 y[n-1+j] = y[n-1] + |y[n-1-j] - y[n-1]| (not a mirror: the left pad never exceeds y[0] and the
@@ -19,7 +21,7 @@ from math import factorial, lcm
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-EXACT = "decimal(38,6)"
+MICRO = 1_000_000
 
 
 def check_window(window: int, order: int) -> tuple[int, int]:
@@ -70,7 +72,7 @@ def _numbered(points: DataFrame, series: str, date: str, value: str) -> DataFram
     by_series = Window.partitionBy(series).orderBy(date)
     whole = by_series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (points
-            .withColumn("_y", F.col(value).cast(EXACT))
+            .withColumn("_y", F.round(F.col(value) * F.lit(float(MICRO))).cast("long"))
             .withColumn("_i", F.row_number().over(by_series) - 1)
             .withColumn("_n", F.count(F.lit(1)).over(whole))
             .withColumn("_y0", F.first("_y").over(whole))
@@ -91,27 +93,33 @@ def savgol_numerators(points: DataFrame, window: int = 51, order: int = 3, deriv
     real = F.struct(F.lit(True).alias("_real"), F.col("_i").alias("_p"), F.col("_y").alias("_v"))
     left = F.when((F.col("_i") >= 1) & (F.col("_i") <= h), F.struct(
         F.lit(False).alias("_real"), (-F.col("_i")).alias("_p"),
-        (F.col("_y0") - F.abs(F.col("_y") - F.col("_y0"))).cast(EXACT).alias("_v")))
+        (F.col("_y0") - F.abs(F.col("_y") - F.col("_y0"))).alias("_v")))
     right = F.when((F.col("_i") <= F.col("_n") - 2) & (F.col("_i") >= F.col("_n") - 1 - h), F.struct(
         F.lit(False).alias("_real"), (F.lit(2) * (F.col("_n") - 1) - F.col("_i")).alias("_p"),
-        (F.col("_yl") + F.abs(F.col("_y") - F.col("_yl"))).cast(EXACT).alias("_v")))
+        (F.col("_yl") + F.abs(F.col("_y") - F.col("_yl"))).alias("_v")))
     padded = base.select(*keep, "_n", F.explode(F.filter(F.array(real, left, right), lambda s: s.isNotNull())).alias("_e"))
-    padded = padded.select(*keep, "_n", "_e._real", "_e._p", "_e._v")
-    w = Window.partitionBy(series).orderBy("_p")
-    terms = [F.lead("_v", k).over(w) * F.lit(wk).cast("decimal(20,0)") for k, wk in zip(range(-h, h + 1), weights) if wk != 0]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    num = F.when(F.col("_n") > h, total.cast(EXACT))
-    result = padded.withColumn(out, num).filter(F.col("_real")).drop("_real", "_v")
-    return result.withColumnRenamed("_p", "_idx"), denom
+    # Scatter: padded point p adds w_k * y[p] to the output at p - k. Summing per (series, target)
+    # is a hash aggregation of 64-bit integers; all points of a series sit in one partition after
+    # the numbering window, so the map-side partial sum already folds the 2h+1 contributions of
+    # each target before the shuffle.
+    w_arr = F.array(*[F.lit(int(wk)).cast("long") for wk in weights])
+    contrib = padded.select(series, "_n", F.col("_e._p").alias("_p"), F.col("_e._v").alias("_v"),
+                            F.explode(F.sequence(F.lit(-h), F.lit(h))).alias("_k"))
+    contrib = contrib.select(series, (F.col("_p") - F.col("_k")).alias("_idx"),
+                             (F.col("_v") * F.element_at(w_arr, F.col("_k") + (h + 1))).alias("_c"), "_n")
+    contrib = contrib.filter((F.col("_idx") >= 0) & (F.col("_idx") < F.col("_n")))
+    sums = contrib.groupBy(series, "_idx").agg(F.sum("_c").alias("_s"))
+    real_rows = padded.filter(F.col("_e._real")).select(*keep, "_n", F.col("_e._p").alias("_idx"))
+    result = real_rows.join(sums, [series, "_idx"], "left")
+    result = result.withColumn(out, F.when(F.col("_n") > h, F.col("_s"))).drop("_s")
+    return result, denom
 
 
 def smooth(points: DataFrame, window: int = 51, order: int = 3, series: str = "series",
            date: str = "date", value: str = "value", out: str = "smooth") -> DataFrame:
     """Add ``out`` = the smoothed value (double); null for series of h or fewer points."""
     df, denom = savgol_numerators(points, window, order, 0, 1, series, date, value)
-    return df.withColumn(out, F.col("_num").cast("double") / F.lit(float(denom))).drop("_num", "_idx", "_n")
+    return df.withColumn(out, F.col("_num").cast("double") / F.lit(float(denom) * MICRO)).drop("_num", "_idx", "_n")
 
 
 def derivative(points: DataFrame, window: int = 51, order: int = 3, deriv: int = 1, rate=1,
@@ -119,7 +127,7 @@ def derivative(points: DataFrame, window: int = 51, order: int = 3, deriv: int =
                out: str = "derivative") -> DataFrame:
     """Add ``out`` = the ``deriv``-th derivative of the fitted polynomial at each point."""
     df, denom = savgol_numerators(points, window, order, deriv, rate, series, date, value)
-    return df.withColumn(out, F.col("_num").cast("double") / F.lit(float(denom))).drop("_num", "_idx", "_n")
+    return df.withColumn(out, F.col("_num").cast("double") / F.lit(float(denom) * MICRO)).drop("_num", "_idx", "_n")
 
 
 def label_directions(points: DataFrame, window: int = 51, order: int = 3, series: str = "series",
