@@ -13,7 +13,6 @@ from tickertext.functions.text import extract_hashtags, tokenize
 from tickertext.operators.lookup import bounded_broadcast
 from tickertext.operators.ranking import rank_rows, top_k
 
-RANK_ORDER = [F.col("n").desc(), F.col("term").asc()]
 
 
 def hashtag_terms(df: DataFrame, text: str = "text", keep=()) -> DataFrame:

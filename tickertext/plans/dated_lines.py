@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tickertext.functions.dates import epoch_to_timestamp, parse_iso_date, utc_day
 from tickertext.functions.text import tokenize
 from tickertext.operators.counting import count_terms, rank_counts
-from tickertext.operators.lookup import bounded_broadcast
 from tickertext.plans.forum import latest_comments, latest_posts
 from tickertext.plans.prices import price_trend_dates
 from tickertext.sources.tables import read_table
@@ -27,8 +26,13 @@ def dated_line_parts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def with_trend_weight(df: DataFrame, trend: DataFrame, date: str = "date") -> DataFrame:
-    """Add ``weight`` = the trend weight of ``date`` (0 when the day is unlabelled or null)."""
-    t = bounded_broadcast(trend.select(F.col("date").alias("_tdate"), F.col("weight").alias("_w")))
+    """Add ``weight`` = the trend weight of ``date`` (0 when the day is unlabelled or null).
+
+    ``trend`` holds the labelled days of one series: at most one row per calendar date, so its
+    size is bounded by the days of the price history (a few thousand rows per decade) and it is
+    broadcast without a separate size check; the large side is never shuffled for this join.
+    """
+    t = F.broadcast(trend.select(F.col("date").alias("_tdate"), F.col("weight").alias("_w")))
     j = df.join(t, df[date] == t["_tdate"], "left")
     return j.withColumn("weight", F.coalesce("_w", F.lit(0)).cast("int")).drop("_tdate", "_w")
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickertext.functions.dates import utc_day
 from tickertext.functions.text import extract_hashtags
-from tickertext.operators.lookup import bounded_broadcast
 from tickertext.plans.dated_lines import with_trend_weight
 from tickertext.plans.prices import COIN, price_trend_dates
 from tickertext.plans.sentiment import latest_tweet_sentiment

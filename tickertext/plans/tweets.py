@@ -11,6 +11,7 @@ from tickertext.functions.text import (ascii_lower, extract_hashtags, hashtag_wo
                                        split_list_field, tokenize)
 from tickertext.operators.counting import (count_terms, drop_stop_words, hashtag_counts, rank_counts,
                                            top_counts)
+from tickertext.operators.counting import hashtag_terms as hashtag_terms_of
 from tickertext.operators.dedup import distinct_on, latest_per_key
 from tickertext.sources.tables import read_table
 from tickertext.sources.word_lists import stop_words
@@ -181,6 +182,24 @@ def tweet_archive_merge(spark: SparkSession, base: str) -> DataFrame:
     return merge_tweet_rows(_tweets(spark, base))
 
 
+def approx_distinct_hashtags_by_feed(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
+    """feed, est: HyperLogLog++ estimate of the distinct hashtags each feed uses."""
+    t = hashtag_terms_of(_tweets(spark, base).select("feed", "text"), keep=["feed"])
+    return t.groupBy("feed").agg(F.approx_count_distinct("term", rsd).cast("double").alias("est"))
+
+
+def approx_top_hashtags(spark: SparkSession, base: str, share: float = 0.01) -> DataFrame:
+    """term, est_n for hashtags making up at least ``share`` of all hashtag occurrences.
+
+    Counts come from one grouped aggregation (combined map-side, so each task sends at most one
+    row per distinct tag); the total is a scalar subquery over the same counts, so no row is
+    pulled to the driver and nothing is cross-joined.
+    """
+    counts = hashtag_counts(_tweets(spark, base).select("text"))
+    total = counts.select(F.sum("n")).scalar()
+    return counts.filter(F.col("n") >= F.lit(share) * total).select("term", F.col("n").alias("est_n"))
+
+
 # --- DuckDB statements of the same results, over views named after the tables. ---
 
 HASHTAG_PATTERN_SQL = r"(?:^|[ \t\n\x0B\f\r])(#+[A-Za-z0-9_-]+)"
