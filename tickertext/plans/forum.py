@@ -271,3 +271,13 @@ SELECT sub, CAST(to_timestamp(created) AT TIME ZONE 'UTC' AS DATE) AS day, CAST(
        CAST(sum(1 - p) AS BIGINT) AS comments
 FROM a GROUP BY 1, 2
 """
+
+FORUM_CRAWL_EXPORT_SQL = f"""
+SELECT id, sub, CAST(floor((created - 1420070400) / 1209601) AS INTEGER) AS window_no,
+       to_timestamp(1420070400 + 1209601 * floor((created - 1420070400) / 1209601)) AS window_start,
+       to_timestamp(created) AS created, fetched_at
+FROM ({_LATEST_POSTS})
+WHERE sub IN ('coinforum', 'econ_lounge', 'ledger_circle', 'token_bazaar') AND created >= 1420070400
+  AND floor((created - 1420070400) / 1209601) < 59
+  AND created <= 1420070400 + 1209601 * floor((created - 1420070400) / 1209601) + 1209600
+"""

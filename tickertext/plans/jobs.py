@@ -160,6 +160,11 @@ def price_snapshot_export_job(spark: SparkSession, input_dir: str) -> DataFrame:
     return run_price_snapshot_export(spark, input_dir, scratch_path(spark, "price-snapshots"))
 
 
+def forum_crawl_export_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    from tickertext.plans.export import run_forum_crawl_export
+    return run_forum_crawl_export(spark, input_dir, scratch_path(spark, "forum-crawl-export"))
+
+
 def ranked_counts_reload(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write the hashtag ranking as 'term<TAB>n' lines and read it back (term, n, rank)."""
     out = scratch_path(spark, "ranked-reload")
