@@ -42,7 +42,7 @@ def finished_windows(spark: SparkSession, output: str) -> set[int]:
 
 def _write_csv(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True)
-     .option("escape", '"').partitionBy("window_no").csv(path))
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).partitionBy("window_no").csv(path))
 
 
 def run_forum_crawl_export(spark: SparkSession, input_dir: str, output: str, forums=tuple(FO.FORUMS),

@@ -95,7 +95,8 @@ def run_forum_post_stats(spark: SparkSession, input_dir: str, output: str) -> Da
     """Post statistics per day, author and domain: one CSV section per dimension, with headers."""
     result = _keep(spark, forum.forum_post_stats(spark, input_dir), output)
     (result.repartition("dimension").sortWithinPartitions("dimension", "key")
-     .write.mode("overwrite").option("header", True).option("escape", '"').partitionBy("dimension")
+     .write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).partitionBy("dimension")
      .csv(_out(output, "sections")))
     return result
 

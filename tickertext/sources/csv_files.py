@@ -30,7 +30,8 @@ FEED_FILE = T.StructType([
 
 def _csv(spark: SparkSession, schema, header: bool = True):
     return (spark.read.schema(schema).option("header", header).option("multiLine", True)
-            .option("escape", '"').option("mode", "PERMISSIVE"))
+            .option("escape", '"').option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
 
 
 def read_tweet_feeds(spark: SparkSession, paths) -> DataFrame:
@@ -54,6 +55,7 @@ def write_tweet_feeds(tweets: DataFrame, path: str) -> None:
     out = tweets.select("feed", "username", F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
                         "retweets", "favorites", "text", "geo", "mentions", "hashtags", "id", "permalink")
     (out.write.mode("overwrite").option("header", True).option("escape", '"').option("nullValue", "N/A")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .partitionBy("feed").csv(path))
 
 
