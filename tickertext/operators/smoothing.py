@@ -99,19 +99,23 @@ def savgol_numerators(points: DataFrame, window: int = 51, order: int = 3, deriv
         (F.col("_yl") + F.abs(F.col("_y") - F.col("_yl"))).alias("_v")))
     padded = base.select(*keep, "_n", F.explode(F.filter(F.array(real, left, right), lambda s: s.isNotNull())).alias("_e"))
     # Scatter: padded point p adds w_k * y[p] to the output at p - k. Summing per (series, target)
-    # is a hash aggregation of 64-bit integers; all points of a series sit in one partition after
-    # the numbering window, so the map-side partial sum already folds the 2h+1 contributions of
-    # each target before the shuffle.
+    # is a hash aggregation of 64-bit integers. The numbering window already hash-partitioned the
+    # rows by series, which also satisfies the grouping by (series, target) and the later windows
+    # by series: the whole filter costs a single shuffle. Each real point's own columns ride along
+    # on its k = 0 tap.
+    others = [c for c in keep if c != series]
     w_arr = F.array(*[F.lit(int(wk)).cast("long") for wk in weights])
     contrib = padded.select(series, "_n", F.col("_e._p").alias("_p"), F.col("_e._v").alias("_v"),
+                            F.col("_e._real").alias("_real"), *others,
                             F.explode(F.sequence(F.lit(-h), F.lit(h))).alias("_k"))
-    contrib = contrib.select(series, (F.col("_p") - F.col("_k")).alias("_idx"),
-                             (F.col("_v") * F.element_at(w_arr, F.col("_k") + (h + 1))).alias("_c"), "_n")
+    own = (F.col("_k") == 0) & F.col("_real")
+    contrib = contrib.select(series, (F.col("_p") - F.col("_k")).alias("_idx"), "_n",
+                             (F.col("_v") * F.element_at(w_arr, F.col("_k") + (h + 1))).alias("_c"),
+                             *[F.when(own, F.col(c)).alias(c) for c in others])
     contrib = contrib.filter((F.col("_idx") >= 0) & (F.col("_idx") < F.col("_n")))
-    sums = contrib.groupBy(series, "_idx").agg(F.sum("_c").alias("_s"))
-    real_rows = padded.filter(F.col("_e._real")).select(*keep, "_n", F.col("_e._p").alias("_idx"))
-    result = real_rows.join(sums, [series, "_idx"], "left")
-    result = result.withColumn(out, F.when(F.col("_n") > h, F.col("_s"))).drop("_s")
+    g = contrib.groupBy(series, "_idx").agg(F.sum("_c").alias("_s"), F.max("_n").alias("_n"),
+                                            *[F.max(c).alias(c) for c in others])
+    result = g.select(*keep, "_n", "_idx", F.when(F.col("_n") > h, F.col("_s")).alias(out))
     return result, denom
 
 

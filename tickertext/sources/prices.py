@@ -39,14 +39,20 @@ def row_points(docs: DataFrame, value_pos: int = ROWS_VALUE_POS) -> DataFrame:
                     decimal_number(F.get(F.col("_row"), value_pos)).alias("value"))
 
 
-def snapshot_points(docs: DataFrame) -> DataFrame:
+def snapshot_points(docs: DataFrame, value_pos: int = ROWS_VALUE_POS) -> DataFrame:
     """Valid points of every document in either layout: doc_id, series, date, value.
 
-    Only valid 'yyyy-MM-dd' dates count; a date listed twice in a document keeps its largest
-    value; a null value is kept (callers drop it where needed).
+    Both layouts are turned into one array of (date text, value) per document and exploded in a
+    single pass. Only valid 'yyyy-MM-dd' dates count; a date listed twice in a document keeps its
+    largest value; a null value is kept (callers drop it where needed).
     """
-    pts = map_points(docs).select("doc_id", "series", "date", "value").unionByName(
-        row_points(docs).select("doc_id", "series", "date", "value"))
+    from_map = F.transform(F.map_entries("bpi"), lambda e: F.struct(
+        e["key"].alias("date_text"), e["value"].alias("value")))
+    from_rows = F.transform("data", lambda r: F.struct(
+        F.get(r, 0).alias("date_text"), decimal_number(F.get(r, value_pos)).alias("value")))
+    entries = F.when(F.col("layout") == "map", from_map).when(F.col("layout") == "rows", from_rows)
+    pts = docs.select("doc_id", "series", F.explode(entries).alias("_e"))
+    pts = pts.select("doc_id", "series", parse_iso_date(F.col("_e.date_text")).alias("date"), F.col("_e.value").alias("value"))
     pts = pts.filter(F.col("date").isNotNull())
     return pts.groupBy("doc_id", "series", "date").agg(F.max("value").alias("value"))
 
