@@ -41,7 +41,7 @@ def assert_same_rows(spark_df, duck_rows, columns=None, rel=1e-9, abs_tol=1e-6,
     if columns is not None:
         assert list(spark_df.columns) == list(columns), spark_df.columns
     if not allow_empty:
-        assert len(want) > 0, "reference result is empty"
+        assert len(want) > 0, "SQL result is empty"
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
     got.sort(key=_sort_key)
     want.sort(key=_sort_key)
