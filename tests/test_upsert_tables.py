@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tickertext.operators.archive import merge_tweet_rows, merge_versioned_rows, POST_FIELDS, read_current, upsert_batch
+from tickertext.operators.archive import (POST_FIELDS, compact, merge_tweet_rows, merge_versioned_rows, read_current,
+                                         upsert_batch)
 from tickertext.session import scratch_path
 from tickertext.sources.tables import read_table
 
@@ -23,6 +24,10 @@ def test_tweet_archive_any_batch_order_and_rerun(spark, odd_dir):
     for i in [3, 1, 0, 2, 1]:  # out of order, batch 1 twice
         upsert_batch(table, parts[i], f"b{i}", "tweets")
     assert_same_rows(read_current(spark, table, "tweets"), want)
+    compacted = scratch_path(spark, "archive-compacted")
+    compact(spark, table, "tweets", compacted)
+    upsert_batch(compacted, parts[0], "b0", "tweets")  # a late replay after compaction
+    assert_same_rows(read_current(spark, compacted, "tweets"), want)
 
 
 def test_post_table_rerun_changes_nothing(spark, odd_dir):

@@ -6,7 +6,8 @@ the preference order, so ``min`` picks it), the set of values needed for distinc
 least fetch time. Reading merges the states of all batches per id with the same aggregation. The
 merge is associative, commutative and idempotent, so batches may arrive in any order, be
 re-written after a failure, or be upserted twice without changing the result. Writes are
-O(batch); reads are one grouped aggregation with map-side combining.
+O(batch); reads are one grouped aggregation with map-side combining, and ``compact`` folds all
+batches into one when a table has collected many.
 """
 
 from __future__ import annotations
@@ -110,3 +111,13 @@ def read_current(spark: SparkSession, table_path: str, kind: str) -> DataFrame:
     _, merge, view = KINDS[kind]
     states = spark.read.option("basePath", table_path).parquet(f"{table_path.rstrip('/')}/batch=*").drop("batch")
     return view(merge(states))
+
+
+def compact(spark: SparkSession, table_path: str, kind: str, out_path: str) -> None:
+    """Write the merged state of every id of ``table_path`` as a single batch of a new table.
+
+    Reading the new table gives the same current rows; later batches can be upserted into it.
+    """
+    _, merge, _ = KINDS[kind]
+    states = spark.read.option("basePath", table_path).parquet(f"{table_path.rstrip('/')}/batch=*").drop("batch")
+    merge(states).write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch=compacted")

@@ -1,6 +1,6 @@
 """Keep one row per key.
 
-Both helpers are aggregations, not windows: the map side keeps one candidate per key before the
+The helpers are aggregations, not windows: the map side keeps one candidate per key before the
 shuffle, so a key that holds a large share of all rows costs one row per map task, not all of them.
 """
 
@@ -12,11 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_on(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per value of ``keys``, for tables where such rows are exact copies."""
-    return df.dropDuplicates(list(keys))
-
-
 def newest_first_key(newest: str = "fetched_at", tie_smallest: str | None = None) -> Column:
     """Ordering struct whose minimum is the newest row (ties: smallest ``tie_smallest``)."""
     parts = [(-F.unix_micros(F.col(newest))).alias("age")]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickertext.functions.dates import epoch_to_timestamp, utc_day
 from tickertext.operators import forum as FO
 from tickertext.operators.archive import COMMENT_FIELDS, POST_FIELDS, merge_versioned_rows, read_current, upsert_batch
-from tickertext.operators.dedup import distinct_on, latest_per_key
+from tickertext.operators.dedup import latest_per_key
 from tickertext.operators.ranking import rank_rows
 from tickertext.operators.threads import walk_threads
 from tickertext.session import scratch_path
@@ -40,7 +40,8 @@ def latest_comments(spark: SparkSession, base: str, cols=None) -> DataFrame:
 
 def forum_post_rows(spark: SparkSession, base: str) -> DataFrame:
     """Typed post rows, one per (id, fetched_at), with created as a timestamp, its day and is_self."""
-    p = distinct_on(_posts(spark, base), ["id", "fetched_at"])
+    # Rows sharing (id, fetched_at) are exact copies: ``distinct`` keeps one (hash aggregation).
+    p = _posts(spark, base).distinct()
     created = epoch_to_timestamp(F.col("created"))
     return p.select("id", "sub", "author", "title", created.alias("created"), utc_day(created).alias("day"),
                     "ups", "downs", "score", "num_comments", "url", "domain",

@@ -12,7 +12,6 @@ from tickertext.functions.text import (ascii_lower, extract_hashtags, hashtag_wo
 from tickertext.operators.counting import (count_terms, drop_stop_words, hashtag_counts, rank_counts,
                                            top_counts)
 from tickertext.operators.counting import hashtag_terms as hashtag_terms_of
-from tickertext.operators.dedup import distinct_on, latest_per_key
 from tickertext.sources.tables import read_table
 from tickertext.sources.word_lists import stop_words
 
@@ -25,33 +24,38 @@ def _tweets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tweet_feed_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Typed tweet rows: one per (feed, id, fetched_at); 'N/A' markers become null, lists are split."""
-    t = distinct_on(_tweets(spark, base), TWEET_KEY)
+    """Typed tweet rows, one per (feed, id, fetched_at); 'N/A' markers become null, lists are split.
+
+    Rows sharing (feed, id, fetched_at) are exact copies, so a plain ``distinct`` (a hash
+    aggregation on the row, combined map-side) keeps one of each.
+    """
+    t = _tweets(spark, base).distinct()
     geo = F.when(F.col("geo") == "N/A", F.lit(None)).otherwise(F.col("geo"))
     return t.select("id", "feed", "username", "ts", utc_day("ts").alias("day"), "retweets", "favorites",
                     "text", geo.alias("geo"), split_list_field("mentions").alias("mention_list"),
                     split_list_field("hashtags").alias("hashtag_list"), "permalink", "fetched_at")
 
 
+def _positions(spark, base, items, name):
+    # Copies of a row yield identical (key, position, item) rows: de-duplicating those small rows
+    # after exploding gives the per-distinct-row result without moving any text.
+    o = _tweets(spark, base).select(*TWEET_KEY, F.posexplode(items).alias("_p", name))
+    return o.select(*TWEET_KEY, (F.col("_p") + 1).cast("int").alias("pos"), name).distinct()
+
+
 def tweet_hashtags(spark: SparkSession, base: str) -> DataFrame:
     """Every hashtag occurrence in each distinct tweet row's text, with its 1-based position."""
-    t = distinct_on(_tweets(spark, base).select(*TWEET_KEY, "text"), TWEET_KEY)
-    o = t.select(*TWEET_KEY, F.posexplode(extract_hashtags("text")).alias("_p", "hashtag"))
-    return o.select(*TWEET_KEY, (F.col("_p") + 1).cast("int").alias("pos"), "hashtag")
+    return _positions(spark, base, extract_hashtags("text"), "hashtag")
 
 
 def tweet_hashtag_words(spark: SparkSession, base: str) -> DataFrame:
     """Hashtag occurrences as bare words (every '#' removed), for lexicon lookups."""
-    t = distinct_on(_tweets(spark, base).select(*TWEET_KEY, "text"), TWEET_KEY)
-    o = t.select(*TWEET_KEY, F.posexplode(hashtag_words("text")).alias("_p", "word"))
-    return o.select(*TWEET_KEY, (F.col("_p") + 1).cast("int").alias("pos"), "word")
+    return _positions(spark, base, hashtag_words("text"), "word")
 
 
 def tweet_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Space-separated tokens of each distinct tweet row, empty tokens dropped, with positions."""
-    t = distinct_on(_tweets(spark, base).select(*TWEET_KEY, "text"), TWEET_KEY)
-    o = t.select(*TWEET_KEY, F.posexplode(tokenize("text")).alias("_p", "token"))
-    return o.select(*TWEET_KEY, (F.col("_p") + 1).cast("int").alias("pos"), "token")
+    return _positions(spark, base, tokenize("text"), "token")
 
 
 def hashtag_ranking(spark: SparkSession, base: str) -> DataFrame:
