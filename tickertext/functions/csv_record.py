@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickertext.functions.dates import utc_iso_timestamp
+
 # Column order of a tweet feed file, with the header line it starts with.
 FEED_COLUMNS = ["username", "date", "retweets", "favorites", "text", "geo", "mentions", "hashtags",
                 "id", "permalink"]
@@ -22,7 +24,7 @@ def tweet_csv_record(ts_col: str = "ts") -> Column:
     """One feed-file record for a ``tweets`` row (its text may span several lines)."""
     fields = [
         F.col("username"),
-        F.date_format(F.col(ts_col), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        utc_iso_timestamp(F.col(ts_col)),
         F.col("retweets"), F.col("favorites"), F.col("text"), F.col("geo"), F.col("mentions"),
         F.col("hashtags"), F.col("id"), F.col("permalink"),
     ]

@@ -1,4 +1,4 @@
-"""Date and time helpers. Sessions run in UTC, so a day is a UTC calendar date."""
+"""Date and time helpers. Days and years are UTC calendar dates, whatever the session time zone."""
 
 from __future__ import annotations
 
@@ -23,9 +23,25 @@ def epoch_to_timestamp(seconds) -> Column:
     return F.timestamp_seconds(_col(seconds))
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
 def utc_day(ts) -> Column:
-    """The UTC calendar date of a timestamp."""
-    return F.to_date(_col(ts))
+    """The UTC calendar date of a timestamp (computed from the instant, not the session zone)."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_year(ts) -> Column:
+    return F.year(utc_day(ts))
+
+
+def utc_iso_timestamp(ts) -> Column:
+    """'yyyy-MM-ddTHH:mm:ssZ' in UTC, whatever the session time zone."""
+    secs = F.floor(F.unix_micros(_col(ts)) / F.lit(1_000_000))
+    tod = F.pmod(secs, F.lit(86400))
+    hms = F.format_string("%02d:%02d:%02d", (tod / 3600).cast("int"), ((tod % 3600) / 60).cast("int"),
+                          (tod % 60).cast("int"))
+    return F.concat(F.date_format(utc_day(ts), "yyyy-MM-dd"), F.lit("T"), hms, F.lit("Z"))
 
 
 def day_of(s, fmt: str) -> Column:
@@ -37,8 +53,10 @@ def year_range_filter(ts, years) -> Column:
     """True when ``ts`` falls in one of ``years``; written as ranges so the scan can skip data."""
     ts = _col(ts)
     cond = None
+    import calendar
     for y in sorted(set(int(y) for y in years)):
-        c = (ts >= F.lit(f"{y:04d}-01-01 00:00:00").cast("timestamp")) & (
-            ts < F.lit(f"{y + 1:04d}-01-01 00:00:00").cast("timestamp"))
+        lo = calendar.timegm((y, 1, 1, 0, 0, 0))
+        hi = calendar.timegm((y + 1, 1, 1, 0, 0, 0))
+        c = (ts >= F.timestamp_seconds(F.lit(lo))) & (ts < F.timestamp_seconds(F.lit(hi)))
         cond = c if cond is None else (cond | c)
     return cond if cond is not None else F.lit(False)

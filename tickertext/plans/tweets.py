@@ -132,7 +132,7 @@ def normalized_word_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def era_of(ts, eras=ERAS):
-    """The era name of a timestamp's UTC year, null outside every era."""
+    """The era name of a timestamp's (or date's) UTC year, null outside every era."""
     y = F.year(ts)
     out = F.lit(None).cast("string")
     for name, (lo, hi) in reversed(list(eras.items())):
@@ -143,7 +143,7 @@ def era_of(ts, eras=ERAS):
 def word_counts_by_era(spark: SparkSession, base: str) -> DataFrame:
     """era, word, n, rank: stop-word-filtered word counts for 2011-2014 and 2015-2017."""
     years = [y for lo, hi in ERAS.values() for y in range(lo, hi + 1)]
-    t = _tweets(spark, base).filter(year_range_filter("ts", years)).select(era_of(F.col("ts")).alias("era"), "text")
+    t = _tweets(spark, base).filter(year_range_filter("ts", years)).select(era_of(utc_day("ts")).alias("era"), "text")
     c = count_terms(word_tokens(spark, base, t, keep=["era"]), "word", by=["era"])
     return rank_counts(c, term="word", by=["era"]).select("era", "word", "n", "rank")
 

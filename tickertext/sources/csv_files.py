@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickertext.functions.dates import utc_iso_timestamp
 from tickertext.sources.tables import FORUM_COMMENTS, FORUM_POSTS
 
 FEED_FILE = T.StructType([
@@ -46,13 +47,13 @@ def read_tweet_feeds(spark: SparkSession, paths) -> DataFrame:
     feed = F.col("feed") if "feed" in df.columns else stem
     return df.select(
         "id", feed.alias("feed"), "username",
-        F.try_to_timestamp(F.col("date"), F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")).alias("ts"),
+        F.try_to_timestamp(F.col("date"), F.lit("yyyy-MM-dd'T'HH:mm:ssX")).alias("ts"),
         "retweets", "favorites", "text", "geo", "mentions", "hashtags", "permalink")
 
 
 def write_tweet_feeds(tweets: DataFrame, path: str) -> None:
     """Write tweet rows as feed CSV files (header, 10 columns, ``N/A`` for nulls), one folder per feed."""
-    out = tweets.select("feed", "username", F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+    out = tweets.select("feed", "username", utc_iso_timestamp(F.col("ts")).alias("date"),
                         "retweets", "favorites", "text", "geo", "mentions", "hashtags", "id", "permalink")
     (out.write.mode("overwrite").option("header", True).option("escape", '"').option("nullValue", "N/A")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
