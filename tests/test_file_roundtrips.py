@@ -42,3 +42,23 @@ def test_trend_date_lists_round_trip(spark):
     TF.write_date_lists(df, path)
     assert_same_rows(CF.read_trend_dates(spark, path), [(d, w) for d, _, w in rows])
     assert_same_rows(CF.read_trend_dates(spark, path, invert=True), [(d, -w) for d, _, w in rows])
+
+
+def test_snapshot_documents_round_trip(spark, odd_dir):
+    from tickertext.plans.jobs import price_snapshot_reload
+    from tickertext.plans.prices import latest_price_points
+    assert_same_rows(price_snapshot_reload(spark, odd_dir), latest_price_points(spark, odd_dir).collect())
+
+
+def test_trend_dates_round_trip(spark, odd_dir):
+    from tickertext.plans.jobs import trend_dates_reload
+    from tickertext.plans.prices import price_trend_dates
+    assert_same_rows(trend_dates_reload(spark, odd_dir), price_trend_dates(spark, odd_dir).select("date", "weight").collect())
+
+
+def test_case_insensitive_stop_words(spark):
+    from tickertext.operators.counting import drop_stop_words
+    toks = spark.createDataFrame([("The",), ("the",), ("coin",), ("THE",)], "token string")
+    stops = spark.createDataFrame([("the",)], "word string")
+    assert sorted(r[0] for r in drop_stop_words(toks, stops).collect()) == ["THE", "The", "coin"]
+    assert [r[0] for r in drop_stop_words(toks, stops, case_sensitive=False).collect()] == ["coin"]

@@ -30,9 +30,15 @@ def count_terms(terms: DataFrame, term: str = "term", by=()) -> DataFrame:
     return terms.groupBy(*by, term).agg(F.count(F.lit(1)).alias("n"))
 
 
-def drop_stop_words(toks: DataFrame, stops: DataFrame, token: str = "token") -> DataFrame:
-    """Remove tokens equal to a stop word (exact comparison)."""
-    return toks.join(bounded_broadcast(stops.withColumnRenamed("word", token)), token, "left_anti")
+def drop_stop_words(toks: DataFrame, stops: DataFrame, token: str = "token", case_sensitive: bool = True) -> DataFrame:
+    """Remove tokens equal to a stop word: exactly, or ignoring case when ``case_sensitive`` is False.
+
+    The stop list is broadcast after a size check, so the tokens are never shuffled for this.
+    """
+    if case_sensitive:
+        return toks.join(bounded_broadcast(stops.withColumnRenamed("word", token)), token, "left_anti")
+    s = bounded_broadcast(stops.select(F.lower("word").alias("_stop")).distinct())
+    return toks.join(s, F.lower(toks[token]) == s["_stop"], "left_anti")
 
 
 def hashtag_counts(tweets: DataFrame, text: str = "text", by=()) -> DataFrame:

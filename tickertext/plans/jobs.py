@@ -166,8 +166,50 @@ def forum_crawl_export_job(spark: SparkSession, input_dir: str) -> DataFrame:
     return run_forum_crawl_export(spark, input_dir, scratch_path(spark, "forum-crawl-export"))
 
 
+def price_snapshot_reload(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Save each series' latest snapshot as a JSON document, read the documents back and return
+    their points (series, date, value); they equal the latest price points."""
+    from tickertext.sources.prices import read_snapshot_documents, snapshot_points
+    out = scratch_path(spark, "snapshot-reload")
+    run_price_snapshot_export(spark, input_dir, out)
+    docs = read_snapshot_documents(spark, _out(out, "documents"))
+    return snapshot_points(docs).filter(F.col("value").isNotNull()).select("series", "date", "value")
+
+
+def trend_dates_reload(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write the coin's rising and falling dates as two lists, read them back as date and weight."""
+    from tickertext.sources.csv_files import read_trend_dates
+    out = scratch_path(spark, "trend-reload")
+    run_price_trend_dates(spark, input_dir, out)
+    return read_trend_dates(spark, _out(out, "dates"))
+
+
+def tweet_feed_csv_import(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write the distinct tweet rows as feed CSV files and read them back with the feed schema."""
+    from tickertext.sources.csv_files import read_tweet_feeds, write_tweet_feeds
+    out = scratch_path(spark, "feed-csv")
+    write_tweet_feeds(read_table(spark, input_dir, "tweets").distinct(), out)
+    return read_tweet_feeds(spark, out)
+
+
 def ranked_counts_reload(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write the hashtag ranking as 'term<TAB>n' lines and read it back (term, n, rank)."""
     out = scratch_path(spark, "ranked-reload")
     run_hashtag_ranking(spark, input_dir, out)
     return TF.read_counts(spark, _out(out, "ranked"))
+
+
+# --- DuckDB statements of the same results. ---
+
+from tickertext.plans.prices import LATEST_PRICE_POINTS_SQL, PRICE_TREND_DATES_SQL  # noqa: E402
+
+PRICE_SNAPSHOT_RELOAD_SQL = LATEST_PRICE_POINTS_SQL
+
+TREND_DATES_RELOAD_SQL = f"SELECT date, weight FROM ({PRICE_TREND_DATES_SQL})"
+
+TWEET_FEED_CSV_IMPORT_SQL = """
+SELECT id, feed, nullif(username, 'N/A') AS username, ts, retweets, favorites, nullif(text, 'N/A') AS text,
+       nullif(geo, 'N/A') AS geo, nullif(mentions, 'N/A') AS mentions, nullif(hashtags, 'N/A') AS hashtags,
+       nullif(permalink, 'N/A') AS permalink
+FROM (SELECT DISTINCT * FROM tweets)
+"""

@@ -51,6 +51,14 @@ def read_tweet_feeds(spark: SparkSession, paths) -> DataFrame:
         "retweets", "favorites", "text", "geo", "mentions", "hashtags", "permalink")
 
 
+def union_feeds(*feeds: DataFrame) -> DataFrame:
+    """Concatenate feeds by column name, keeping every row (duplicates included)."""
+    out = feeds[0]
+    for f in feeds[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def write_tweet_feeds(tweets: DataFrame, path: str) -> None:
     """Write tweet rows as feed CSV files (header, 10 columns, ``N/A`` for nulls), one folder per feed."""
     out = tweets.select("feed", "username", utc_iso_timestamp(F.col("ts")).alias("date"),

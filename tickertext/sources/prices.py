@@ -92,6 +92,28 @@ def index_points(quotes: DataFrame) -> DataFrame:
     return q.groupBy("series", "date").agg(F.max("value").alias("value"))
 
 
+def sort_series(points: DataFrame, series: str = "series", date: str = "date") -> DataFrame:
+    """Points ordered by series, then date (a range-partitioned global sort)."""
+    return points.orderBy(series, date)
+
+
+# Layouts of a saved snapshot document: {"bpi": {date: price}} or
+# {"dataset": {"column_names": [...], "data": [[date, p1, ..., p6], ...]}}.
+SNAPSHOT_DOCUMENT = "bpi map<string,double>, dataset struct<column_names: array<string>, data: array<array<string>>>"
+
+
+def read_snapshot_documents(spark, path: str) -> DataFrame:
+    """Saved snapshot documents (one JSON document per line, in ``series=<name>`` folders) in the
+    shape of the ``price_docs`` table: series, layout, bpi, column_names, data.
+
+    Each document gets a ``doc_id`` that is unique within the read (not stable across reads).
+    """
+    raw = spark.read.schema(SNAPSHOT_DOCUMENT + ", series string").json(path)
+    layout = F.when(F.col("bpi").isNotNull(), F.lit("map")).otherwise(F.lit("rows"))
+    return raw.select(F.monotonically_increasing_id().alias("doc_id"), "series", layout.alias("layout"),
+                      "bpi", F.col("dataset.column_names").alias("column_names"), F.col("dataset.data").alias("data"))
+
+
 def clip_series(points: DataFrame, start=None, end=None, date: str = "date") -> DataFrame:
     """Keep points with ``start <= date`` and, if given, ``date <= end`` (ISO date strings or dates)."""
     cond = F.lit(True)
