@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickertext.operators.lookup import bounded_broadcast
 from tickertext.session import checkpoint_root
 
 
@@ -45,6 +46,9 @@ def rank_rows(df: DataFrame, order: Sequence, name: str = "rank",
     if not group:
         # One row per partition: its size is bounded by the partition count.
         blocks = F.broadcast(blocks)
+    else:
+        # At most (partitions + groups) rows: broadcast when the count allows, else shuffle-join.
+        blocks = bounded_broadcast(blocks)
     b = blocks.select(*[F.col(c).alias(f"_b{c}") for c in blocks.columns])
     cond = [numbered["_pid"] == b["_b_pid"]] + [numbered[g].eqNullSafe(b[f"_b{g}"]) for g in group]
     joined = numbered.join(b, on=cond, how="inner").drop(*[f"_b{g}" for g in group], "_b_pid")

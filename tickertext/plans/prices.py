@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickertext.functions.dates import parse_iso_date
 from tickertext.operators import smoothing as SG
+from tickertext.operators.lookup import bounded_broadcast
 from tickertext.sources import prices as P
 from tickertext.sources.tables import read_table
 
@@ -82,7 +83,8 @@ def snapshot_revisions(spark: SparkSession, base: str) -> DataFrame:
     """series, date, old_value, new_value where the two latest snapshots of a series differ."""
     docs = _docs(spark, base)
     ranked = P.ranked_snapshots(docs).filter(F.col("recency") <= 2)
-    two = docs.join(ranked.select("doc_id", "recency"), "doc_id", "inner")
+    # One small row per document: checked and broadcast, so the heavy documents are not shuffled.
+    two = docs.join(bounded_broadcast(ranked.select("doc_id", "recency")), "doc_id", "inner")
     multi = ranked.filter(F.col("recency") == 2).select("series")
     pts = P.snapshot_points(two).join(ranked.select("doc_id", "recency"), "doc_id").join(multi, "series", "left_semi")
     old = pts.filter(F.col("recency") == 2).select("series", "date", F.col("value").alias("old_value"), F.lit(True).alias("_o"))
