@@ -12,6 +12,7 @@ from tickertext.functions.text import (ascii_lower, extract_hashtags, hashtag_wo
 from tickertext.operators.counting import (count_terms, drop_stop_words, hashtag_counts, rank_counts,
                                            top_counts)
 from tickertext.operators.counting import hashtag_terms as hashtag_terms_of
+from tickertext.session import checkpoint_root
 from tickertext.sources.tables import read_table
 from tickertext.sources.word_lists import stop_words
 
@@ -196,10 +197,12 @@ def approx_top_hashtags(spark: SparkSession, base: str, share: float = 0.01) ->
     """term, est_n for hashtags making up at least ``share`` of all hashtag occurrences.
 
     Counts come from one grouped aggregation (combined map-side, so each task sends at most one
-    row per distinct tag); the total is a scalar subquery over the same counts, so no row is
-    pulled to the driver and nothing is cross-joined.
+    row per distinct tag) and are checkpointed, so the texts are scanned once; the total is a
+    scalar subquery over the checkpointed counts, so no row is pulled to the driver and nothing
+    is cross-joined.
     """
-    counts = hashtag_counts(_tweets(spark, base).select("text"))
+    checkpoint_root(spark)
+    counts = hashtag_counts(_tweets(spark, base).select("text")).checkpoint(eager=True)
     total = counts.select(F.sum("n")).scalar()
     return counts.filter(F.col("n") >= F.lit(share) * total).select("term", F.col("n").alias("est_n"))
 
