@@ -1,7 +1,8 @@
 """Keyed tables kept current by upserting batches: one row per id, newest fetch wins.
 
-A table is a folder of batch sub-folders (``batch=<name>``). Upserting a batch writes only the
-merged *state* of the ids in that batch: the preferred row (as a struct whose leading fields are
+A table is a folder of batch sub-folders (``batch=<name>/attempt=<uuid>``). Upserting a batch
+writes, into a new attempt folder (nothing is ever deleted or overwritten), only the merged
+*state* of the ids in that batch: the preferred row (as a struct whose leading fields are
 the preference order, so ``min`` picks it), the set of values needed for distinct counts and the
 least fetch time. Reading merges the states of all batches per id with the same aggregation. The
 merge is associative, commutative and idempotent, so batches may arrive in any order, be
@@ -12,6 +13,8 @@ batches into one when a table has collected many.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,18 +102,22 @@ KINDS = {
 def upsert_batch(table_path: str, batch: DataFrame, batch_name: str, kind: str) -> None:
     """Upsert ``batch`` rows into the keyed table at ``table_path``.
 
-    Re-running the same batch name rewrites the same sub-folder with the same state.
+    Each call writes a new attempt folder; re-running a batch adds an identical state, which the
+    idempotent merge absorbs, so the current table does not change.
     """
     state_of, _, _ = KINDS[kind]
-    (state_of(batch).write.mode("overwrite")
-     .parquet(f"{table_path.rstrip('/')}/batch={batch_name}"))
+    state_of(batch).write.parquet(f"{table_path.rstrip('/')}/batch={batch_name}/attempt={uuid.uuid4().hex}")
+
+
+def _states(spark: SparkSession, table_path: str) -> DataFrame:
+    return (spark.read.option("basePath", table_path).parquet(f"{table_path.rstrip('/')}/batch=*/attempt=*")
+            .drop("batch", "attempt"))
 
 
 def read_current(spark: SparkSession, table_path: str, kind: str) -> DataFrame:
     """The current table: one row per id, merged over all upserted batches."""
     _, merge, view = KINDS[kind]
-    states = spark.read.option("basePath", table_path).parquet(f"{table_path.rstrip('/')}/batch=*").drop("batch")
-    return view(merge(states))
+    return view(merge(_states(spark, table_path)))
 
 
 def compact(spark: SparkSession, table_path: str, kind: str, out_path: str) -> None:
@@ -119,5 +126,4 @@ def compact(spark: SparkSession, table_path: str, kind: str, out_path: str) -> N
     Reading the new table gives the same current rows; later batches can be upserted into it.
     """
     _, merge, _ = KINDS[kind]
-    states = spark.read.option("basePath", table_path).parquet(f"{table_path.rstrip('/')}/batch=*").drop("batch")
-    merge(states).write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch=compacted")
+    merge(_states(spark, table_path)).write.parquet(f"{out_path.rstrip('/')}/batch=compacted/attempt={uuid.uuid4().hex}")

@@ -1,15 +1,18 @@
 """Forum crawl export: posts of chosen forums by crawl window, with their flattened comments.
 
-The export runs in steps of a few crawl windows. A step writes, for its windows only, the
-17-column post CSV, the 11-column comment CSV (every comment reachable from an exported post,
-stamped with its root post and forum), an index of the exported posts and the posts-per-window
-report, each partitioned by ``window_no`` and written with dynamic partition overwrite; then it
-writes its completion marker. A restarted export reads the markers and continues with the first
-unfinished window; re-doing a step overwrites that step's partitions, so no row is written twice.
+The export runs in steps of a few crawl windows. A step writes, for its windows only and into a
+new ``attempt=<uuid>`` folder, the 17-column post CSV, the 11-column comment CSV (every comment
+reachable from an exported post, stamped with its root post and forum), an index of the exported
+posts and the posts-per-window report, each partitioned by ``window_no``. Only then does it
+append its windows and attempt to the ``_done`` manifest. A restarted export continues with the
+first window missing from the manifest; the files of an interrupted attempt stay unlisted and
+are ignored by ``read_export``, so every row is exported once and nothing is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,18 +34,35 @@ def _path(output: str, name: str) -> str:
     return f"{output.rstrip('/')}/{name}"
 
 
-def finished_windows(spark: SparkSession, output: str) -> set[int]:
-    """Window numbers whose step has completed (read from the markers)."""
+def _manifest(spark: SparkSession, output: str) -> DataFrame | None:
     try:
-        done = spark.read.parquet(_path(output, "_done"))
+        return spark.read.parquet(_path(output, "_done"))
     except AnalysisException:
-        return set()
-    return {r[0] for r in done.select("window_no").distinct().collect()}
+        return None
+
+
+def finished_windows(spark: SparkSession, output: str) -> set[int]:
+    """Window numbers whose step has completed (read from the manifest; at most one row per window)."""
+    done = _manifest(spark, output)
+    return set() if done is None else {r[0] for r in done.select("window_no").distinct().collect()}
+
+
+def read_export(spark: SparkSession, output: str, part: str) -> DataFrame:
+    """One exported part (``posts``, ``comments``, ``report`` as CSV; ``index`` as Parquet), completed steps only."""
+    path = _path(output, part)
+    reader = spark.read.option("basePath", path)
+    if part == "index":
+        df = reader.parquet(f"{path}/attempt=*")
+    else:
+        df = (reader.option("header", True).option("multiLine", True).option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{path}/attempt=*"))
+    done = _manifest(spark, output).select("attempt", "window_no")
+    return df.join(F.broadcast(done), ["attempt", "window_no"], "left_semi").drop("attempt")
 
 
 def _write_csv(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True)
-     .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).partitionBy("window_no").csv(path))
+    (df.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).partitionBy("window_no").csv(path))
 
 
 def run_forum_crawl_export(spark: SparkSession, input_dir: str, output: str, forums=tuple(FO.FORUMS),
@@ -68,20 +88,21 @@ def run_forum_crawl_export(spark: SparkSession, input_dir: str, output: str, for
     for k, ws in enumerate(steps):
         if max_steps is not None and k >= max_steps:
             break
+        attempt = uuid.uuid4().hex
+        sub = f"attempt={attempt}"
         sel = chosen.filter(F.col("window_no").isin(ws))
-        _write_csv(sel.select(*POST_CSV_COLUMNS, "window_no"), _path(output, "posts"))
+        _write_csv(sel.select(*POST_CSV_COLUMNS, "window_no"), _path(output, f"posts/{sub}"))
         _write_csv(flat.filter(F.col("window_no").isin(ws)).select(*COMMENT_CSV_COLUMNS, "window_no"),
-                   _path(output, "comments"))
+                   _path(output, f"comments/{sub}"))
         index = sel.select("id", "sub", "window_no", FO.window_start(F.col("window_no")).alias("window_start"),
                            epoch_to_timestamp(F.col("created")).alias("created"), "fetched_at")
-        (index.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("window_no")
-         .parquet(_path(output, "index")))
+        index.write.partitionBy("window_no").parquet(_path(output, f"index/{sub}"))
         grid = spark.createDataFrame([(f, w) for f in forums for w in ws], "sub string, window_no int")
         found = sel.groupBy("sub", "window_no").agg(F.count(F.lit(1)).alias("posts"))
         report = grid.join(found, ["sub", "window_no"], "left").select(
             "sub", "window_no", F.coalesce("posts", F.lit(0)).cast("long").alias("posts"))
-        _write_csv(report, _path(output, "report"))
-        marker = spark.createDataFrame([(w,) for w in ws], "window_no int")
+        _write_csv(report, _path(output, f"report/{sub}"))
+        marker = spark.createDataFrame([(w, attempt) for w in ws], "window_no int, attempt string")
         marker.write.mode("append").parquet(_path(output, "_done"))
-    return spark.read.parquet(_path(output, "index")).select(
+    return read_export(spark, output, "index").select(
         "id", "sub", F.col("window_no").cast("int").alias("window_no"), "window_start", "created", "fetched_at")

@@ -23,7 +23,7 @@ def _out(output: str, name: str) -> str:
 
 def _keep(spark: SparkSession, df: DataFrame, output: str) -> DataFrame:
     path = _out(output, "result")
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -72,7 +72,7 @@ def run_forum_token_count(spark: SparkSession, input_dir: str, output: str) -> D
 def run_tweet_daily_volume(spark: SparkSession, input_dir: str, output: str) -> DataFrame:
     """Daily volume per era: the result table, partitioned by era, is the output."""
     df = tweets.tweet_daily_volume(spark, input_dir)
-    df.write.mode("overwrite").partitionBy("era").parquet(_out(output, "by_era"))
+    df.write.partitionBy("era").parquet(_out(output, "by_era"))
     return _keep(spark, df, output)
 
 
@@ -80,14 +80,14 @@ def run_index_panel(spark: SparkSession, input_dir: str, output: str) -> DataFra
     """Long index panel (series, date, value), written as Parquet partitioned by series."""
     df = prices.index_panel(spark, input_dir)
     result = _keep(spark, df, output)
-    result.write.mode("overwrite").partitionBy("series").parquet(_out(output, "panel"))
+    result.write.partitionBy("series").parquet(_out(output, "panel"))
     return result
 
 
 def run_coin_metal_comparison(spark: SparkSession, input_dir: str, output: str) -> DataFrame:
     """Coin and metal prices on one date axis, also written as a CSV with a header."""
     result = _keep(spark, prices.coin_metal_comparison(spark, input_dir), output)
-    result.orderBy("date").write.mode("overwrite").option("header", True).csv(_out(output, "comparison"))
+    result.orderBy("date").write.option("header", True).csv(_out(output, "comparison"))
     return result
 
 
@@ -95,7 +95,7 @@ def run_forum_post_stats(spark: SparkSession, input_dir: str, output: str) -> Da
     """Post statistics per day, author and domain: one CSV section per dimension, with headers."""
     result = _keep(spark, forum.forum_post_stats(spark, input_dir), output)
     (result.repartition("dimension").sortWithinPartitions("dimension", "key")
-     .write.mode("overwrite").option("header", True).option("escape", '"')
+     .write.option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).partitionBy("dimension")
      .csv(_out(output, "sections")))
     return result
@@ -110,7 +110,7 @@ def run_price_snapshot_export(spark: SparkSession, input_dir: str, output: str)
     docs = latest_docs(read_table(spark, input_dir, "price_docs"))
     doc = F.when(F.col("layout") == "map", F.to_json(F.struct(F.col("bpi").alias("bpi")))).otherwise(
         F.to_json(F.struct(F.struct("column_names", "data").alias("dataset"))))
-    docs.select("series", doc.alias("value")).write.mode("overwrite").partitionBy("series").text(
+    docs.select("series", doc.alias("value")).write.partitionBy("series").text(
         _out(output, "documents"))
     return _keep(spark, prices.price_snapshot_summary(spark, input_dir), output)
 

@@ -63,7 +63,7 @@ def write_tweet_feeds(tweets: DataFrame, path: str) -> None:
     """Write tweet rows as feed CSV files (header, 10 columns, ``N/A`` for nulls), one folder per feed."""
     out = tweets.select("feed", "username", utc_iso_timestamp(F.col("ts")).alias("date"),
                         "retweets", "favorites", "text", "geo", "mentions", "hashtags", "id", "permalink")
-    (out.write.mode("overwrite").option("header", True).option("escape", '"').option("nullValue", "N/A")
+    (out.write.option("header", True).option("escape", '"').option("nullValue", "N/A")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .partitionBy("feed").csv(path))
 

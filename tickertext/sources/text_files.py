@@ -29,7 +29,7 @@ def read_lines_in_order(spark: SparkSession, path: str, name: str = "line_no") -
 
 def write_ordered_lines(df: DataFrame, line, order, path: str) -> None:
     """Write one text line per row, ``line`` expression, in ``order`` across the part files."""
-    df.orderBy(*order).select(line.alias("value")).write.mode("overwrite").text(path)
+    df.orderBy(*order).select(line.alias("value")).write.text(path)
 
 
 def write_counts(df: DataFrame, path: str, term: str = "term", value: str = "n", order=None) -> None:
@@ -55,4 +55,4 @@ def write_date_lists(df: DataFrame, path: str) -> None:
     """One folder per direction (``direction=rising``, ``direction=falling``), one date per line, ascending."""
     (df.select("direction", F.date_format("date", "yyyy-MM-dd").alias("value"))
      .repartition("direction").sortWithinPartitions("direction", "value")
-     .write.mode("overwrite").partitionBy("direction").text(path))
+     .write.partitionBy("direction").text(path))

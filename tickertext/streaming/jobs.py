@@ -2,10 +2,11 @@
 
 Sources are folders that receive Parquet files in arrival order; each trigger reads a bounded
 number of new files. State (running counts, ids already seen) lives in Spark's checkpointed state
-store, partitioned by key. Every micro-batch's output goes through ``foreachBatch`` into its own
-sub-folder ``batch=<id>`` of the sink, written with overwrite, so a batch replayed after a failure
-rewrites the same folder instead of adding rows twice. Restarting a job with the same checkpoint
-and sink continues from the first unprocessed file.
+store, partitioned by key. Every micro-batch's output goes through ``foreachBatch`` into a new
+sub-folder ``batch=<id>/attempt=<uuid>`` of the sink; nothing is overwritten or deleted. A batch
+replayed after a failure produces the same rows again (same input files, same restored state), and
+readers take one value per key and batch, so the replay changes nothing. Restarting a job with the
+same checkpoint and sink continues from the first unprocessed file.
 
 Running totals are emitted in update mode (only keys changed by the batch); the current value of
 a key is the one written by its latest batch.
@@ -13,6 +14,8 @@ a key is the one written by its latest batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +33,9 @@ def file_stream(spark: SparkSession, landing: str, schema, files_per_batch: int
 
 
 def batch_folder_writer(sink: str):
-    """foreachBatch function writing each micro-batch to ``<sink>/batch=<id>`` (idempotent)."""
+    """foreachBatch function writing each micro-batch to a new ``<sink>/batch=<id>/attempt=<uuid>``."""
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        batch_df.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id:010d}")
+        batch_df.write.parquet(f"{sink.rstrip('/')}/batch={batch_id:010d}/attempt={uuid.uuid4().hex}")
     return write
 
 
@@ -45,7 +48,7 @@ def run_available(df: DataFrame, sink: str, checkpoint: str, output_mode: str =
 
 
 def read_batches(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.option("basePath", sink).parquet(f"{sink.rstrip('/')}/batch=*")
+    return spark.read.option("basePath", sink).parquet(f"{sink.rstrip('/')}/batch=*/attempt=*").drop("attempt")
 
 
 def current_values(spark: SparkSession, sink: str, keys, values) -> DataFrame:
