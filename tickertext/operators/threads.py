@@ -4,8 +4,8 @@ Replies form parent pointers (``t3_<post>`` for a top-level comment, ``t1_<comme
 The walk uses pointer doubling: each unresolved comment keeps a pointer to an ancestor and the
 number of steps to it; every round replaces the pointer with the ancestor's own pointer, so the
 distance covered doubles and a chain of length L resolves in about log2(L) rounds. Each round is
-two shuffled joins on the ancestor id (adaptive execution splits a hot ancestor) and is
-checkpointed to the shared checkpoint folder. Comments whose chain ends at a missing parent drop
+one shuffled join of the pending comments with the state of all nodes on the ancestor id
+(adaptive execution splits a hot ancestor) and is checkpointed to the shared checkpoint folder. Comments whose chain ends at a missing parent drop
 out when their ancestor disappears; comments on a cycle never resolve and are dropped once the
 round count exceeds log2 of the number of comments (no chain can be longer than that).
 """
@@ -33,26 +33,33 @@ def walk_threads(posts: DataFrame, comments: DataFrame) -> DataFrame:
     target = F.substring("parent_id", 4, 1 << 30)
     on_post = c.filter(kind == "t3_").select("id", target.alias("root_post_id"))
     p = posts.select(F.col("id").alias("root_post_id"), "sub")
-    resolved = on_post.join(p, "root_post_id", "inner").select("id", "root_post_id", "sub", F.lit(1).alias("depth"))
-    resolved = resolved.checkpoint(eager=True)
-    pending = c.filter(kind == "t1_").select("id", target.alias("anc"), F.lit(1).alias("dist"))
-    pending = pending.checkpoint(eager=True)
+    # Node state: resolved nodes carry (root_post_id, sub, depth); pending ones (anc, dist).
+    resolved = on_post.join(p, "root_post_id", "inner").select(
+        "id", "root_post_id", "sub", F.lit(1).alias("depth"), F.lit(None).cast("string").alias("anc"),
+        F.lit(None).cast("int").alias("dist"))
+    pending = c.filter(kind == "t1_").select(
+        "id", F.lit(None).cast("string").alias("root_post_id"), F.lit(None).cast("string").alias("sub"),
+        F.lit(None).cast("int").alias("depth"), target.alias("anc"), F.lit(1).alias("dist"))
+    state = resolved.unionByName(pending).checkpoint(eager=True)
+    done = [state.filter(F.col("root_post_id").isNotNull())]
+    pending = state.filter(F.col("root_post_id").isNull())
 
     n = pending.count()
     max_rounds = int(math.ceil(math.log2(n + 1))) + 2 if n else 0
-    done = [resolved]
     for _ in range(max_rounds):
         if n == 0:
             break
-        known = done[0] if len(done) == 1 else _union(done)
-        r = known.select(F.col("id").alias("anc"), F.col("root_post_id"), F.col("sub"), F.col("depth").alias("_d"))
-        newly = pending.join(r, "anc", "inner").select(
-            "id", "root_post_id", "sub", (F.col("dist") + F.col("_d")).cast("int").alias("depth"))
-        u = pending.select(F.col("id").alias("anc"), F.col("anc").alias("_next"), F.col("dist").alias("_dd"))
-        pending = pending.join(u, "anc", "inner").select(
-            "id", F.col("_next").alias("anc"), (F.col("dist") + F.col("_dd")).alias("dist"))
-        done.append(newly.checkpoint(eager=True))
-        pending = pending.checkpoint(eager=True)
+        # One join per round: each pending node looks up its ancestor's state, resolved or not.
+        nodes = _union(done + [pending]).select(
+            F.col("id").alias("_aid"), F.col("root_post_id").alias("_root"), F.col("sub").alias("_sub"),
+            F.col("depth").alias("_depth"), F.col("anc").alias("_anc"), F.col("dist").alias("_dist"))
+        step = pending.select("id", "anc", "dist").join(nodes, F.col("anc") == F.col("_aid"), "inner")
+        step = step.select(
+            "id", F.col("_root").alias("root_post_id"), F.col("_sub").alias("sub"),
+            (F.col("dist") + F.col("_depth")).cast("int").alias("depth"), F.col("_anc").alias("anc"),
+            (F.col("dist") + F.col("_dist")).cast("int").alias("dist")).checkpoint(eager=True)
+        done.append(step.filter(F.col("root_post_id").isNotNull()))
+        pending = step.filter(F.col("root_post_id").isNull())
         n = pending.count()
     return _union(done).select("id", "root_post_id", "sub", F.col("depth").cast("int").alias("depth"))
 
