@@ -5,7 +5,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tickertext.plans.tweets import tweet_feed_rows
 from tickertext.session import scratch_path
 from tickertext.sources import csv_files as CF
 from tickertext.sources import text_files as TF
@@ -29,7 +28,9 @@ def test_tweet_feed_csv_round_trip(spark, odd_dir):
     cols = ["id", "feed", "username", "ts", "retweets", "favorites", "text", "mentions", "hashtags", "permalink"]
     want = tweets.select(*cols)
     # N/A and null both mean absent in a feed file.
-    na = lambda c: F.when(F.col(c) == "N/A", None).otherwise(F.col(c))
+    def na(c):
+        return F.when(F.col(c) == "N/A", None).otherwise(F.col(c))
+
     want = want.select(*[na(c).alias(c) if c in ("text", "mentions", "hashtags", "username", "permalink") else c for c in cols])
     got = back.select(*[na(c).alias(c) if c in ("text", "mentions", "hashtags", "username", "permalink") else c for c in cols])
     assert_same_rows(got, want.collect())

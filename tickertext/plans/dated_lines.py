@@ -9,7 +9,7 @@ from tickertext.functions.dates import epoch_to_timestamp, parse_iso_date, utc_d
 from tickertext.functions.text import tokenize
 from tickertext.operators.counting import count_terms, rank_counts
 from tickertext.plans.forum import latest_comments, latest_posts
-from tickertext.plans.prices import price_trend_dates
+from tickertext.plans.prices import PRICE_TREND_DATES_SQL, price_trend_dates
 from tickertext.sources.tables import read_table
 
 
@@ -79,8 +79,6 @@ def forum_trend_words_by_sub(spark: SparkSession, base: str) -> DataFrame:
 
 # --- DuckDB statements of the same results. ---
 
-from tickertext.plans.prices import PRICE_TREND_DATES_SQL  # noqa: E402
-
 _PARTS = """SELECT file_name, line_no, CASE WHEN regexp_matches(substr(line, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
   THEN CAST(try_strptime(substr(line, 1, 10), '%Y-%m-%d') AS DATE) END AS date, substr(line, 11) AS text FROM forum_lines"""
 

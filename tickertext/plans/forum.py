@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickertext.functions.dates import epoch_to_timestamp, utc_day
 from tickertext.operators import forum as FO
-from tickertext.operators.archive import COMMENT_FIELDS, POST_FIELDS, merge_versioned_rows, read_current, upsert_batch
+from tickertext.operators.archive import read_current, upsert_batch
 from tickertext.operators.dedup import latest_per_key
 from tickertext.operators.ranking import rank_rows
 from tickertext.operators.threads import walk_threads

@@ -201,11 +201,9 @@ def ranked_counts_reload(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # --- DuckDB statements of the same results. ---
 
-from tickertext.plans.prices import LATEST_PRICE_POINTS_SQL, PRICE_TREND_DATES_SQL  # noqa: E402
+PRICE_SNAPSHOT_RELOAD_SQL = prices.LATEST_PRICE_POINTS_SQL
 
-PRICE_SNAPSHOT_RELOAD_SQL = LATEST_PRICE_POINTS_SQL
-
-TREND_DATES_RELOAD_SQL = f"SELECT date, weight FROM ({PRICE_TREND_DATES_SQL})"
+TREND_DATES_RELOAD_SQL = f"SELECT date, weight FROM ({prices.PRICE_TREND_DATES_SQL})"
 
 TWEET_FEED_CSV_IMPORT_SQL = """
 SELECT id, feed, nullif(username, 'N/A') AS username, ts, retweets, favorites, nullif(text, 'N/A') AS text,

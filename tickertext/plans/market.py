@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tickertext.functions.dates import utc_day
 from tickertext.functions.text import extract_hashtags
 from tickertext.plans.dated_lines import with_trend_weight
-from tickertext.plans.prices import COIN, price_trend_dates
-from tickertext.plans.sentiment import latest_tweet_sentiment
-from tickertext.plans.tweets import daily_volume, word_tokens
+from tickertext.plans.prices import COIN, LATEST_PRICE_POINTS_SQL, PRICE_TREND_DATES_SQL, price_trend_dates
+from tickertext.plans.sentiment import LATEST_TWEET_SENTIMENT_SQL, latest_tweet_sentiment
+from tickertext.plans.tweets import HASHTAG_PATTERN_SQL, STOP_WORDS_SQL, daily_volume, word_tokens
 from tickertext.sources import prices as P
 from tickertext.sources.tables import read_table
 
@@ -55,9 +55,6 @@ def tweet_volume_vs_price(spark: SparkSession, base: str) -> DataFrame:
 
 # --- DuckDB statements of the same results. ---
 
-from tickertext.plans.prices import LATEST_PRICE_POINTS_SQL, PRICE_TREND_DATES_SQL  # noqa: E402
-from tickertext.plans.sentiment import LATEST_TWEET_SENTIMENT_SQL  # noqa: E402
-from tickertext.plans.tweets import HASHTAG_PATTERN_SQL, STOP_WORDS_SQL  # noqa: E402
 
 _WEIGHTED_TWEETS = f"""SELECT tw.text, coalesce(t.weight, 0) AS weight FROM tweets tw
   LEFT JOIN ({PRICE_TREND_DATES_SQL}) t ON CAST(tw.ts AT TIME ZONE 'UTC' AS DATE) = t.date"""
