@@ -17,6 +17,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertext.operators.lookup import bounded_broadcast
 from tickertext.session import checkpoint_root
 
 
@@ -32,7 +33,9 @@ def walk_threads(posts: DataFrame, comments: DataFrame) -> DataFrame:
     kind = F.substring("parent_id", 1, 3)
     target = F.substring("parent_id", 4, 1 << 30)
     on_post = c.filter(kind == "t3_").select("id", target.alias("root_post_id"))
-    p = posts.select(F.col("id").alias("root_post_id"), "sub")
+    # A post with a large share of all comments is a hot key here: the post table is broadcast
+    # when its size allows, otherwise adaptive execution splits the skewed join partition.
+    p = bounded_broadcast(posts.select(F.col("id").alias("root_post_id"), "sub"))
     # Node state: resolved nodes carry (root_post_id, sub, depth); pending ones (anc, dist).
     resolved = on_post.join(p, "root_post_id", "inner").select(
         "id", "root_post_id", "sub", F.lit(1).alias("depth"), F.lit(None).cast("string").alias("anc"),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tickertext.functions.dates import epoch_to_timestamp
 from tickertext.operators import forum as FO
 from tickertext.operators.dedup import latest_per_key
+from tickertext.operators.lookup import bounded_broadcast
 from tickertext.operators.threads import walk_threads
 from tickertext.session import checkpoint_root
 from tickertext.sources.tables import read_table
@@ -79,7 +80,8 @@ def run_forum_crawl_export(spark: SparkSession, input_dir: str, output: str, for
     comments = latest_per_key(read_table(spark, input_dir, "forum_comments"), ["id"])
     threads = walk_threads(posts.select("id", "sub"), comments.select("id", "parent_id"))
     flat = comments.drop("post_id", "sub").join(threads, "id", "inner")
-    flat = flat.join(chosen.select(F.col("id").alias("root_post_id"), "window_no"), "root_post_id", "inner")
+    roots = bounded_broadcast(chosen.select(F.col("id").alias("root_post_id"), "window_no"))
+    flat = flat.join(roots, "root_post_id", "inner")
     flat = flat.withColumnRenamed("root_post_id", "post_id").checkpoint(eager=True)
 
     done = finished_windows(spark, output)
