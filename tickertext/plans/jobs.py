@@ -80,7 +80,9 @@ def run_index_panel(spark: SparkSession, input_dir: str, output: str) -> DataFra
     """Long index panel (series, date, value), written as Parquet partitioned by series."""
     df = prices.index_panel(spark, input_dir)
     result = _keep(spark, df, output)
-    result.write.partitionBy("series").parquet(_out(output, "panel"))
+    # One writer per series (a daily series is bounded by its days), so each series folder gets
+    # one file instead of one per task.
+    result.repartition("series").write.partitionBy("series").parquet(_out(output, "panel"))
     return result
 
 
@@ -94,7 +96,8 @@ def run_coin_metal_comparison(spark: SparkSession, input_dir: str, output: str)
 def run_forum_post_stats(spark: SparkSession, input_dir: str, output: str) -> DataFrame:
     """Post statistics per day, author and domain: one CSV section per dimension, with headers."""
     result = _keep(spark, forum.forum_post_stats(spark, input_dir), output)
-    (result.repartition("dimension").sortWithinPartitions("dimension", "key")
+    # Sections are spread over tasks by key (an author section can be large); each file has a header.
+    (result.repartition("dimension", "key").sortWithinPartitions("dimension", "key")
      .write.option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).partitionBy("dimension")
      .csv(_out(output, "sections")))
