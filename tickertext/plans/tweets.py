@@ -11,7 +11,7 @@ from tickertext.functions.text import (ascii_lower, extract_hashtags, hashtag_wo
                                        split_list_field, tokenize)
 from tickertext.operators.counting import (count_terms, drop_stop_words, hashtag_counts, rank_counts,
                                            top_counts)
-from tickertext.operators.counting import hashtag_terms as hashtag_terms_of
+from tickertext.operators.counting import hashtag_terms
 from tickertext.session import checkpoint_root
 from tickertext.sources.tables import read_table
 from tickertext.sources.word_lists import stop_words
@@ -189,7 +189,7 @@ def tweet_archive_merge(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_hashtags_by_feed(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """feed, est: HyperLogLog++ estimate of the distinct hashtags each feed uses."""
-    t = hashtag_terms_of(_tweets(spark, base).select("feed", "text"), keep=["feed"])
+    t = hashtag_terms(_tweets(spark, base).select("feed", "text"), keep=["feed"])
     return t.groupBy("feed").agg(F.approx_count_distinct("term", rsd).cast("double").alias("est"))
 
 
