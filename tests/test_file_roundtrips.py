@@ -63,3 +63,19 @@ def test_case_insensitive_stop_words(spark):
     stops = spark.createDataFrame([("the",)], "word string")
     assert sorted(r[0] for r in drop_stop_words(toks, stops).collect()) == ["THE", "The", "coin"]
     assert [r[0] for r in drop_stop_words(toks, stops, case_sensitive=False).collect()] == ["coin"]
+
+
+def test_index_csv_files(spark, tmp_path):
+    # Two small made-up index files, one row order reversed, as a download would store them.
+    import csv
+    rows = {"alpha.csv": [("2017-01-02", 1.0, 10.5), ("2017-01-03", 2.0, 11.25)],
+            "beta.csv": [("2017-01-03", 3.0, 7.0), ("2017-01-02", 4.0, 6.5)]}
+    for name, rs in rows.items():
+        with open(tmp_path / name, "w", newline="") as fh:
+            w = csv.writer(fh)
+            w.writerow(["Date", "Open", "High", "Low", "Close", "Adj Close", "Volume", "Last"])
+            for d, o, last in rs:
+                w.writerow([d, o, o, o, o, o, 100, last])
+    got = CF.read_index_files(spark, str(tmp_path))
+    want = [(name, d, last) for name, rs in rows.items() for d, _, last in rs]
+    assert_same_rows(got, want)

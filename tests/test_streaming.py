@@ -53,3 +53,30 @@ def test_daily_volume_counts_late_rows(spark, odd_dir):
     want = tweets.groupBy(F.to_date("ts").alias("day")).agg(
         F.sum(F.coalesce("retweets", F.lit(0)) + 1).cast("long").alias("volume"))
     assert_same_rows(got, want.collect())
+
+
+def test_post_window_counts_survive_restart(spark, odd_dir):
+    import collections
+
+    import pyarrow.parquet as pq
+
+    from tickertext.operators import forum as FO
+    posts = read_table(spark, odd_dir, "forum_posts")
+    parts = arrival_slices(posts, 3)
+    landing, sink, ck = (scratch_path(spark, x) for x in ("land", "sink", "ck"))
+    land(posts, landing, parts[:1])
+    SJ.post_window_counts_stream(spark, landing, sink, ck)
+    land(posts, landing, parts[1:])
+    got = SJ.post_window_counts_stream(spark, landing, sink, ck)
+
+    first = {}
+    for r in pq.read_table(f"{odd_dir}/forum_posts.parquet").to_pylist():
+        if r["id"] not in first or r["fetched_at"] < first[r["id"]]["fetched_at"]:
+            first[r["id"]] = r
+    want = collections.Counter()
+    for r in first.values():
+        c = r["created"]
+        w = int((c - FO.WINDOW_ORIGIN) // FO.WINDOW_STRIDE)
+        if c >= FO.WINDOW_ORIGIN and w < FO.window_count() and c <= FO.WINDOW_ORIGIN + FO.WINDOW_STRIDE * w + FO.WINDOW_SPAN:
+            want[(r["sub"], w)] += 1
+    assert_same_rows(got, [(s, w, n) for (s, w), n in want.items()])
