@@ -1,8 +1,12 @@
 """Savitzky-Golay smoothing and trend labels for many daily series at once.
 
-Each series is windowed on its own (``partitionBy(series)``); a daily series is bounded by the
-number of calendar days it covers, so one series per task stays small however many series there
-are. The filter weights are exact rationals computed once on the driver from the window and the
+One series may hold any share of all points. Per-series counts and first/last values come from
+a hash aggregation; positions within a series come from a per-series window when the largest
+series fits one task comfortably (``WINDOW_GROUP_LIMIT`` points, read from those counts), else
+from a range-partitioned sort (``rank_rows``) that spreads a huge series over all tasks. Every
+output then sums its 2h+1 weighted inputs in a grouped aggregation keyed by (series, position),
+which is spread over all tasks in either case. The same aggregation also sums the previous position's taps, so the
+rising/falling label needs no window. The filter weights are exact rationals computed once on the driver from the window and the
 polynomial order; values are taken as integer micro-units (exact for prices with up to six
 decimals) and the weighted sums are 64-bit integers, so trend directions compare exact numerators
 and never flip on floating-point noise. With ANSI arithmetic an overflow (values beyond about
@@ -18,9 +22,12 @@ from __future__ import annotations
 from fractions import Fraction
 from math import factorial, lcm
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertext.operators.lookup import bounded_broadcast
+from tickertext.operators.ranking import WINDOW_GROUP_LIMIT, rank_within
+
 MICRO = 1_000_000
 
 
@@ -68,27 +75,34 @@ def savgol_weights(window: int, order: int, deriv: int = 0, rate=1) -> tuple[lis
     return [int(c * denom) for c in coeffs], denom
 
 
-def _numbered(points: DataFrame, series: str, date: str, value: str) -> DataFrame:
-    by_series = Window.partitionBy(series).orderBy(date)
-    whole = by_series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (points
-            .withColumn("_y", F.round(F.col(value) * F.lit(float(MICRO))).cast("long"))
-            .withColumn("_i", F.row_number().over(by_series) - 1)
-            .withColumn("_n", F.count(F.lit(1)).over(whole))
-            .withColumn("_y0", F.first("_y").over(whole))
-            .withColumn("_yl", F.last("_y").over(whole)))
+def _numbered(points: DataFrame, series: str, date: str, value: str, window_limit: int) -> DataFrame:
+    """Adds _i (0-based position in date order), _n, _y, _y0, _yl (integer micro-units)."""
+    def micro(c):
+        return F.round(c * F.lit(float(MICRO))).cast("long")
+
+    stats = points.groupBy(series).agg(
+        F.count(F.lit(1)).alias("_n"), F.min_by(F.col(value), F.col(date)).alias("_first"),
+        F.max_by(F.col(value), F.col(date)).alias("_last"))
+    largest = stats.agg(F.max("_n")).first()[0] or 0
+    ranked = rank_within(points, [F.col(date).asc()], "_rank", [series], largest, window_limit)
+    # One row per series: broadcast after a size check, so the points are not shuffled for it.
+    j = ranked.join(bounded_broadcast(stats), series, "inner")
+    return j.select(*points.columns, (F.col("_rank") - 1).alias("_i"), "_n", micro(F.col(value)).alias("_y"),
+                    micro(F.col("_first")).alias("_y0"), micro(F.col("_last")).alias("_yl"))
 
 
 def savgol_numerators(points: DataFrame, window: int = 51, order: int = 3, deriv: int = 0,
                       rate=1, series: str = "series", date: str = "date", value: str = "value",
-                      out: str = "_num") -> tuple[DataFrame, int]:
-    """Add ``out`` = exact filter numerator per point (null for series of h or fewer points).
+                      out: str = "_num", window_limit: int = WINDOW_GROUP_LIMIT) -> tuple[DataFrame, int]:
+    """Add ``out`` = exact filter numerator per point, and ``_prev`` = the previous point's.
 
-    Returns the frame and the denominator. Expects one row per (series, date), non-null values.
+    Both are null for series of h or fewer points; ``_prev`` is null at position 0. Also adds
+    ``_idx`` (0-based position) and ``_n``. Returns the frame and the denominator. Expects one row
+    per (series, date) and non-null values.
     """
     weights, denom = savgol_weights(window, order, deriv, rate)
     h = (len(weights) - 1) // 2
-    base = _numbered(points, series, date, value)
+    base = _numbered(points, series, date, value, window_limit)
     keep = [c for c in points.columns]
     real = F.struct(F.lit(True).alias("_real"), F.col("_i").alias("_p"), F.col("_y").alias("_v"))
     left = F.when((F.col("_i") >= 1) & (F.col("_i") <= h), F.struct(
@@ -97,62 +111,66 @@ def savgol_numerators(points: DataFrame, window: int = 51, order: int = 3, deriv
     right = F.when((F.col("_i") <= F.col("_n") - 2) & (F.col("_i") >= F.col("_n") - 1 - h), F.struct(
         F.lit(False).alias("_real"), (F.lit(2) * (F.col("_n") - 1) - F.col("_i")).alias("_p"),
         (F.col("_yl") + F.abs(F.col("_y") - F.col("_yl"))).alias("_v")))
-    padded = base.select(*keep, "_n", F.explode(F.filter(F.array(real, left, right), lambda s: s.isNotNull())).alias("_e"))
-    # Scatter: padded point p adds w_k * y[p] to the output at p - k. Summing per (series, target)
-    # is a hash aggregation of 64-bit integers. The numbering window already hash-partitioned the
-    # rows by series, which also satisfies the grouping by (series, target) and the later windows
-    # by series: the whole filter costs a single shuffle. Each real point's own columns ride along
-    # on its k = 0 tap.
     others = [c for c in keep if c != series]
+    padded = base.select(series, *others, "_n", F.explode(F.filter(F.array(real, left, right), lambda s: s.isNotNull())).alias("_e"))
+    # Scatter: padded point p adds w_k * y[p] to output p - k (its current sum) and to output
+    # p - k + 1 (that output's previous-point sum). Each real point's own columns ride on its
+    # k = 0 tap.
     w_arr = F.array(*[F.lit(int(wk)).cast("long") for wk in weights])
-    contrib = padded.select(series, "_n", F.col("_e._p").alias("_p"), F.col("_e._v").alias("_v"),
-                            F.col("_e._real").alias("_real"), *others,
-                            F.explode(F.sequence(F.lit(-h), F.lit(h))).alias("_k"))
-    own = (F.col("_k") == 0) & F.col("_real")
-    contrib = contrib.select(series, (F.col("_p") - F.col("_k")).alias("_idx"), "_n",
-                             (F.col("_v") * F.element_at(w_arr, F.col("_k") + (h + 1))).alias("_c"),
-                             *[F.when(own, F.col(c)).alias(c) for c in others])
-    contrib = contrib.filter((F.col("_idx") >= 0) & (F.col("_idx") < F.col("_n")))
-    g = contrib.groupBy(series, "_idx").agg(F.sum("_c").alias("_s"), F.max("_n").alias("_n"),
-                                            *[F.max(c).alias(c) for c in others])
-    result = g.select(*keep, "_n", "_idx", F.when(F.col("_n") > h, F.col("_s")).alias(out))
+    taps = padded.select(series, *others, "_n", F.col("_e._p").alias("_p"), F.col("_e._v").alias("_v"),
+                         F.col("_e._real").alias("_real"),
+                         F.explode(F.sequence(F.lit(-h), F.lit(h))).alias("_k"),
+                         F.explode(F.array(F.lit(0), F.lit(1))).alias("_shift"))
+    own = (F.col("_k") == 0) & F.col("_real") & (F.col("_shift") == 0)
+    c = F.col("_v") * F.element_at(w_arr, F.col("_k") + (h + 1))
+    taps = taps.select(series, (F.col("_p") - F.col("_k") + F.col("_shift")).alias("_idx"), "_n",
+                       F.when(F.col("_shift") == 0, c).alias("_c"), F.when(F.col("_shift") == 1, c).alias("_cp"),
+                       *[F.when(own, F.col(x)).alias(x) for x in others])
+    taps = taps.filter((F.col("_idx") >= 0) & (F.col("_idx") < F.col("_n")))
+    g = taps.groupBy(series, "_idx").agg(F.sum("_c").alias("_s"), F.sum("_cp").alias("_sp"), F.max("_n").alias("_n"),
+                                         *[F.max(x).alias(x) for x in others])
+    enough = F.col("_n") > h
+    result = g.select(*keep, "_n", "_idx", F.when(enough, F.col("_s")).alias(out),
+                      F.when(enough & (F.col("_idx") >= 1), F.col("_sp")).alias("_prev"))
     return result, denom
 
 
 def smooth(points: DataFrame, window: int = 51, order: int = 3, series: str = "series",
-           date: str = "date", value: str = "value", out: str = "smooth") -> DataFrame:
+           date: str = "date", value: str = "value", out: str = "smooth",
+           window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
     """Add ``out`` = the smoothed value (double); null for series of h or fewer points."""
-    df, denom = savgol_numerators(points, window, order, 0, 1, series, date, value)
-    return df.withColumn(out, F.col("_num").cast("double") / F.lit(float(denom) * MICRO)).drop("_num", "_idx", "_n")
+    df, denom = savgol_numerators(points, window, order, 0, 1, series, date, value, window_limit=window_limit)
+    return df.withColumn(out, F.col("_num").cast("double") / F.lit(float(denom) * MICRO)).drop("_num", "_prev", "_idx", "_n")
 
 
 def derivative(points: DataFrame, window: int = 51, order: int = 3, deriv: int = 1, rate=1,
                series: str = "series", date: str = "date", value: str = "value",
-               out: str = "derivative") -> DataFrame:
+               out: str = "derivative", window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
     """Add ``out`` = the ``deriv``-th derivative of the fitted polynomial at each point."""
-    df, denom = savgol_numerators(points, window, order, deriv, rate, series, date, value)
-    return df.withColumn(out, F.col("_num").cast("double") / F.lit(float(denom) * MICRO)).drop("_num", "_idx", "_n")
+    df, denom = savgol_numerators(points, window, order, deriv, rate, series, date, value, window_limit=window_limit)
+    return df.withColumn(out, F.col("_num").cast("double") / F.lit(float(denom) * MICRO)).drop("_num", "_prev", "_idx", "_n")
 
 
 def label_directions(points: DataFrame, window: int = 51, order: int = 3, series: str = "series",
-                     date: str = "date", value: str = "value") -> DataFrame:
+                     date: str = "date", value: str = "value", window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
     """All points with ``direction`` ('rising', 'falling' or null) and ``weight`` (+1, -1, null).
 
     Point i >= 1 rises when its smoothed value exceeds point i-1's, falls when it is lower;
     equal values, the first point and series of h or fewer points are unlabelled.
     """
-    df, _ = savgol_numerators(points, window, order, 0, 1, series, date, value)
-    prev = F.lag("_num").over(Window.partitionBy(series).orderBy("_idx"))
-    sign = F.signum(F.col("_num") - prev).cast("int")
+    df, _ = savgol_numerators(points, window, order, 0, 1, series, date, value, window_limit=window_limit)
+    sign = F.signum(F.col("_num") - F.col("_prev")).cast("int")
     df = df.withColumn("weight", F.when(sign != 0, sign))
     df = df.withColumn("direction", F.when(F.col("weight") == 1, "rising").when(F.col("weight") == -1, "falling"))
-    return df.drop("_num", "_n")
+    return df.drop("_num", "_prev", "_n")
 
 
 def trend_days(points: DataFrame, window: int = 51, order: int = 3, series: str = "series",
-               date: str = "date", value: str = "value", invert: bool = False) -> DataFrame:
+               date: str = "date", value: str = "value", invert: bool = False,
+               window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
     """Labelled points only: series, date, direction, weight. ``invert`` swaps the polarity."""
-    df = label_directions(points, window, order, series, date, value).filter(F.col("weight").isNotNull())
+    df = label_directions(points, window, order, series, date, value, window_limit)
+    df = df.filter(F.col("weight").isNotNull())
     if invert:
         df = df.withColumn("weight", -F.col("weight")).withColumn(
             "direction", F.when(F.col("weight") == 1, "rising").otherwise("falling"))
@@ -160,11 +178,17 @@ def trend_days(points: DataFrame, window: int = 51, order: int = 3, series: str
 
 
 def trend_runs(points: DataFrame, window: int = 51, order: int = 3, series: str = "series",
-               date: str = "date", value: str = "value") -> DataFrame:
-    """Maximal runs of consecutive points with the same label; unlabelled points end a run."""
-    df = label_directions(points, window, order, series, date, value).filter(F.col("weight").isNotNull())
-    run_no = F.row_number().over(Window.partitionBy(series, "direction").orderBy("_idx"))
-    df = df.withColumn("_grp", F.col("_idx") - run_no)
+               date: str = "date", value: str = "value", window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+    """Maximal runs of consecutive points with the same label; unlabelled points end a run.
+
+    Within a run, position minus the rank among same-direction points is constant. The ranks use
+    a window when the largest series fits one task, else the sort-based ``rank_rows``.
+    """
+    largest = points.groupBy(series).count().agg(F.max("count")).first()[0] or 0
+    df = label_directions(points, window, order, series, date, value, window_limit)
+    df = df.filter(F.col("weight").isNotNull())
+    df = rank_within(df, [F.col("_idx").asc()], "_r", [series, "direction"], largest, window_limit)
+    df = df.withColumn("_grp", F.col("_idx") - F.col("_r"))
     return (df.groupBy(series, "direction", "_grp")
             .agg(F.min(date).alias("run_start"), F.max(date).alias("run_end"),
                  F.count(F.lit(1)).cast("int").alias("points"))
