@@ -80,3 +80,13 @@ def test_post_window_counts_survive_restart(spark, odd_dir):
         if c >= FO.WINDOW_ORIGIN and w < FO.window_count() and c <= FO.WINDOW_ORIGIN + FO.WINDOW_STRIDE * w + FO.WINDOW_SPAN:
             want[(r["sub"], w)] += 1
     assert_same_rows(got, [(s, w, n) for (s, w), n in want.items()])
+
+
+def test_state_partitions_leave_session_setting_alone(spark, odd_dir):
+    tweets = read_table(spark, odd_dir, "tweets")
+    landing, sink, ck = (scratch_path(spark, x) for x in ("land", "sink", "ck"))
+    land(tweets, landing, arrival_slices(tweets, 2))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    got = SJ.hashtag_counts_stream(spark, landing, sink, ck, state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert_same_rows(got, hashtag_counts(tweets).collect())

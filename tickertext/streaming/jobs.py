@@ -10,6 +10,10 @@ same checkpoint and sink continues from the first unprocessed file.
 
 Running totals are emitted in update mode (only keys changed by the batch); the current value of
 a key is the one written by its latest batch.
+
+The number of state partitions of a stateful stream is fixed when it first starts (it is kept in
+the checkpoint) and is not coalesced at run time, so jobs take it as ``state_partitions``; by
+default the session's ``spark.sql.shuffle.partitions`` applies.
 """
 
 from __future__ import annotations
@@ -40,10 +44,18 @@ def batch_folder_writer(sink: str):
 
 
 def run_available(df: DataFrame, sink: str, checkpoint: str, output_mode: str = "update",
-                  writer=None) -> None:
+                  writer=None, state_partitions: int | None = None) -> None:
     """Process every file available now, batch by batch, then stop."""
-    q = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-         .foreachBatch(writer or batch_folder_writer(sink)).trigger(availableNow=True).start())
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        # Read by the stream when it starts (a restart keeps the value from its checkpoint).
+        spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    try:
+        q = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+             .foreachBatch(writer or batch_folder_writer(sink)).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     q.awaitTermination()
 
 
@@ -59,21 +71,21 @@ def current_values(spark: SparkSession, sink: str, keys, values) -> DataFrame:
 
 
 def hashtag_counts_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
     """Running hashtag occurrence counts; returns the current (term, n) table."""
     s = file_stream(spark, landing, TWEETS, files_per_batch)
     counts = s.select(F.explode(extract_hashtags("text")).alias("term")).groupBy("term").count()
-    run_available(counts.withColumnRenamed("count", "n"), sink, checkpoint)
+    run_available(counts.withColumnRenamed("count", "n"), sink, checkpoint, state_partitions=state_partitions)
     return current_values(spark, sink, ["term"], ["n"])
 
 
 def daily_volume_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
     """Running daily volume (retweets + 1 per row); late rows update their own day."""
     s = file_stream(spark, landing, TWEETS, files_per_batch)
     vol = s.select(utc_day("ts").alias("day"), (F.coalesce("retweets", F.lit(0)) + 1).alias("v"))
     totals = vol.groupBy("day").agg(F.sum("v").cast("long").alias("volume"))
-    run_available(totals, sink, checkpoint)
+    run_available(totals, sink, checkpoint, state_partitions=state_partitions)
     return current_values(spark, sink, ["day"], ["volume"])
 
 
@@ -91,10 +103,11 @@ def _firsts(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def post_window_counts_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                              files_per_batch: int = 1) -> DataFrame:
+                              files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
     """Distinct posts per forum and crawl window, each id counted once with its first row."""
     s = file_stream(spark, landing, FORUM_POSTS, files_per_batch)
-    run_available(_first_rows(s.select("id", "fetched_at", "sub", "created")), sink, checkpoint)
+    run_available(_first_rows(s.select("id", "fetched_at", "sub", "created")), sink, checkpoint,
+                  state_partitions=state_partitions)
     f = _firsts(spark, sink)
     n = FO.window_count()
     f = f.filter(FO.in_crawl_windows(F.col("created"), n))
@@ -102,21 +115,23 @@ def post_window_counts_stream(spark: SparkSession, landing: str, sink: str, chec
 
 
 def comment_activity_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
     """Distinct comments per forum and UTC day of creation, each id counted once."""
     s = file_stream(spark, landing, FORUM_COMMENTS, files_per_batch)
-    run_available(_first_rows(s.select("id", "fetched_at", "sub", "created")), sink, checkpoint)
+    run_available(_first_rows(s.select("id", "fetched_at", "sub", "created")), sink, checkpoint,
+                  state_partitions=state_partitions)
     f = _firsts(spark, sink).withColumn("day", utc_day(epoch_to_timestamp(F.col("created"))))
     return f.groupBy("sub", "day").agg(F.count(F.lit(1)).alias("comments"))
 
 
 def tweet_archive_stream(spark: SparkSession, landing: str, archive_path: str, checkpoint: str,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
     """Upsert every arriving batch of feed rows into the tweet archive; returns the archive."""
     s = file_stream(spark, landing, TWEETS, files_per_batch)
 
     def upsert(batch_df: DataFrame, batch_id: int) -> None:
         archive.upsert_batch(archive_path, batch_df, f"{batch_id:010d}", "tweets")
 
-    run_available(s, archive_path, checkpoint, output_mode="append", writer=upsert)
+    run_available(s, archive_path, checkpoint, output_mode="append", writer=upsert,
+                  state_partitions=state_partitions)
     return archive.read_current(spark, archive_path, "tweets")
