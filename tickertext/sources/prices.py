@@ -8,7 +8,7 @@ document per series" is shuffled and then broadcast back after its size is check
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertext.functions.dates import parse_iso_date
@@ -58,8 +58,10 @@ def snapshot_points(docs: DataFrame, value_pos: int = ROWS_VALUE_POS) -> DataFra
 
 
 def ranked_snapshots(docs: DataFrame) -> DataFrame:
-    """series, doc_id, fetched_at and ``recency`` (1 = latest: greatest fetched_at, then doc_id)."""
-    from pyspark.sql import Window
+    """series, doc_id, fetched_at and ``recency`` (1 = latest: greatest fetched_at, then doc_id).
+
+    The window holds one small row per snapshot of a series (snapshots per series are few).
+    """
     w = Window.partitionBy("series").orderBy(F.col("fetched_at").desc(), F.col("doc_id").desc())
     return docs.select("series", "doc_id", "fetched_at").withColumn("recency", F.row_number().over(w))
 
