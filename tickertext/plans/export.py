@@ -6,7 +6,9 @@ reachable from an exported post, stamped with its root post and forum), an index
 posts and the posts-per-window report, each partitioned by ``window_no``. Only then does it
 append its windows and attempt to the ``_done`` manifest. A restarted export continues with the
 first window missing from the manifest; the files of an interrupted attempt stay unlisted and
-are ignored by ``read_export``, so every row is exported once and nothing is deleted.
+are ignored by ``read_export``, so every row is exported once and nothing is deleted. The posts
+and comments to export are first written as a table partitioned by window (under ``_selection``),
+so a step reads only its own windows.
 """
 
 from __future__ import annotations
@@ -81,8 +83,13 @@ def run_forum_crawl_export(spark: SparkSession, input_dir: str, output: str, for
     threads = walk_threads(posts.select("id", "sub"), comments.select("id", "parent_id"))
     flat = comments.drop("post_id", "sub").join(threads, "id", "inner")
     roots = bounded_broadcast(chosen.select(F.col("id").alias("root_post_id"), "window_no"))
-    flat = flat.join(roots, "root_post_id", "inner")
-    flat = flat.withColumnRenamed("root_post_id", "post_id").checkpoint(eager=True)
+    flat = flat.join(roots, "root_post_id", "inner").withColumnRenamed("root_post_id", "post_id")
+    # The selection is written once, partitioned by window, so each step reads only its windows.
+    selection = _path(output, f"_selection/attempt={uuid.uuid4().hex}")
+    chosen.write.partitionBy("window_no").parquet(f"{selection}/posts")
+    flat.write.partitionBy("window_no").parquet(f"{selection}/comments")
+    chosen = spark.read.parquet(f"{selection}/posts")
+    flat = spark.read.parquet(f"{selection}/comments")
 
     done = finished_windows(spark, output)
     todo = [w for w in range(n) if w not in done]
