@@ -25,7 +25,7 @@ from math import factorial, lcm
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertext.operators.lookup import bounded_broadcast
+from tickertext.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS
 from tickertext.operators.ranking import WINDOW_GROUP_LIMIT, rank_within
 
 MICRO = 1_000_000
@@ -83,10 +83,12 @@ def _numbered(points: DataFrame, series: str, date: str, value: str, window_limi
     stats = points.groupBy(series).agg(
         F.count(F.lit(1)).alias("_n"), F.min_by(F.col(value), F.col(date)).alias("_first"),
         F.max_by(F.col(value), F.col(date)).alias("_last"))
-    largest = stats.agg(F.max("_n")).first()[0] or 0
-    ranked = rank_within(points, [F.col(date).asc()], "_rank", [series], largest, window_limit)
-    # One row per series: broadcast after a size check, so the points are not shuffled for it.
-    j = ranked.join(bounded_broadcast(stats), series, "inner")
+    # One small action gives both the number of series (the broadcast size check) and the
+    # largest series (which numbering path to take).
+    n_series, largest = stats.agg(F.count(F.lit(1)), F.max("_n")).first()
+    ranked = rank_within(points, [F.col(date).asc()], "_rank", [series], largest or 0, window_limit)
+    # One row per series: broadcast when the count allows, so the points are not shuffled for it.
+    j = ranked.join(F.broadcast(stats) if n_series <= DEFAULT_MAX_BROADCAST_ROWS else stats, series, "inner")
     return j.select(*points.columns, (F.col("_rank") - 1).alias("_i"), "_n", micro(F.col(value)).alias("_y"),
                     micro(F.col("_first")).alias("_y0"), micro(F.col("_last")).alias("_yl"))
 
