@@ -17,7 +17,8 @@ def csv_field(c: Column) -> Column:
     """A CSV field: 'N/A' for null; quoted, with inner quotes doubled, when it holds , \" CR or LF."""
     s = c.cast("string")
     quoted = F.concat(F.lit('"'), F.replace(s, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(s.isNull(), F.lit("N/A")).when(s.rlike('[,"\r\n]'), quoted).otherwise(s)
+    needs_quotes = s.contains(",") | s.contains('"') | s.contains("\r") | s.contains("\n")
+    return F.when(s.isNull(), F.lit("N/A")).when(needs_quotes, quoted).otherwise(s)
 
 
 def tweet_csv_record(ts_col: str = "ts") -> Column:
