@@ -195,6 +195,17 @@ def tweet_feed_csv_import(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_tweet_feeds(spark, out)
 
 
+def index_csv_import(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write the index rows as CSV files, read them back by position (0 and 7) and return the
+    index points (series, date, value); they equal the index panel."""
+    from tickertext.sources.csv_files import read_index_files, write_index_files
+    from tickertext.sources.prices import index_points
+    out = scratch_path(spark, "index-csv")
+    write_index_files(read_table(spark, input_dir, "index_quotes"), out)
+    back = read_index_files(spark, out).withColumnRenamed("series", "file_name")
+    return index_points(back)
+
+
 def ranked_counts_reload(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write the hashtag ranking as 'term<TAB>n' lines and read it back (term, n, rank)."""
     out = scratch_path(spark, "ranked-reload")
@@ -206,6 +217,8 @@ def ranked_counts_reload(spark: SparkSession, input_dir: str) -> DataFrame:
 
 PRICE_SNAPSHOT_RELOAD_SQL = prices.LATEST_PRICE_POINTS_SQL
 
+INDEX_CSV_IMPORT_SQL = prices.INDEX_PANEL_SQL
+
 TREND_DATES_RELOAD_SQL = f"SELECT date, weight FROM ({prices.PRICE_TREND_DATES_SQL})"
 
 TWEET_FEED_CSV_IMPORT_SQL = """

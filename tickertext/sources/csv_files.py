@@ -69,14 +69,28 @@ def write_tweet_feeds(tweets: DataFrame, path: str) -> None:
 
 
 def read_index_files(spark: SparkSession, paths, date_pos: int = 0, value_pos: int = 7) -> DataFrame:
-    """Stock-index CSV files as (series = file name, trade_date, last): the two charted columns."""
+    """Stock-index CSV files as (series, trade_date, last): the two charted columns by position.
+
+    The series is the file name, or the ``file_name=<name>`` folder when files are laid out that
+    way (as ``write_index_files`` does).
+    """
     raw = spark.read.option("header", True).csv(paths)
-    cols = raw.columns
-    return raw.select(F.col("_metadata.file_name").alias("series"),
-                      F.col(f"`{cols[date_pos]}`").alias("trade_date"),
+    cols = [c for c in raw.columns if c != "file_name"]
+    series = F.col("file_name").cast("string") if "file_name" in raw.columns else F.col("_metadata.file_name")
+    return raw.select(series.alias("series"), F.col(f"`{cols[date_pos]}`").alias("trade_date"),
                       F.col(f"`{cols[value_pos]}`").try_cast("double").alias("last"))
 
 
+# Header of a stock-index file; the charted value is the eighth column.
+INDEX_HEADER = ["trade_date", "open", "high", "low", "close", "adj_close", "volume", "last"]
+
+
+def write_index_files(quotes: DataFrame, path: str) -> None:
+    """Write index rows as CSV files with a header, one ``file_name=<name>`` folder per index."""
+    (quotes.select("file_name", *INDEX_HEADER).repartition("file_name").write.option("header", True)
+     .partitionBy("file_name").csv(path))
+
+
 def read_forum_posts(spark: SparkSession, paths) -> DataFrame:
     """Crawled post CSV files with the post table's columns, with a header."""
     return _csv(spark, FORUM_POSTS).csv(paths)
