@@ -79,3 +79,18 @@ def test_index_csv_files(spark, tmp_path):
     got = CF.read_index_files(spark, str(tmp_path))
     want = [(name, d, last) for name, rs in rows.items() for d, _, last in rs]
     assert_same_rows(got, want)
+
+
+def test_forum_csv_round_trip(spark, odd_dir):
+    # Post and comment texts hold newlines, quotes and commas; the CSV readers declare the schema.
+    for name, reader in [("forum_posts", CF.read_forum_posts), ("forum_comments", CF.read_forum_comments)]:
+        rows = read_table(spark, odd_dir, name)
+        path = scratch_path(spark, name)
+        (rows.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(path))
+        back = reader(spark, path)
+        # CSV cannot tell an empty string from a missing value.
+        def blank_to_null(df):
+            return df.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
+                               for c, t in df.dtypes])
+        assert_same_rows(blank_to_null(back), blank_to_null(rows).collect())
