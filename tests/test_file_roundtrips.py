@@ -94,3 +94,13 @@ def test_forum_csv_round_trip(spark, odd_dir):
             return df.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
                                for c, t in df.dtypes])
         assert_same_rows(blank_to_null(back), blank_to_null(rows).collect())
+
+
+def test_read_lines_recurses_and_keeps_every_line(spark, tmp_path):
+    # Two made-up files in nested folders, header lines included.
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "b").mkdir()
+    (tmp_path / "a" / "one.csv").write_text("username,date\nu1,2017-01-01\n", encoding="utf-8")
+    (tmp_path / "a" / "b" / "two.csv").write_text("username,date\nu2,2017-01-02\nu2,2017-01-02\n", encoding="utf-8")
+    got = sorted(r["line"] for r in TF.read_lines(spark, str(tmp_path)).collect())
+    assert got == sorted(["username,date", "u1,2017-01-01", "username,date", "u2,2017-01-02", "u2,2017-01-02"])
