@@ -55,3 +55,10 @@ def test_list_fields_and_csv_quoting(spark):
     assert one(spark, csv_field, 'say "hi", ok') == '"say ""hi"", ok"'
     assert one(spark, csv_field, None) == "N/A"
     assert one(spark, csv_field, "plain") == "plain"
+
+
+def test_day_of_formatted_timestamps(spark):
+    from tickertext.functions.dates import day_of
+    assert one(spark, lambda c: day_of(c, "yyyy/M/d H:m:s"), "2016/3/5 7:8:9") == dt.date(2016, 3, 5)
+    assert one(spark, lambda c: day_of(c, "yyyy/M/d H:m:s"), "2016/12/31 23:59:59") == dt.date(2016, 12, 31)
+    assert one(spark, lambda c: day_of(c, "yyyy/M/d H:m:s"), "not a time") is None
