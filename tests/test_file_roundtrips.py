@@ -104,3 +104,13 @@ def test_read_lines_recurses_and_keeps_every_line(spark, tmp_path):
     (tmp_path / "a" / "b" / "two.csv").write_text("username,date\nu2,2017-01-02\nu2,2017-01-02\n", encoding="utf-8")
     got = sorted(r["line"] for r in TF.read_lines(spark, str(tmp_path)).collect())
     assert got == sorted(["username,date", "u1,2017-01-01", "username,date", "u2,2017-01-02", "u2,2017-01-02"])
+
+
+def test_union_feeds_keeps_duplicates_and_sort_series_orders(spark):
+    from tickertext.sources.prices import sort_series
+    a = spark.createDataFrame([("f1", 1), ("f1", 1)], "feed string, id bigint")
+    b = spark.createDataFrame([(2, "f2")], "id bigint, feed string")
+    assert sorted(tuple(r) for r in CF.union_feeds(a, b).collect()) == [("f1", 1), ("f1", 1), ("f2", 2)]
+    pts = spark.createDataFrame([("b", dt.date(2017, 1, 2), 1.0), ("a", dt.date(2017, 1, 3), 2.0),
+                                 ("a", dt.date(2017, 1, 1), 3.0)], "series string, date date, value double")
+    assert [(r["series"], r["date"].day) for r in sort_series(pts).collect()] == [("a", 1), ("a", 3), ("b", 2)]
