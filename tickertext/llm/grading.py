@@ -19,8 +19,8 @@ from tickertext.llm.hashed_words import LETTERS, Lookup, hashed_words, mixed, ra
 from tickertext.llm.tables import restored, set_aside
 
 # Rated texts that a model is fitted on, and the distinct features of each that count.
-MAX_EXAMPLES = 8_000
-MAX_EXAMPLE_FEATURES = 4_000
+MAX_EXAMPLES = 6_000
+MAX_EXAMPLE_FEATURES = 2_000
 MIN_EXAMPLES_WITH_WORD = 4
 STEPS = 300
 PREFIX_BYTES = (4, 5)

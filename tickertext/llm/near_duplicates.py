@@ -133,8 +133,12 @@ def _candidates(listed: DataFrame) -> DataFrame:
              .select("a", F.explode(F.expr("filter(ids, x -> x > a)")).alias("b")))
     long = shared.where(F.col("members") > SHORT_LIST)
     pivots = (long.groupBy("value", F.pmod(F.xxhash64("doc_id"), F.lit(PIVOTS)).alias("slot"))
-              .agg(F.max_by("doc_id", F.struct("centre", "doc_id")).alias("pivot")).select("value", "pivot"))
-    spread = (long.join(pivots, "value").where("doc_id <> pivot")
+              .agg(F.max_by("doc_id", F.struct("centre", "doc_id")).alias("pivot"))
+              .groupBy("value").agg(F.collect_set("pivot").alias("pivots")))
+    # A document stands in few lists, so its pivots are gathered before they are spread over rows.
+    spread = (long.select("value", "doc_id").join(pivots, "value").groupBy("doc_id")
+              .agg(F.array_distinct(F.flatten(F.collect_list("pivots"))).alias("pivots"))
+              .select("doc_id", F.explode("pivots").alias("pivot")).where("doc_id <> pivot")
               .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")))
     return short.union(spread).distinct()
 

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from tickertext.llm.decontamination import contaminated, question_and_answer
 from tickertext.llm.grading import MAX_EXAMPLES, Grader, fit_grader, graded
+from tickertext.llm.licences import licence_notices
 from tickertext.llm.mixing import mixed_sizes
 from tickertext.llm.near_duplicates import near_duplicate_groups
+from tickertext.llm.neighbours import nearest
+from tickertext.llm.secrets import PATTERNS, secrets_in
 from tickertext.llm.site_lines import without_site_lines
+from tickertext.llm.warc import archived
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
@@ -57,3 +61,41 @@ def document_grades(spark: SparkSession, input_dir: str) -> DataFrame:
     docs = table(spark, input_dir, "documents")
     out = graded(docs.select("doc_id", "text"), rated_grader(docs, table(spark, input_dir, "labels")), BEST_GRADE)
     return out.select("doc_id", "expected_grade", "tail_probability", (F.col("tail_probability") >= 0.5).alias("kept"))
+
+
+def nearest_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, searched among all."""
+    vectors = table(spark, input_dir, "embeddings")
+    return nearest(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def licence_labels(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Licence notices in each document, with the places of the short phrases."""
+    found = licence_notices(table(spark, input_dir, "documents"))
+    phrases = F.filter("notices", lambda n: n.phrase)
+    labels = lambda notices: F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n.label))), ",")
+    starts = F.transform(phrases, lambda n: n.start)
+    shares = F.transform("notices", lambda n: n.share)
+    return found.select("doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), labels(phrases).alias("base_labels"),
+                        labels(F.col("notices")).alias("labels"), F.coalesce(F.array_max(shares), F.lit(0.0)).alias("score"))
+
+
+def page_archive(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Pages written to archives and read back, with payloads measured again where they are stored."""
+    records = archived(table(spark, input_dir, "pages"))
+    return records.select(
+        F.col("record_id").cast("long").alias("page_id"),
+        F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"), "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def document_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Credentials in each document, counted and digested so that none is repeated in the report."""
+    found = secrets_in(table(spark, input_dir, "documents"))
+    written_as = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    of = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long")
+    patterns = F.filter("secrets", lambda s: s.kind.isin(*PATTERNS))
+    return found.select("doc_id", *[of(kind).alias(f"n_{kind}") for kind in PATTERNS],
+                        F.sha2(written_as(patterns), 256).alias("base_sha256"), written_as(F.col("secrets")).alias("spans"))
