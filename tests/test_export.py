@@ -1,5 +1,7 @@
 """The crawl export resumes after a stop and writes every post and comment once."""
 
+from pathlib import Path
+
 from tickertext.plans.export import finished_windows, read_export, run_forum_crawl_export
 from tickertext.plans.forum import comment_threads
 from tickertext.session import scratch_path
@@ -19,8 +21,12 @@ def test_resume_writes_each_row_once(spark, odd_dir):
     comments = read_export(spark, out, "comments")
     cids = [r["id"] for r in comments.select("id").collect()]
     assert len(cids) == len(set(cids))
-    reachable = {r["id"] for r in comment_threads(spark, odd_dir).collect()}
-    assert set(cids) <= reachable
+    reachable = {r["id"]: r["root_post_id"] for r in comment_threads(spark, odd_dir).collect()}
+    assert set(cids) == {i for i, root in reachable.items() if root in set(ids)}
+    selected = len(list(Path(out.removeprefix("file:"), "_selection").iterdir()))
+    again = run_forum_crawl_export(spark, odd_dir, out, windows_per_step=10)
+    assert sorted(r["id"] for r in again.collect()) == sorted(ids)
+    assert selected == len(list(Path(out.removeprefix("file:"), "_selection").iterdir())) == 1
 
 
 def test_interrupted_attempt_is_ignored(spark, odd_dir):

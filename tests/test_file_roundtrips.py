@@ -12,7 +12,7 @@ from tickertext.sources.tables import read_table
 
 
 def test_ranked_lines_round_trip_with_awkward_terms(spark):
-    terms = ['plain', 'with "quote"', 'comma,inside', 'café', 'â€“', 'x' * 300] + [f"t{i}" for i in range(500)]
+    terms = ['plain', 'with "quote"', 'comma,inside', 'café', 'â€“', 'x' * 300, 'two\nlines', 'a\\nb', 'tab\tinside', 'end\r', '\\\\', 'c\\\n'] + [f"t{i}" for i in range(500)]
     rows = [(t, 1000 - i, i + 1) for i, t in enumerate(terms)]
     df = spark.createDataFrame(rows, "term string, n bigint, rank int").repartition(5)
     path = scratch_path(spark, "ranked")

@@ -31,6 +31,7 @@ def test_stacked_stats_have_equal_totals(spark, odd_dir):
 def test_quarantine_reasons(spark):
     df = spark.createDataFrame([("a", "x.example"), (None, "x.example"), ("b", None), (None, None)],
                                "author string, domain string")
-    good, bad = FO.split_quarantine(df)
+    flagged = FO.quarantine_flags(df)
+    good, bad = flagged.where(~flagged.bad), flagged.where(flagged.bad)
     assert good.count() == 1
     assert sorted(r["reason"] for r in bad.collect()) == ["author", "author,domain", "domain"]

@@ -100,16 +100,13 @@ def test_runs_partition_labelled_days(spark):
     assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
 
 
-def test_window_and_sorted_positions_agree(spark):
-    # The per-series window path and the sort-based path for huge series give the same rows.
-    rng = np.random.default_rng(21)
-    frames = []
-    for name, n in [("long", 400), ("short", 30), ("tiny", 10)]:
-        ys = [float(v) for v in np.round(200 + np.cumsum(rng.normal(0, 2, n)), 2)]
-        frames.append(series(spark, ys, name))
-    df = frames[0].unionByName(frames[1]).unionByName(frames[2]).repartition(7)
-    for op in (lambda d, lim: SG.smooth(d, window_limit=lim), lambda d, lim: SG.derivative(d, window_limit=lim),
-               lambda d, lim: SG.trend_days(d, window_limit=lim), lambda d, lim: SG.trend_runs(d, window_limit=lim)):
-        windowed = op(df, 10 ** 9).collect()
-        sorted_path = op(df, 0).collect()
-        assert sorted(windowed) == sorted(sorted_path) and len(windowed) > 0
+def test_small_steps_and_large_values_are_exact(spark):
+    tiny = series(spark, [float(f"{100 + i}e-9") for i in range(80)], "tiny")
+    large = series(spark, [3e8 + i for i in range(80)], "large")
+    days = SG.trend_days(tiny.unionByName(large)).groupBy("series", "direction").count().collect()
+    assert sorted(map(tuple, days)) == [("large", "rising", 79), ("tiny", "rising", 79)]
+
+
+def test_a_value_beyond_the_decimals_is_an_error(spark):
+    with pytest.raises(Exception, match="cannot smooth exactly"):
+        SG.smooth(series(spark, [1.0] * 60 + [1e20])).collect()

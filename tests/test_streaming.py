@@ -90,3 +90,17 @@ def test_state_partitions_leave_session_setting_alone(spark, odd_dir):
     got = SJ.hashtag_counts_stream(spark, landing, sink, ck, state_partitions=3)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert_same_rows(got, hashtag_counts(tweets).collect())
+
+
+def test_a_comment_id_is_written_once_even_after_a_restart(spark, odd_dir):
+    comments = read_table(spark, odd_dir, "forum_comments")
+    parts = arrival_slices(comments, 3)
+    landing, sink, ck = (scratch_path(spark, x) for x in ("land", "sink", "ck"))
+    land(comments, landing, parts[:2])
+    SJ.comment_activity_stream(spark, landing, sink, ck)
+    land(comments, landing, parts[2:])
+    land(comments, landing, parts[:1])  # the first files arrive again
+    got = SJ.comment_activity_stream(spark, landing, sink, ck)
+    ids = [r["id"] for r in SJ.read_batches(spark, sink).select("id").collect()]
+    assert len(ids) == len(set(ids)) == comments.select("id").distinct().count()
+    assert got.agg({"comments": "sum"}).first()[0] == len(ids)

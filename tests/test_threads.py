@@ -30,3 +30,12 @@ def test_wide_tree(spark):
     got = run(spark, [("p", "s")], comments)
     assert len(got) == 601
     assert got["s7"] == ("p", "s", 3)
+
+
+def test_walk_ends_soon_after_only_a_cycle_is_left(spark, monkeypatch):
+    from tickertext.operators import threads
+    rounds = []
+    monkeypatch.setattr(threads, "written", lambda df, name, keep=threads.written: rounds.append(name) or keep(df, name))
+    many = [(f"m{i}", "t3_p") for i in range(3000)]
+    got = run(spark, [("p", "s")], [("a", "t1_b"), ("b", "t1_c"), ("c", "t1_a"), *many])
+    assert len(got) == 3000 and len(rounds) <= 3

@@ -25,7 +25,7 @@ def test_tweet_archive_any_batch_order_and_rerun(spark, odd_dir):
         upsert_batch(table, parts[i], f"b{i}", "tweets")
     assert_same_rows(read_current(spark, table, "tweets"), want)
     compacted = scratch_path(spark, "archive-compacted")
-    compact(spark, table, "tweets", compacted)
+    compact(spark, table, compacted)
     upsert_batch(compacted, parts[0], "b0", "tweets")  # a late replay after compaction
     assert_same_rows(read_current(spark, compacted, "tweets"), want)
 

@@ -3,8 +3,8 @@
 A table is a folder of batch sub-folders (``batch=<name>/attempt=<uuid>``). Upserting a batch
 writes, into a new attempt folder (nothing is ever deleted or overwritten), only the merged
 *state* of the ids in that batch: the preferred row (as a struct whose leading fields are
-the preference order, so ``min`` picks it), the set of values needed for distinct counts and the
-least fetch time. Reading merges the states of all batches per id with the same aggregation. The
+the preference order, so ``min`` picks it) and the least fetch time, once for each value that is counted
+(a feed or a fetch time). Reading merges the states of all batches with the same aggregation. The
 merge is associative, commutative and idempotent, so batches may arrive in any order, be
 re-written after a failure, or be upserted twice without changing the result. Writes are
 O(batch); reads are one grouped aggregation with map-side combining, and ``compact`` folds all
@@ -29,73 +29,44 @@ def _age():
     return (-F.unix_micros(F.col("fetched_at"))).alias("_age")
 
 
-# -- tweets: greatest fetched_at, ties smallest feed; feeds = distinct feeds; first fetch time.
-
-def tweet_state(rows: DataFrame) -> DataFrame:
-    best = F.min(F.struct(_age(), *[F.col(c) for c in TWEET_FIELDS])).alias("best")
-    return rows.groupBy("id").agg(best, F.collect_set("feed").alias("feed_set"),
-                                  F.min("fetched_at").alias("first_fetched_at"))
+def _versions(rows: DataFrame, version: str, fields) -> DataFrame:
+    """Of raw rows, the preferred one and the least fetch time per id and ``version`` value."""
+    best = F.min(F.struct(_age(), *[F.col(c) for c in fields])).alias("best")
+    return (rows.repartition("id").withColumn("version", F.col(version)).groupBy("id", "version")
+            .agg(best, F.min("fetched_at").alias("first_fetched_at")))
 
 
-def merge_tweet_states(states: DataFrame) -> DataFrame:
-    return states.groupBy("id").agg(F.min("best").alias("best"),
-                                    F.array_distinct(F.flatten(F.collect_list("feed_set"))).alias("feed_set"),
-                                    F.min("first_fetched_at").alias("first_fetched_at"))
+def _merged(states: DataFrame) -> DataFrame:
+    """One state per id and version; the rows of an id are brought together once, for later steps too."""
+    return (states.repartition("id").groupBy("id", "version")
+            .agg(F.min("best").alias("best"), F.min("first_fetched_at").alias("first_fetched_at")))
 
 
-def tweet_view(states: DataFrame) -> DataFrame:
-    return states.select("id", *[F.col(f"best.{c}").alias(c) for c in TWEET_FIELDS],
-                         F.size("feed_set").cast("int").alias("feeds"), "first_fetched_at")
+def _current(states: DataFrame, fields, count: str, first_fetched: bool = True) -> DataFrame:
+    """The preferred row per id, with the number of its versions as ``count``."""
+    ids = states.groupBy("id").agg(F.min("best").alias("best"), F.count("version").cast("int").alias(count),
+                                   F.min("first_fetched_at").alias("first_fetched_at"))
+    return ids.select("id", *[F.col(f"best.{c}").alias(c) for c in fields], count, *["first_fetched_at"] * first_fetched)
 
 
 def merge_tweet_rows(rows: DataFrame) -> DataFrame:
     """One current row per tweet id from raw feed rows (order and repeats do not matter)."""
-    best = F.min(F.struct(_age(), *[F.col(c) for c in TWEET_FIELDS])).alias("best")
-    g = rows.groupBy("id").agg(best, F.count_distinct("feed").cast("int").alias("feeds"),
-                               F.min("fetched_at").alias("first_fetched_at"))
-    return g.select("id", *[F.col(f"best.{c}").alias(c) for c in TWEET_FIELDS], "feeds", "first_fetched_at")
-
-
-# -- posts and comments: greatest fetched_at; versions = distinct fetch times; first fetch time.
-
-def versioned_state(rows: DataFrame, fields) -> DataFrame:
-    best = F.min(F.struct(_age(), *[F.col(c) for c in fields])).alias("best")
-    return rows.groupBy("id").agg(best, F.collect_set("fetched_at").alias("fetch_set"),
-                                  F.min("fetched_at").alias("first_fetched_at"))
-
-
-def merge_versioned_states(states: DataFrame) -> DataFrame:
-    return states.groupBy("id").agg(F.min("best").alias("best"),
-                                    F.array_distinct(F.flatten(F.collect_list("fetch_set"))).alias("fetch_set"),
-                                    F.min("first_fetched_at").alias("first_fetched_at"))
-
-
-def versioned_view(states: DataFrame, fields, first_fetched: bool = True) -> DataFrame:
-    cols = ["id", *[F.col(f"best.{c}").alias(c) for c in fields], F.size("fetch_set").cast("int").alias("versions")]
-    if first_fetched:
-        cols.append("first_fetched_at")
-    return states.select(*cols)
+    return _current(_versions(rows, "feed", TWEET_FIELDS), TWEET_FIELDS, "feeds")
 
 
 def merge_versioned_rows(rows: DataFrame, fields, first_fetched: bool = True) -> DataFrame:
     """One current row per id (greatest fetched_at) with versions and, optionally, first fetch time."""
-    best = F.min(F.struct(_age(), *[F.col(c) for c in fields])).alias("best")
-    g = rows.groupBy("id").agg(best, F.count_distinct("fetched_at").cast("int").alias("versions"),
-                               F.min("fetched_at").alias("first_fetched_at"))
-    cols = ["id", *[F.col(f"best.{c}").alias(c) for c in fields], "versions"]
-    if first_fetched:
-        cols.append("first_fetched_at")
-    return g.select(*cols)
+    return _current(_versions(rows, "fetched_at", fields), fields, "versions", first_fetched)
 
 
 # -- the keyed table on storage
 
+# Per kind: the column whose values are counted, the fields kept, the name of the count, and whether
+# the first fetch time is part of the table.
 KINDS = {
-    "tweets": (tweet_state, merge_tweet_states, lambda s: tweet_view(s)),
-    "posts": (lambda r: versioned_state(r, POST_FIELDS), merge_versioned_states,
-              lambda s: versioned_view(s, POST_FIELDS, True)),
-    "comments": (lambda r: versioned_state(r, COMMENT_FIELDS), merge_versioned_states,
-                 lambda s: versioned_view(s, COMMENT_FIELDS, False)),
+    "tweets": ("feed", TWEET_FIELDS, "feeds", True),
+    "posts": ("fetched_at", POST_FIELDS, "versions", True),
+    "comments": ("fetched_at", COMMENT_FIELDS, "versions", False),
 }
 
 
@@ -105,8 +76,17 @@ def upsert_batch(table_path: str, batch: DataFrame, batch_name: str, kind: str)
     Each call writes a new attempt folder; re-running a batch adds an identical state, which the
     idempotent merge absorbs, so the current table does not change.
     """
-    state_of, _, _ = KINDS[kind]
-    state_of(batch).write.parquet(f"{table_path.rstrip('/')}/batch={batch_name}/attempt={uuid.uuid4().hex}")
+    version, fields, _, _ = KINDS[kind]
+    _versions(batch, version, fields).write.parquet(f"{table_path.rstrip('/')}/batch={batch_name}/attempt={uuid.uuid4().hex}")
+
+
+def upsert_by_fetch(table_path: str, rows: DataFrame, kind: str) -> None:
+    """Upsert rows as one batch per month of ``fetched_at``, all written in one pass."""
+    version, fields, _, _ = KINDS[kind]
+    state = _versions(rows, version, fields)
+    month = F.date_format(F.timestamp_micros(-F.col("best._age")), "yyyy-MM")
+    (state.withColumn("batch", month).withColumn("attempt", F.lit(uuid.uuid4().hex))
+     .write.mode("append").partitionBy("batch", "attempt").parquet(table_path))
 
 
 def _states(spark: SparkSession, table_path: str) -> DataFrame:
@@ -116,14 +96,13 @@ def _states(spark: SparkSession, table_path: str) -> DataFrame:
 
 def read_current(spark: SparkSession, table_path: str, kind: str) -> DataFrame:
     """The current table: one row per id, merged over all upserted batches."""
-    _, merge, view = KINDS[kind]
-    return view(merge(_states(spark, table_path)))
+    _, fields, count, first_fetched = KINDS[kind]
+    return _current(_merged(_states(spark, table_path)), fields, count, first_fetched)
 
 
-def compact(spark: SparkSession, table_path: str, kind: str, out_path: str) -> None:
+def compact(spark: SparkSession, table_path: str, out_path: str) -> None:
     """Write the merged state of every id of ``table_path`` as a single batch of a new table.
 
     Reading the new table gives the same current rows; later batches can be upserted into it.
     """
-    _, merge, _ = KINDS[kind]
-    merge(_states(spark, table_path)).write.parquet(f"{out_path.rstrip('/')}/batch=compacted/attempt={uuid.uuid4().hex}")
+    _merged(_states(spark, table_path)).write.parquet(f"{out_path.rstrip('/')}/batch=compacted/attempt={uuid.uuid4().hex}")

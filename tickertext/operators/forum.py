@@ -80,8 +80,3 @@ def quarantine_flags(posts: DataFrame) -> DataFrame:
     bad = F.col("author").isNull() | F.col("domain").isNull()
     return posts.withColumn("bad", bad).withColumn("reason", F.when(bad, reason))
 
-
-def split_quarantine(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(usable rows, quarantined rows with their reason)."""
-    flagged = quarantine_flags(posts)
-    return flagged.filter(~F.col("bad")).drop("bad", "reason"), flagged.filter(F.col("bad")).drop("bad")

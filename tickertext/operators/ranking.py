@@ -62,17 +62,3 @@ def top_k(df: DataFrame, order: Sequence, k: int, name: str = "rank") -> DataFra
     head = df.orderBy(*[_order_col(o) for o in order]).limit(int(k))
     # At most k rows reach this window.
     return head.withColumn(name, F.row_number().over(Window.orderBy(*[_order_col(o) for o in order])))
-
-
-# A group of at most this many rows is sorted comfortably by one task.
-WINDOW_GROUP_LIMIT = 2_000_000
-
-
-def rank_within(df: DataFrame, order: Sequence, name: str, group: Sequence[str], largest_group: int | None,
-                window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
-    """1-based positions within ``group``: a window when the largest group is known to fit one
-    task (``largest_group <= window_limit``), else the sort-based ``rank_rows``."""
-    if largest_group is not None and largest_group <= window_limit:
-        w = Window.partitionBy(*group).orderBy(*[_order_col(o) for o in order])
-        return df.withColumn(name, F.row_number().over(w))
-    return rank_rows(df, order, name, group=list(group))

@@ -1,16 +1,9 @@
 """Savitzky-Golay smoothing and trend labels for many daily series at once.
 
-One series may hold any share of all points. Per-series counts and first/last values come from
-a hash aggregation; positions within a series come from a per-series window when the largest
-series fits one task comfortably (``WINDOW_GROUP_LIMIT`` points, read from those counts), else
-from a range-partitioned sort (``rank_rows``) that spreads a huge series over all tasks. Every
-output then sums its 2h+1 weighted inputs in a grouped aggregation keyed by (series, position),
-which is spread over all tasks in either case. The same aggregation also sums the previous position's taps, so the
-rising/falling label needs no window. The filter weights are exact rationals computed once on the driver from the window and the
-polynomial order; values are taken as integer micro-units (exact for prices with up to six
-decimals) and the weighted sums are 64-bit integers, so trend directions compare exact numerators
-and never flip on floating-point noise. With ANSI arithmetic an overflow (values beyond about
-1e8 for window 51) raises an error instead of returning a wrong sum.
+A series has one point per calendar date, so each is smoothed in one window ordered by date: a point's
+weighted neighbours are its ``lead`` and ``lag`` values. The filter weights are whole numbers over a
+common denominator, and values are decimals with all the digits given, so the rising or falling
+direction compares exact sums. A value that does not fit those decimals raises an error.
 
 Edge handling pads both ends: for j = 1..h, y[-j] = y[0] - |y[j] - y[0]| and
 y[n-1+j] = y[n-1] + |y[n-1-j] - y[n-1]| (not a mirror: the left pad never exceeds y[0] and the
@@ -22,26 +15,11 @@ from __future__ import annotations
 from fractions import Fraction
 from math import factorial, lcm
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertext.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS
-from tickertext.operators.ranking import WINDOW_GROUP_LIMIT, rank_within
-
-MICRO = 1_000_000
-
-
-def check_window(window: int, order: int) -> tuple[int, int]:
-    """Validate and normalise (window, order): both made absolute, window odd and >= order + 2."""
-    try:
-        window, order = abs(int(window)), abs(int(order))
-    except (TypeError, ValueError) as exc:
-        raise ValueError("window and order must be integers") from exc
-    if window % 2 != 1 or window < 1:
-        raise ValueError("window must be a positive odd number")
-    if window < order + 2:
-        raise ValueError("window is too small for the polynomial order")
-    return window, order
+# Digits before the decimal point that a value may have.
+WHOLE_DIGITS = 14
 
 
 def savgol_weights(window: int, order: int, deriv: int = 0, rate=1) -> tuple[list[int], int]:
@@ -50,9 +28,9 @@ def savgol_weights(window: int, order: int, deriv: int = 0, rate=1) -> tuple[lis
     Row ``deriv`` of the least-squares fit of a polynomial of degree ``order`` to points at
     k = -h..h, times deriv! * rate**deriv. ``rate`` must be an integer or a Fraction.
     """
-    window, order = check_window(window, order)
-    if deriv < 0 or deriv > order:
-        raise ValueError("deriv must lie between 0 and the polynomial order")
+    if window % 2 == 0 or window < order + 2 or not 0 <= deriv <= order:
+        raise ValueError(f"no fit of order {order}, derivative {deriv}, over {window} points: "
+                         "the window must be odd and exceed the order by two or more")
     h = (window - 1) // 2
     ks = range(-h, h + 1)
     m = order + 1
@@ -75,104 +53,83 @@ def savgol_weights(window: int, order: int, deriv: int = 0, rate=1) -> tuple[lis
     return [int(c * denom) for c in coeffs], denom
 
 
-def _numbered(points: DataFrame, series: str, date: str, value: str, window_limit: int) -> DataFrame:
-    """Adds _i (0-based position in date order), _n, _y, _y0, _yl (integer micro-units)."""
-    def micro(c):
-        return F.round(c * F.lit(float(MICRO))).cast("long")
-
-    stats = points.groupBy(series).agg(
-        F.count(F.lit(1)).alias("_n"), F.min_by(F.col(value), F.col(date)).alias("_first"),
-        F.max_by(F.col(value), F.col(date)).alias("_last"))
-    # One small action gives both the number of series (the broadcast size check) and the
-    # largest series (which numbering path to take).
-    n_series, largest = stats.agg(F.count(F.lit(1)), F.max("_n")).first()
-    ranked = rank_within(points, [F.col(date).asc()], "_rank", [series], largest or 0, window_limit)
-    # One row per series: broadcast when the count allows, so the points are not shuffled for it.
-    j = ranked.join(F.broadcast(stats) if n_series <= DEFAULT_MAX_BROADCAST_ROWS else stats, series, "inner")
-    return j.select(*points.columns, (F.col("_rank") - 1).alias("_i"), "_n", micro(F.col(value)).alias("_y"),
-                    micro(F.col("_first")).alias("_y0"), micro(F.col("_last")).alias("_yl"))
-
-
-def savgol_numerators(points: DataFrame, window: int = 51, order: int = 3, deriv: int = 0,
-                      rate=1, series: str = "series", date: str = "date", value: str = "value",
-                      out: str = "_num", window_limit: int = WINDOW_GROUP_LIMIT) -> tuple[DataFrame, int]:
-    """Add ``out`` = exact filter numerator per point, and ``_prev`` = the previous point's.
-
-    Both are null for series of h or fewer points; ``_prev`` is null at position 0. Also adds
-    ``_idx`` (0-based position) and ``_n``. Returns the frame and the denominator. Expects one row
-    per (series, date) and non-null values.
-    """
-    weights, denom = savgol_weights(window, order, deriv, rate)
-    h = (len(weights) - 1) // 2
-    base = _numbered(points, series, date, value, window_limit)
-    keep = [c for c in points.columns]
-    real = F.struct(F.lit(True).alias("_real"), F.col("_i").alias("_p"), F.col("_y").alias("_v"))
-    left = F.when((F.col("_i") >= 1) & (F.col("_i") <= h), F.struct(
-        F.lit(False).alias("_real"), (-F.col("_i")).alias("_p"),
-        (F.col("_y0") - F.abs(F.col("_y") - F.col("_y0"))).alias("_v")))
-    right = F.when((F.col("_i") <= F.col("_n") - 2) & (F.col("_i") >= F.col("_n") - 1 - h), F.struct(
-        F.lit(False).alias("_real"), (F.lit(2) * (F.col("_n") - 1) - F.col("_i")).alias("_p"),
-        (F.col("_yl") + F.abs(F.col("_y") - F.col("_yl"))).alias("_v")))
-    others = [c for c in keep if c != series]
-    padded = base.select(series, *others, "_n", F.explode(F.filter(F.array(real, left, right), lambda s: s.isNotNull())).alias("_e"))
-    # Scatter: padded point p adds w_k * y[p] to output p - k (its current sum) and to output
-    # p - k + 1 (that output's previous-point sum). Each real point's own columns ride on its
-    # k = 0 tap.
-    w_arr = F.array(*[F.lit(int(wk)).cast("long") for wk in weights])
-    taps = padded.select(series, *others, "_n", F.col("_e._p").alias("_p"), F.col("_e._v").alias("_v"),
-                         F.col("_e._real").alias("_real"),
-                         F.explode(F.sequence(F.lit(-h), F.lit(h))).alias("_k"),
-                         F.explode(F.array(F.lit(0), F.lit(1))).alias("_shift"))
-    own = (F.col("_k") == 0) & F.col("_real") & (F.col("_shift") == 0)
-    c = F.col("_v") * F.element_at(w_arr, F.col("_k") + (h + 1))
-    taps = taps.select(series, (F.col("_p") - F.col("_k") + F.col("_shift")).alias("_idx"), "_n",
-                       F.when(F.col("_shift") == 0, c).alias("_c"), F.when(F.col("_shift") == 1, c).alias("_cp"),
-                       *[F.when(own, F.col(x)).alias(x) for x in others])
-    taps = taps.filter((F.col("_idx") >= 0) & (F.col("_idx") < F.col("_n")))
-    g = taps.groupBy(series, "_idx").agg(F.sum("_c").alias("_s"), F.sum("_cp").alias("_sp"), F.max("_n").alias("_n"),
-                                         *[F.max(x).alias(x) for x in others])
-    enough = F.col("_n") > h
-    result = g.select(*keep, "_n", "_idx", F.when(enough, F.col("_s")).alias(out),
-                      F.when(enough & (F.col("_idx") >= 1), F.col("_sp")).alias("_prev"))
-    return result, denom
+def _exact(value: Column, digits: int) -> Column:
+    """The value as a decimal of ``digits`` digits, or an error if it has more than these hold."""
+    kind = f"decimal({digits},{digits - WHOLE_DIGITS})"
+    exact = value.try_cast(kind)
+    return F.when(value.isNull() | (exact.cast("double") == value), exact).otherwise(
+        F.raise_error(F.concat(F.lit("cannot smooth exactly: a price does not fit "), F.lit(kind), F.lit(": "),
+                               value.cast("string"))).cast(kind))
+
+
+def _padded(points: DataFrame, series: str, date: str, y: Column, h: int) -> DataFrame:
+    """The points with their position ``_i``, value ``_y`` and series length ``_n``, and h rows more at each end."""
+    dated = Window.partitionBy(series).orderBy(date)
+    whole = dated.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = (points.withColumn("_y", y).withColumn("_i", F.row_number().over(dated) - 1)
+            .withColumn("_n", F.count(F.lit(1)).over(whole)).withColumn("_first", F.first("_y").over(whole))
+            .withColumn("_last", F.last("_y").over(whole)))
+    i, last = F.col("_i"), F.col("_n") - 1
+    kind = rows.schema["_y"].dataType
+    place = lambda at, value: F.struct(at.cast("long").alias("at"), value.cast(kind).alias("y"))
+    before = F.when(i.between(1, h), place(-i, F.col("_first") - F.abs(F.col("_y") - F.col("_first"))))
+    after = F.when((i < last) & (i >= last - h), place(2 * last - i, F.col("_last") + F.abs(F.col("_y") - F.col("_last"))))
+    places = F.filter(F.array(place(i, F.col("_y")), before, after), lambda p: p.isNotNull())
+    return rows.withColumn("_place", F.explode(places)).select(
+        *points.columns, "_n", (F.col("_place.at") == i).alias("_real"), F.col("_place.at").alias("_i"), F.col("_place.y").alias("_y"))
+
+
+def _weighted(rows: DataFrame, series: str, weights: list, kind: str) -> DataFrame:
+    """Add ``_sum``, the weighted sum around each row, and ``_before``, that of the row before it."""
+    along, h = Window.partitionBy(series).orderBy("_i"), len(weights) // 2
+    total = F.lit(0).cast(kind)
+    for k, weight in enumerate(weights, -h):
+        if weight:
+            total = (total + F.lit(weight) * (F.lead("_y", k) if k >= 0 else F.lag("_y", -k)).over(along)).cast(kind)
+    return rows.withColumn("_sum", F.when(F.col("_n") > h, total)).withColumn("_before", F.lag("_sum").over(along))
+
+
+def _smoothed(points: DataFrame, window: int, order: int, series: str, date: str, value: str) -> tuple[DataFrame, int]:
+    weights, denominator = savgol_weights(window, order)
+    digits = 37 - len(str(max(map(abs, weights))))
+    rows = _padded(points, series, date, _exact(F.col(value), digits), window // 2)
+    return _weighted(rows, series, weights, f"decimal(38,{digits - WHOLE_DIGITS})").where("_real"), denominator
 
 
 def smooth(points: DataFrame, window: int = 51, order: int = 3, series: str = "series",
-           date: str = "date", value: str = "value", out: str = "smooth",
-           window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+           date: str = "date", value: str = "value", out: str = "smooth") -> DataFrame:
     """Add ``out`` = the smoothed value (double); null for series of h or fewer points."""
-    df, denom = savgol_numerators(points, window, order, 0, 1, series, date, value, window_limit=window_limit)
-    return df.withColumn(out, F.col("_num").cast("double") / F.lit(float(denom) * MICRO)).drop("_num", "_prev", "_idx", "_n")
+    rows, denominator = _smoothed(points, window, order, series, date, value)
+    return rows.select(*points.columns, (F.col("_sum").cast("double") / denominator).alias(out))
 
 
 def derivative(points: DataFrame, window: int = 51, order: int = 3, deriv: int = 1, rate=1,
-               series: str = "series", date: str = "date", value: str = "value",
-               out: str = "derivative", window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+               series: str = "series", date: str = "date", value: str = "value", out: str = "derivative") -> DataFrame:
     """Add ``out`` = the ``deriv``-th derivative of the fitted polynomial at each point."""
-    df, denom = savgol_numerators(points, window, order, deriv, rate, series, date, value, window_limit=window_limit)
-    return df.withColumn(out, F.col("_num").cast("double") / F.lit(float(denom) * MICRO)).drop("_num", "_prev", "_idx", "_n")
+    weights, denominator = savgol_weights(window, order, deriv, rate)
+    rows = _padded(points, series, date, F.col(value).cast("double"), window // 2)
+    rows = _weighted(rows, series, [weight / denominator for weight in weights], "double")
+    return rows.where("_real").select(*points.columns, F.col("_sum").alias(out))
 
 
 def label_directions(points: DataFrame, window: int = 51, order: int = 3, series: str = "series",
-                     date: str = "date", value: str = "value", window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+                     date: str = "date", value: str = "value") -> DataFrame:
     """All points with ``direction`` ('rising', 'falling' or null) and ``weight`` (+1, -1, null).
 
-    Point i >= 1 rises when its smoothed value exceeds point i-1's, falls when it is lower;
-    equal values, the first point and series of h or fewer points are unlabelled.
+    Point i >= 1 rises when its smoothed value exceeds point i-1's, falls when it is lower; equal
+    values, the first point and series of h or fewer points are unlabelled. ``_idx`` is the position.
     """
-    df, _ = savgol_numerators(points, window, order, 0, 1, series, date, value, window_limit=window_limit)
-    sign = F.signum(F.col("_num") - F.col("_prev")).cast("int")
-    df = df.withColumn("weight", F.when(sign != 0, sign))
-    df = df.withColumn("direction", F.when(F.col("weight") == 1, "rising").when(F.col("weight") == -1, "falling"))
-    return df.drop("_num", "_prev", "_n")
+    rows, _ = _smoothed(points, window, order, series, date, value)
+    rising, falling = F.col("_sum") > F.col("_before"), F.col("_sum") < F.col("_before")
+    weight = F.when(F.col("_i") > 0, F.when(rising, 1).when(falling, -1))
+    return rows.select(*points.columns, F.col("_i").alias("_idx"), weight.alias("weight"),
+                       F.when(weight == 1, "rising").when(weight == -1, "falling").alias("direction"))
 
 
 def trend_days(points: DataFrame, window: int = 51, order: int = 3, series: str = "series",
-               date: str = "date", value: str = "value", invert: bool = False,
-               window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+               date: str = "date", value: str = "value", invert: bool = False) -> DataFrame:
     """Labelled points only: series, date, direction, weight. ``invert`` swaps the polarity."""
-    df = label_directions(points, window, order, series, date, value, window_limit)
-    df = df.filter(F.col("weight").isNotNull())
+    df = label_directions(points, window, order, series, date, value).filter(F.col("weight").isNotNull())
     if invert:
         df = df.withColumn("weight", -F.col("weight")).withColumn(
             "direction", F.when(F.col("weight") == 1, "rising").otherwise("falling"))
@@ -180,18 +137,14 @@ def trend_days(points: DataFrame, window: int = 51, order: int = 3, series: str
 
 
 def trend_runs(points: DataFrame, window: int = 51, order: int = 3, series: str = "series",
-               date: str = "date", value: str = "value", window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+               date: str = "date", value: str = "value") -> DataFrame:
     """Maximal runs of consecutive points with the same label; unlabelled points end a run.
 
-    Within a run, position minus the rank among same-direction points is constant. The ranks use
-    a window when the largest series fits one task, else the sort-based ``rank_rows``.
+    Within a run, position minus the rank among same-direction points is constant.
     """
-    largest = points.groupBy(series).count().agg(F.max("count")).first()[0] or 0
-    df = label_directions(points, window, order, series, date, value, window_limit)
-    df = df.filter(F.col("weight").isNotNull())
-    df = rank_within(df, [F.col("_idx").asc()], "_r", [series, "direction"], largest, window_limit)
-    df = df.withColumn("_grp", F.col("_idx") - F.col("_r"))
-    return (df.groupBy(series, "direction", "_grp")
+    df = label_directions(points, window, order, series, date, value).filter(F.col("weight").isNotNull())
+    rank = F.row_number().over(Window.partitionBy(series, "direction").orderBy("_idx"))
+    return (df.withColumn("_run", F.col("_idx") - rank).groupBy(series, "direction", "_run")
             .agg(F.min(date).alias("run_start"), F.max(date).alias("run_end"),
                  F.count(F.lit(1)).cast("int").alias("points"))
             .select(series, "run_start", "run_end", "direction", "points"))

@@ -8,7 +8,7 @@ append its windows and attempt to the ``_done`` manifest. A restarted export con
 first window missing from the manifest; the files of an interrupted attempt stay unlisted and
 are ignored by ``read_export``, so every row is exported once and nothing is deleted. The posts
 and comments to export are first written as a table partitioned by window (under ``_selection``),
-so a step reads only its own windows.
+so a step reads only its own windows and a restart does not select them again.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from tickertext.operators import forum as FO
 from tickertext.operators.dedup import latest_per_key
 from tickertext.operators.lookup import bounded_broadcast
 from tickertext.operators.threads import walk_threads
-from tickertext.session import checkpoint_root
 from tickertext.sources.tables import read_table
 
 POST_CSV_COLUMNS = ["id", "title", "author", "text", "created", "likes", "ups", "downs", "score", "url",
@@ -74,29 +73,44 @@ def run_forum_crawl_export(spark: SparkSession, input_dir: str, output: str, for
 
     ``max_steps`` stops after that many steps (a later call resumes).
     """
-    checkpoint_root(spark)
     n = FO.window_count()
+    done = finished_windows(spark, output)
+    todo = [w for w in range(n) if w not in done]
+    if todo:
+        selection = _selection(spark, input_dir, output, forums, n)
+        _export_windows(spark, selection, output, forums, [todo[i:i + windows_per_step] for i in range(0, len(todo), windows_per_step)][:max_steps])
+    return read_export(spark, output, "index").select(
+        "id", "sub", F.col("window_no").cast("int").alias("window_no"), "window_start", "created", "fetched_at")
+
+
+def _selection(spark: SparkSession, input_dir: str, output: str, forums, n: int) -> str:
+    """Folder of the posts and comments to export, written by the first call and found again by later ones."""
+    chosen_list = _path(output, "_selected")
+    try:
+        return _path(output, spark.read.text(chosen_list).first()[0])
+    except AnalysisException:
+        pass
     posts = latest_per_key(read_table(spark, input_dir, "forum_posts"), ["id"])
     chosen = posts.filter(F.col("sub").isin(list(forums)) & FO.in_crawl_windows(F.col("created"), n))
-    chosen = chosen.withColumn("window_no", FO.window_no(F.col("created"))).checkpoint(eager=True)
+    chosen = chosen.withColumn("window_no", FO.window_no(F.col("created")))
     comments = latest_per_key(read_table(spark, input_dir, "forum_comments"), ["id"])
     threads = walk_threads(posts.select("id", "sub"), comments.select("id", "parent_id"))
     flat = comments.drop("post_id", "sub").join(threads, "id", "inner")
     roots = bounded_broadcast(chosen.select(F.col("id").alias("root_post_id"), "window_no"))
     flat = flat.join(roots, "root_post_id", "inner").withColumnRenamed("root_post_id", "post_id")
     # The selection is written once, partitioned by window, so each step reads only its windows.
-    selection = _path(output, f"_selection/attempt={uuid.uuid4().hex}")
+    name = f"_selection/attempt={uuid.uuid4().hex}"
+    selection = _path(output, name)
     chosen.write.partitionBy("window_no").parquet(f"{selection}/posts")
     flat.write.partitionBy("window_no").parquet(f"{selection}/comments")
+    spark.createDataFrame([(name,)], "value string").write.text(chosen_list)
+    return selection
+
+
+def _export_windows(spark: SparkSession, selection: str, output: str, forums, steps: list[list[int]]) -> None:
     chosen = spark.read.parquet(f"{selection}/posts")
     flat = spark.read.parquet(f"{selection}/comments")
-
-    done = finished_windows(spark, output)
-    todo = [w for w in range(n) if w not in done]
-    steps = [todo[i:i + windows_per_step] for i in range(0, len(todo), windows_per_step)]
-    for k, ws in enumerate(steps):
-        if max_steps is not None and k >= max_steps:
-            break
+    for ws in steps:
         attempt = uuid.uuid4().hex
         sub = f"attempt={attempt}"
         sel = chosen.filter(F.col("window_no").isin(ws))
@@ -113,5 +127,3 @@ def run_forum_crawl_export(spark: SparkSession, input_dir: str, output: str, for
         _write_csv(report, _path(output, f"report/{sub}"))
         marker = spark.createDataFrame([(w, attempt) for w in ws], "window_no int, attempt string")
         marker.write.mode("append").parquet(_path(output, "_done"))
-    return read_export(spark, output, "index").select(
-        "id", "sub", F.col("window_no").cast("int").alias("window_no"), "window_start", "created", "fetched_at")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickertext.functions.dates import epoch_to_timestamp, utc_day
 from tickertext.operators import forum as FO
-from tickertext.operators.archive import read_current, upsert_batch
+from tickertext.operators.archive import read_current, upsert_by_fetch
 from tickertext.operators.dedup import latest_per_key
 from tickertext.operators.ranking import rank_rows
 from tickertext.operators.threads import walk_threads
@@ -41,16 +41,24 @@ def latest_comments(spark: SparkSession, base: str, cols=None) -> DataFrame:
 def forum_post_rows(spark: SparkSession, base: str) -> DataFrame:
     """Typed post rows, one per (id, fetched_at), with created as a timestamp, its day and is_self."""
     # Rows sharing (id, fetched_at) are exact copies: ``distinct`` keeps one (hash aggregation).
-    p = _posts(spark, base).distinct()
+    p = _posts(spark, base).select("id", "sub", "author", "title", "created", "ups", "downs", "score", "num_comments",
+                                   "url", "domain", "fetched_at").distinct()
     created = epoch_to_timestamp(F.col("created"))
     return p.select("id", "sub", "author", "title", created.alias("created"), utc_day(created).alias("day"),
                     "ups", "downs", "score", "num_comments", "url", "domain",
                     F.col("domain").startswith("self.").alias("is_self"), "fetched_at")
 
 
-def post_row_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Every post row flagged: bad when author or domain is missing, with the reason."""
-    return FO.quarantine_flags(_posts(spark, base)).select("id", "fetched_at", "bad", "reason")
+def post_row_quarantine(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Write usable and bad post rows apart and return every row's flag and reason.
+
+    A row is bad when author or domain is missing. ``output`` gets the folders ``bad=false`` and
+    ``bad=true``, the second being the quarantine.
+    """
+    output = output or scratch_path(spark, "post-rows")
+    flagged = FO.quarantine_flags(_posts(spark, base))
+    flagged.write.partitionBy("bad").parquet(output)
+    return spark.read.schema(flagged.schema).parquet(output).select("id", "fetched_at", "bad", "reason")
 
 
 def selected_forum_posts(spark: SparkSession, base: str, forums=tuple(FO.FORUMS),
@@ -100,16 +108,16 @@ def forum_post_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def forum_post_upsert(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
-    """Upsert the crawl into a post table keyed by id and return its current rows."""
+    """Upsert the crawl, fetch month by fetch month, into a post table keyed by id; return its current rows."""
     table_path = table_path or scratch_path(spark, "post-table")
-    upsert_batch(table_path, _posts(spark, base), "all", "posts")
+    upsert_by_fetch(table_path, _posts(spark, base), "posts")
     return read_current(spark, table_path, "posts")
 
 
 def forum_comment_upsert(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
-    """Upsert the crawl into a comment table keyed by id and return its current rows."""
+    """Upsert the crawl, fetch month by fetch month, into a comment table keyed by id; return its current rows."""
     table_path = table_path or scratch_path(spark, "comment-table")
-    upsert_batch(table_path, _comments(spark, base), "all", "comments")
+    upsert_by_fetch(table_path, _comments(spark, base), "comments")
     return read_current(spark, table_path, "comments")
 
 

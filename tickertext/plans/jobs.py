@@ -71,9 +71,9 @@ def run_forum_token_count(spark: SparkSession, input_dir: str, output: str) -> D
 
 def run_tweet_daily_volume(spark: SparkSession, input_dir: str, output: str) -> DataFrame:
     """Daily volume per era: the result table, partitioned by era, is the output."""
-    df = tweets.tweet_daily_volume(spark, input_dir)
-    df.write.partitionBy("era").parquet(_out(output, "by_era"))
-    return _keep(spark, df, output)
+    result = _keep(spark, tweets.tweet_daily_volume(spark, input_dir), output)
+    result.write.partitionBy("era").parquet(_out(output, "by_era"))
+    return result
 
 
 def run_index_panel(spark: SparkSession, input_dir: str, output: str) -> DataFrame:

@@ -9,10 +9,11 @@ from tickertext.functions.csv_record import FEED_HEADER, tweet_csv_record
 from tickertext.functions.dates import utc_day, year_range_filter
 from tickertext.functions.text import (ascii_lower, extract_hashtags, hashtag_words, normalize_word,
                                        split_list_field, tokenize)
+from tickertext.operators.archive import read_current, upsert_by_fetch
 from tickertext.operators.counting import (count_terms, drop_stop_words, hashtag_counts, rank_counts,
                                            top_counts)
 from tickertext.operators.counting import hashtag_terms
-from tickertext.session import checkpoint_root
+from tickertext.session import checkpoint_root, scratch_path
 from tickertext.sources.tables import read_table
 from tickertext.sources.word_lists import stop_words
 
@@ -56,7 +57,10 @@ def tweet_hashtag_words(spark: SparkSession, base: str) -> DataFrame:
 
 def tweet_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Space-separated tokens of each distinct tweet row, empty tokens dropped, with positions."""
-    return _positions(spark, base, tokenize("text"), "token")
+    # A text has many tokens: keeping one row per key first moves each text once, not each token with its key.
+    t = _tweets(spark, base).select(*TWEET_KEY, "text").distinct()
+    tokens = t.select(*TWEET_KEY, F.posexplode(tokenize("text")).alias("_p", "token"))
+    return tokens.select(*TWEET_KEY, (F.col("_p") + 1).cast("int").alias("pos"), "token")
 
 
 def hashtag_ranking(spark: SparkSession, base: str) -> DataFrame:
@@ -181,10 +185,11 @@ def tweet_daily_volume(spark: SparkSession, base: str) -> DataFrame:
     return d
 
 
-def tweet_archive_merge(spark: SparkSession, base: str) -> DataFrame:
-    """One current row per tweet id (greatest fetched_at, ties smallest feed) with feed count."""
-    from tickertext.operators.archive import merge_tweet_rows
-    return merge_tweet_rows(_tweets(spark, base))
+def tweet_archive_merge(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
+    """Upsert all feeds, fetch month by fetch month, into an archive keyed by tweet id; return its current rows."""
+    table_path = table_path or scratch_path(spark, "tweet-archive")
+    upsert_by_fetch(table_path, _tweets(spark, base), "tweets")
+    return read_current(spark, table_path, "tweets")
 
 
 def approx_distinct_hashtags_by_feed(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:

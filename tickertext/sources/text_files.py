@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from tickertext.operators.ranking import rank_rows
 
 
+# Characters of a term that would break its line, and what is written for them.
+ESCAPES = {"\\": "\\\\", "\n": "\\n", "\r": "\\r"}
+
+
 def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """Every line of the text files under ``path`` as column ``line``."""
     return spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path).withColumnRenamed("value", "line")
@@ -33,16 +37,27 @@ def write_ordered_lines(df: DataFrame, line, order, path: str) -> None:
 
 
 def write_counts(df: DataFrame, path: str, term: str = "term", value: str = "n", order=None) -> None:
-    """'term<TAB>value' lines, no header or quoting, in ``order`` (default: rank)."""
+    """'term<TAB>value' lines, no header or quoting, in ``order`` (default: rank).
+
+    Backslashes and line breaks inside a term are written as ``\\\\``, ``\\n`` and ``\\r``, so every term
+    has one line.
+    """
     order = order or [F.col("rank")]
-    write_ordered_lines(df, F.concat_ws("\t", F.col(term), F.col(value).cast("string")), order, path)
+    text = F.col(term)
+    for plain, escape in ESCAPES.items():
+        text = F.replace(text, F.lit(plain), F.lit(escape))
+    write_ordered_lines(df, F.concat_ws("\t", text, F.col(value).cast("string")), order, path)
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    """term, n, rank from 'term<TAB>n' lines; rank is the line position."""
+    """term, n, rank from 'term<TAB>n' lines; rank is the line position. A term may hold tabs itself."""
     lines = read_lines_in_order(spark, path, "rank")
-    parts = F.split(F.col("line"), "\t", 2)
-    return lines.select(F.get(parts, 0).alias("term"), F.get(parts, 1).cast("long").alias("n"), "rank")
+    count = F.substring_index("line", "\t", -1)
+    text = F.substr("line", F.lit(1), F.char_length("line") - F.char_length(count) - 1)
+    # A doubled backslash is set apart first, as what follows it is no escape.
+    parts = F.transform(F.split(text, r"\\\\"), lambda part: F.replace(
+        F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return lines.select(F.array_join(parts, "\\").alias("term"), count.cast("long").alias("n"), "rank")
 
 
 def write_sentiment(df: DataFrame, path: str) -> None:

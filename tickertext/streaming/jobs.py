@@ -89,11 +89,16 @@ def daily_volume_stream(spark: SparkSession, landing: str, sink: str, checkpoint
     return current_values(spark, sink, ["day"], ["volume"])
 
 
-def _first_rows(s: DataFrame) -> DataFrame:
-    # Per id, its earliest-fetched row (sub, created) across all batches: a streaming aggregation
-    # whose state is the distinct ids seen so far.
-    first = F.min(F.struct("fetched_at", "sub", "created")).alias("first")
-    return s.groupBy("id").agg(first)
+def new_ids_writer(sink: str):
+    """foreachBatch function writing each id's earliest row, unless an earlier batch has written the id."""
+    def write(batch_df: DataFrame, batch_id: int) -> None:
+        spark = batch_df.sparkSession
+        rows = batch_df.groupBy("id").agg(F.min(F.struct("fetched_at", "sub", "created")).alias("first"))
+        if batch_id:
+            seen = read_batches(spark, sink).where(F.col("batch") < batch_id).select("id")
+            rows = rows.join(seen, "id", "left_anti")
+        batch_folder_writer(sink)(rows, batch_id)
+    return write
 
 
 def _firsts(spark: SparkSession, sink: str) -> DataFrame:
@@ -106,8 +111,8 @@ def post_window_counts_stream(spark: SparkSession, landing: str, sink: str, chec
                               files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
     """Distinct posts per forum and crawl window, each id counted once with its first row."""
     s = file_stream(spark, landing, FORUM_POSTS, files_per_batch)
-    run_available(_first_rows(s.select("id", "fetched_at", "sub", "created")), sink, checkpoint,
-                  state_partitions=state_partitions)
+    run_available(s.select("id", "fetched_at", "sub", "created"), sink, checkpoint, "append", new_ids_writer(sink),
+                  state_partitions)
     f = _firsts(spark, sink)
     n = FO.window_count()
     f = f.filter(FO.in_crawl_windows(F.col("created"), n))
@@ -118,8 +123,8 @@ def comment_activity_stream(spark: SparkSession, landing: str, sink: str, checkp
                             files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
     """Distinct comments per forum and UTC day of creation, each id counted once."""
     s = file_stream(spark, landing, FORUM_COMMENTS, files_per_batch)
-    run_available(_first_rows(s.select("id", "fetched_at", "sub", "created")), sink, checkpoint,
-                  state_partitions=state_partitions)
+    run_available(s.select("id", "fetched_at", "sub", "created"), sink, checkpoint, "append", new_ids_writer(sink),
+                  state_partitions)
     f = _firsts(spark, sink).withColumn("day", utc_day(epoch_to_timestamp(F.col("created"))))
     return f.groupBy("sub", "day").agg(F.count(F.lit(1)).alias("comments"))
 
