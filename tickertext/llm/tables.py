@@ -1,18 +1,9 @@
-"""Intermediate tables kept in the shared checkpoint folder."""
+"""Columns of an input table kept clear of those that a step adds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tickertext.session import scratch_path
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write a table once and read it back: later steps start from the files, not from the plan."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def set_aside(df: DataFrame, prefix: str = "input") -> DataFrame:
     """The table under neutral column names, so that no name can clash with those of a later step."""
