@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,30 +118,38 @@ def fit_grader(rated: DataFrame, text_column: str = "text", grade_column: str =
 
     At most ``max_examples`` rated texts, chosen by a hash of the text, and
     ``MAX_EXAMPLE_FEATURES`` distinct features of each are used; both bounds keep the fit the same size on any data.
-    Rows without a text or grade are passed over. Without examples, every text gets the middle grade.
+    Rows without a text or grade are passed over. Without examples there are no thresholds, and every text gets grade 0.
     """
     examples = (rated.select(F.col(text_column).alias("text"), F.col(grade_column).cast("int").alias("grade"))
                 .where("text is not null and grade >= 0")
                 .orderBy(F.xxhash64("text"), "grade").limit(max_examples))
 
-    def reduce(batches):
+    def fit(batches):
+        kept = []
         for batch in batches:
             for block in text_blocks(batch, "text"):
                 features, owner, words = _features(block.column(0))
                 features, owner, count = _distinct(features, owner)
                 sizes = np.bincount(owner, minlength=len(block))
                 used = np.minimum(sizes, MAX_EXAMPLE_FEATURES)
-                places, _ = ranges(np.cumsum(sizes) - sizes, used)
-                ends = pa.array(np.cumsum([0, *used]), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(ends, pa.array(features[places].view(np.int64))),
-                     pa.ListArray.from_arrays(ends, pa.array(count[places], pa.int32())),
-                     pa.array(words), block.column(1)], names=["features", "counts", "words", "grade"])
-    table = examples.mapInArrow(reduce, "features array<long>, counts array<int>, words long, grade int").toArrow()
-    lists = table.column("features").combine_chunks()
-    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-    return _fit(lists.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(sizes)), sizes),
-                table.column("counts").combine_chunks().flatten().to_numpy(), table.column("words").to_numpy(), table.column("grade").to_numpy().astype(np.int64), steps)
+                places, owner = ranges(np.cumsum(sizes) - sizes, used)
+                kept.append((features[places], owner.astype(np.int32), count[places].astype(np.int32), words,
+                             block.column(1).to_numpy().astype(np.int64)))
+        if not kept:
+            return
+        features, owner, count, words, grades = zip(*kept)
+        before = np.cumsum([0, *map(len, grades)])
+        owner = np.concatenate([part + np.int32(first) for part, first in zip(owner, before)])
+        model = _fit(np.concatenate(features), owner, np.concatenate(count), np.concatenate(words), np.concatenate(grades), steps)
+        for part, (keys, values) in enumerate([(model.features.view(np.int64), model.weights),
+                                               (np.arange(len(model.thresholds)), model.thresholds)]):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), part, np.int32)), pa.array(keys), pa.array(values)],
+                                             names=["part", "key", "value"])
+    # The bounded sample is one partition, so the fit runs in one task and only the model comes back.
+    table = examples.coalesce(1).mapInArrow(fit, "part int, key long, value double").toPandas()
+    weights, thresholds = table[table["part"] == 0], table[table["part"] == 1].sort_values("key")
+    return Grader(weights["key"].to_numpy(dtype=np.int64).view(np.uint64), weights["value"].to_numpy(dtype=float),
+                  thresholds["value"].to_numpy(dtype=float))
 
 
 def graded(docs: DataFrame, model: Grader, at_least: int, text_column: str = "text") -> DataFrame:

@@ -42,7 +42,7 @@ def shared_at_least(similarity: float, size: int = SKETCH_SIZE) -> int:
     return math.floor(size * similarity - 6 * math.sqrt(size * similarity * (1 - similarity)))
 
 
-def _shingle_sets(batch: pa.RecordBatch, wanted: np.ndarray | None = None):
+def _shingle_sets(batch: pa.RecordBatch):
     """Yield (row id, sorted distinct shingles) of each row of a two-column batch with any word."""
     for block in text_blocks(batch, batch.schema.names[1]):
         words = hashed_words(block.column(1))
@@ -73,7 +73,7 @@ def shingle_sketches(docs: DataFrame, id_column: str = "doc_id", text_column: st
                 sizes.append(len(values))
                 sums.append(mixed(values).sum(dtype=np.uint64))
                 folds.append(np.bitwise_xor.reduce(values) if len(values) else np.uint64(0))
-                smallest.append(values[:SKETCH_SIZE])
+                smallest.append(values[:SKETCH_SIZE].copy())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
                  pa.array(np.array(sums, dtype=np.uint64).view(np.int64)),
@@ -105,7 +105,7 @@ def _listed(sketches: DataFrame, similarity: float) -> DataFrame:
     frequency, bound = _frequencies(sketches), shared_at_least(similarity)
 
     def rows(batches):
-        for batch in batches:
+        for batch in (whole.slice(at, 2000) for whole in batches for at in range(0, len(whole), 2000)):
             column = batch.column(1)
             values = column.flatten().to_numpy().view(np.uint64)
             sizes = np.diff(column.offsets.to_numpy())
