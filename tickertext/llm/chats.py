@@ -45,19 +45,20 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     # ``up`` is the next message to follow, ``path`` what has been passed, nearest last.
     steps = (nodes.join(above, ["tree", "parent"], "left")
              .select("tree", "id", F.when(F.col("known"), F.col("parent")).alias("up"), F.array("id").alias("path"), "score"))
-    steps, left = written(steps, "reply-paths"), None
-    while True:
-        open_paths = steps.where("up is not null").count()
-        if open_paths in (0, left):
-            break
-        left = open_paths
-        further = steps.select("tree", F.col("id").alias("up"), F.col("up").alias("next_up"), F.col("path").alias("earlier"),
-                               F.col("score").alias("earlier_score"))
-        steps = written(steps.join(further, ["tree", "up"], "left").select(
-            "tree", "id", F.col("next_up").alias("up"),
-            F.when(F.col("earlier").isNull(), F.col("path")).otherwise(F.concat("earlier", "path")).alias("path"),
-            (F.col("score") + F.coalesce("earlier_score", F.lit(0.0))).alias("score")), "reply-paths")
-    paths = steps.where("up is null").join(leaves.select("tree", "id"), ["tree", "id"])
+    steps = written(steps, "reply-paths")
+    finished, left, before = steps.where("up is null"), steps.where("up is not null").count(), None
+    steps = steps.where("up is not null")
+    while left and left != before:
+        # Only unfinished paths are followed further; what they meet may be finished or not.
+        further = finished.union(steps).select(
+            "tree", F.col("id").alias("up"), F.col("up").alias("next_up"), F.col("path").alias("earlier"),
+            F.col("score").alias("earlier_score"))
+        steps = written(steps.join(further, ["tree", "up"]).select(
+            "tree", "id", F.col("next_up").alias("up"), F.concat("earlier", "path").alias("path"),
+            (F.col("score") + F.col("earlier_score")).alias("score")), "reply-paths")
+        finished, steps = finished.union(steps.where("up is null")), steps.where("up is not null")
+        left, before = steps.count(), left
+    paths = finished.join(leaves.select("tree", "id"), ["tree", "id"])
     best = Window.partitionBy("tree").orderBy(F.desc(F.col("score") / F.size("path")), "id")
     chosen = paths.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches)
     places = chosen.select("tree", F.col("id").alias("leaf"), F.posexplode("path").alias("place", "id"))
