@@ -123,3 +123,20 @@ def test_no_word_is_split_between_texts():
     counts = [len(re.findall(r"\w+", t or "")) for t in texts]
     assert [b - a for a, b in itertools.pairwise(found.first)] == counts
     assert found.hashes[0] == found.hashes[2] == found.hashes[4] and len(set(found.hashes)) == 4
+
+
+def test_near_duplicates_of_a_widely_quoted_passage_equal_brute_force(spark):
+    """Texts made up for the test: one passage with tails of different length, so that only some pairs are similar."""
+    rng = random.Random(5)
+    passage = [f"w{i}" for i in range(200)]
+    texts = [" ".join(passage + [f"t{rng.randrange(10 ** 6)}" for _ in range(20 + i % 40)]) for i in range(150)]
+    sets = [{tuple(words[i:i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    found = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {row.doc_id: row.component_id for row in found} == dict(enumerate(group))
+    assert 1 < len(set(group)) < len(texts)

@@ -13,6 +13,9 @@ Long lists stay linear in their members:
 * Up to ``SHORT_LIST`` members, all pairs of a list are candidates. In longer lists, every member is
   paired with ``PIVOTS`` members whose shingles are the most common ones: such a document is closest to
   the text that the others vary, so variants of one text meet in it.
+* What pivots leave apart is compared as well: members of a long list that are of similar size but
+  still in different groups meet in blocks of bounded size, sketch against sketch. Lists whose members
+  have all found each other, and lists with the same members as another, need no such pass.
 """
 
 from __future__ import annotations
@@ -25,13 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertext.llm.components import connected_components
-from tickertext.llm.hashed_words import hashed_words, mixed, runs, text_blocks
+from tickertext.llm.hashed_words import hashed_words, mixed, ranges, runs, text_blocks
 from tickertext.session import written
 
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 128
 SHORT_LIST = 32
 PIVOTS = 16
+BLOCK_SHINGLES = 1_000_000
 # Sizes of two fixed tables sent to every task: approximate frequencies, and documents to confirm.
 FREQUENCY_BITS = 18
 WANTED_BITS = 22
@@ -123,10 +127,14 @@ def _listed(sketches: DataFrame, similarity: float) -> DataFrame:
     return sketches.select("doc_id", "sketch").mapInArrow(rows, "value long, doc_id long, centre double")
 
 
-def _candidates(listed: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b) of documents that stand in one list."""
+def _shared_lists(listed: DataFrame) -> DataFrame:
+    """The lists with more than one member, and their number of members."""
     lists = listed.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
-    shared = written(listed.join(lists, "value"), "shared-shingles")
+    return written(listed.join(lists, "value"), "shared-shingles")
+
+
+def _candidates(shared: DataFrame) -> DataFrame:
+    """Distinct pairs (a < b): all pairs of short lists, each member and the pivots of long ones."""
     short = (shared.where(F.col("members") <= SHORT_LIST).groupBy("value")
              .agg(F.sort_array(F.collect_set("doc_id")).alias("ids")).select("ids").distinct()
              .select("ids", F.explode("ids").alias("a"))
@@ -156,13 +164,124 @@ def _estimated(pairs: DataFrame, sketches: DataFrame, similarity: float) -> Data
             .select("a", "b", "n_a", "n_b"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Pairs whose full shingle sets are similar enough.
+def _ranked(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of values as rows of their ranks, filled up with -1, and the length of each."""
+    sizes = np.diff(lists.offsets.to_numpy())
+    filled = np.arange(sizes.max(initial=0)) < sizes[:, None]
+    ranks = np.full(filled.shape, -1)
+    ranks[filled] = np.unique(lists.flatten().to_numpy().view(np.uint64), return_inverse=True)[1]
+    return ranks, sizes
 
-    Only documents in a pair have their sets built again; a fixed-size table of marked slots keeps
-    nearly all others out before their texts would have to move.
+
+def _similar_sketches(sketches: np.ndarray, sizes: np.ndarray, earlier: np.ndarray, apart: np.ndarray, similarity: float):
+    """Places (i, j) of rows marked in ``apart`` whose union sketch does not rule the similarity out.
+
+    Rows that also share one of their ``earlier`` lists are left to that list.
+    """
+    needed = np.minimum(np.ceil(similarity * sizes - 1e-9), shared_at_least(similarity))
+    # The last slot stands for -1 and is never held.
+    held, met = (np.zeros(ranks.max(initial=0) + 2, dtype=np.uint8) for ranks in (sketches, earlier))
+    left, right = [], []
+    for i in np.flatnonzero(apart.any(axis=1)):
+        others = np.flatnonzero(apart[i])
+        own = earlier[i][earlier[i] >= 0]
+        met[own] = 1
+        others = others[~met[earlier[others]].any(axis=1)]
+        met[own] = 0
+        held[sketches[i, :sizes[i]]] = 1
+        others = others[held[sketches[others]].sum(axis=1) >= np.maximum(needed[i], needed[others])]
+        held[sketches[i, :sizes[i]]] = 0
+        left.append(np.full(len(others), i))
+        right.append(others)
+    left, right = (np.concatenate([np.zeros(0, dtype=np.int64), *side]) for side in (left, right))
+    error = math.sqrt(similarity * (1 - similarity))
+    for at in range(0, len(left), 4096):
+        i, j = left[at:at + 4096], right[at:at + 4096]
+        both = np.sort(np.concatenate([sketches[i], sketches[j]], axis=1), axis=1)
+        real = both >= 0
+        again = np.zeros_like(real)
+        again[:, 1:] = real[:, 1:] & (both[:, 1:] == both[:, :-1])
+        place = np.cumsum(real & ~again, axis=1)
+        joint = np.minimum(place[:, -1], SKETCH_SIZE)
+        common = (again & (place <= SKETCH_SIZE)).sum(axis=1)
+        likely = common >= similarity * joint - 5 * error * np.sqrt(joint)
+        yield i[likely], j[likely]
+
+
+def _left_apart(shared: DataFrame, groups: DataFrame, sketches: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) among members of long lists that are not in one group yet.
+
+    Sizes of similar documents differ by less than one step of a logarithmic scale, so members meet in
+    the cells of their own and the next step. A cell is cut into blocks of about ``BLOCK_SHINGLES``, and
+    each two blocks are one unit of work: first on sketches, then on the full sets of likely pairs.
+    """
+    step = F.floor(F.log("n_shingles") / (-math.log(similarity) * (1 + 1e-9)))
+    cells = (shared.where(F.col("members") > SHORT_LIST).select("value", "doc_id")
+             .join(sketches.select("doc_id", "n_shingles", step.alias("step")), "doc_id")
+             .join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+             .select("value", F.explode(F.array("step", F.col("step") + 1)).alias("cell"), "doc_id", "n_shingles",
+                     F.coalesce("component", "doc_id").alias("component")))
+    mark = F.sum(F.xxhash64("doc_id").cast("decimal(38,0)"))
+    wanted = (cells.groupBy("value", "cell")
+              .agg(F.sum(F.greatest("n_shingles", F.lit(1000))).alias("n"), mark.alias("mark"), F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low < high").groupBy("n", "mark").agg(F.min(F.struct("value", "cell")).alias("first"))
+              .select("first.*", F.ceil(F.col("n") / BLOCK_SHINGLES).alias("blocks")))
+    open_lists = cells.join(wanted, ["value", "cell"]).withColumn("list", F.xxhash64("value", "cell"))
+    lists = open_lists.groupBy("doc_id").agg(F.collect_set("list").alias("lists"))  # as few as its rare values
+    units = (open_lists.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+             .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+             .select("list", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                     "block", "doc_id", "component")
+             .join(sketches.select("doc_id", "sketch").join(lists, "doc_id"), "doc_id")
+             .withColumn("earlier", F.expr("filter(lists, x -> x < list)")).drop("lists"))
+
+    def compare(unit: pa.Table) -> pa.Table:
+        ids, component = unit["doc_id"].to_numpy(), unit["component"].to_numpy()
+        ranks, sizes = _ranked(unit["sketch"].combine_chunks())
+        earlier, _ = _ranked(unit["earlier"].combine_chunks())
+        apart = (component[:, None] != component[None, :]) & (ids[:, None] < ids[None, :])
+        if unit["i"][0] != unit["j"][0]:
+            block = unit["block"].to_numpy()
+            apart &= block[:, None] != block[None, :]
+        found = list(_similar_sketches(ranks, sizes, earlier, apart, similarity))
+        a, b = (np.concatenate([ids[:0], *[ids[pair[side]] for pair in found]]) for side in (0, 1))
+        same = {key: pa.repeat(unit[key][0], len(a)) for key in unit_key}
+        return pa.table({**same, "a": a, "b": b})
+
+    def confirm(pairs: pa.Table, members: pa.Table) -> pa.Table:
+        ids, lists = members["doc_id"].to_numpy(), members["shingles"].combine_chunks()
+        starts, sizes = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py(), np.diff(lists.offsets.to_numpy())
+        codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
+        order = np.argsort(ids)
+        a, b = (order[np.searchsorted(ids, pairs[side].to_numpy(), sorter=order)] for side in ("a", "b"))
+        by_a = np.argsort(a, kind="stable")
+        a, b = a[by_a], b[by_a]
+        held, linked = np.zeros(len(codes) + 1, dtype=bool), np.zeros(len(a), dtype=bool)
+        firsts = np.flatnonzero(np.diff(a, prepend=-1))
+        for first, end in zip(firsts, [*firsts[1:], len(a)]):
+            own, others = codes[starts[a[first]]:starts[a[first]] + sizes[a[first]]], b[first:end]
+            held[own] = True
+            places, owner = ranges(starts[others], sizes[others])
+            common = np.bincount(owner, held[codes[places]], len(others))
+            held[own] = False
+            linked[first:end] = common >= similarity * (len(own) + sizes[others] - common)
+        return pa.table({"a": ids[a[linked]], "b": ids[b[linked]]})
+
+    unit_key = ["list", "i", "j"]
+    likely = written(units.groupBy(*unit_key).applyInArrow(
+        compare, "list long, i long, j long, a long, b long"), "pairs-left-apart")
+    members = (likely.select(*unit_key, "a").union(likely.select(*unit_key, "b")).distinct()
+               .toDF("in_list", "in_i", "in_j", "doc_id"))
+    full = _full_sets(docs, members.select("doc_id").distinct())
+    return (likely.groupBy(*unit_key).cogroup(members.join(full, "doc_id").groupBy("in_list", "in_i", "in_j"))
+            .applyInArrow(confirm, "a long, b long"))
+
+
+def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Full shingle sets of the documents in ``ids``.
+
+    A fixed-size table of marked slots keeps nearly all others out before their texts would have to move.
     """
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << WANTED_BITS))
     marked = np.zeros(1 << WANTED_BITS, dtype=bool)
     marked[ids.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy(dtype=np.int64)] = True
@@ -177,8 +296,13 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFram
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row for row, _ in found], pa.int64()), _lists([values for _, values in found])],
                     names=["doc_id", "shingles"])
-    full = written(docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(sets, "doc_id long, shingles array<long>")
+    return written(docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(sets, "doc_id long, shingles array<long>")
                    .join(ids, "doc_id", "left_semi"), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Pairs whose full shingle sets are similar enough."""
+    full = _full_sets(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
     both = (pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -201,8 +325,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     copies = written(sketches.where("n_shingles > 0").groupBy(*whole_set).agg(F.min("doc_id").alias("copy_of")), "copies")
     single = written(sketches.join(copies.select(F.col("copy_of").alias("doc_id")).distinct(), "doc_id", "left_semi")
                      .dropDuplicates(["doc_id"]), "distinct-sketches")
-    pairs = written(_estimated(_candidates(_listed(single, similarity)), single, similarity), "likely-pairs")
-    groups = connected_components(_confirmed(pairs, docs, similarity))
+    shared = _shared_lists(_listed(single, similarity))
+    pairs = written(_estimated(_candidates(shared), single, similarity), "likely-pairs")
+    links = written(_confirmed(pairs, docs, similarity), "links")
+    groups = connected_components(links.union(_left_apart(shared, connected_components(links), single, docs, similarity)))
     named = copies.join(groups, copies["copy_of"] == groups["node"], "left").select(
         *whole_set, F.coalesce("component", "copy_of").alias("component_id"))
     out = sketches.select("doc_id", *whole_set).join(named, whole_set, "left")
