@@ -216,11 +216,12 @@ def _left_apart(shared: DataFrame, groups: DataFrame, sketches: DataFrame, docs:
     each two blocks are one unit of work: first on sketches, then on the full sets of likely pairs.
     """
     step = F.floor(F.log("n_shingles") / (-math.log(similarity) * (1 + 1e-9)))
-    cells = (shared.where(F.col("members") > SHORT_LIST).select("value", "doc_id")
+    # A document stands in few lists: they are gathered first, so that joins see one row per document.
+    cells = (shared.where(F.col("members") > SHORT_LIST).groupBy("doc_id").agg(F.collect_set("value").alias("values"))
              .join(sketches.select("doc_id", "n_shingles", step.alias("step")), "doc_id")
              .join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
-             .select("value", F.explode(F.array("step", F.col("step") + 1)).alias("cell"), "doc_id", "n_shingles",
-                     F.coalesce("component", "doc_id").alias("component")))
+             .withColumn("component", F.coalesce("component", "doc_id")).withColumn("value", F.explode("values"))
+             .select("value", F.explode(F.array("step", F.col("step") + 1)).alias("cell"), "doc_id", "n_shingles", "component"))
     mark = F.sum(F.xxhash64("doc_id").cast("decimal(38,0)"))
     wanted = (cells.groupBy("value", "cell")
               .agg(F.sum(F.greatest("n_shingles", F.lit(1000))).alias("n"), mark.alias("mark"), F.min("component").alias("low"), F.max("component").alias("high"))
