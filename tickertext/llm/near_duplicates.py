@@ -35,7 +35,7 @@ SHINGLE_WORDS = 5
 SKETCH_SIZE = 128
 SHORT_LIST = 32
 PIVOTS = 16
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 400_000
 # Sizes of two fixed tables sent to every task: approximate frequencies, and documents to confirm.
 FREQUENCY_BITS = 18
 WANTED_BITS = 22
@@ -224,7 +224,7 @@ def _left_apart(shared: DataFrame, groups: DataFrame, sketches: DataFrame, docs:
              .select("value", F.explode(F.array("step", F.col("step") + 1)).alias("cell"), "doc_id", "n_shingles", "component"))
     mark = F.sum(F.xxhash64("doc_id").cast("decimal(38,0)"))
     wanted = (cells.groupBy("value", "cell")
-              .agg(F.sum(F.greatest("n_shingles", F.lit(1000))).alias("n"), mark.alias("mark"), F.min("component").alias("low"), F.max("component").alias("high"))
+              .agg(F.sum(F.greatest("n_shingles", F.lit(500))).alias("n"), mark.alias("mark"), F.min("component").alias("low"), F.max("component").alias("high"))
               .where("low < high").groupBy("n", "mark").agg(F.min(F.struct("value", "cell")).alias("first"))
               .select("first.*", F.ceil(F.col("n") / BLOCK_SHINGLES).alias("blocks")))
     open_lists = cells.join(wanted, ["value", "cell"]).withColumn("list", F.xxhash64("value", "cell"))
@@ -252,7 +252,7 @@ def _left_apart(shared: DataFrame, groups: DataFrame, sketches: DataFrame, docs:
     def confirm(pairs: pa.Table, members: pa.Table) -> pa.Table:
         ids, lists = members["doc_id"].to_numpy(), members["shingles"].combine_chunks()
         starts, sizes = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py(), np.diff(lists.offsets.to_numpy())
-        codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
+        codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1].astype(np.int32)
         order = np.argsort(ids)
         a, b = (order[np.searchsorted(ids, pairs[side].to_numpy(), sorter=order)] for side in ("a", "b"))
         by_a = np.argsort(a, kind="stable")
