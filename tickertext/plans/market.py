@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickertext.functions.dates import utc_day
 from tickertext.functions.text import extract_hashtags
 from tickertext.plans.dated_lines import with_trend_weight
-from tickertext.plans.prices import COIN, LATEST_PRICE_POINTS_SQL, PRICE_TREND_DATES_SQL, price_trend_dates
+from tickertext.plans.prices import COIN, LATEST_PRICE_POINTS_SQL, PRICE_TREND_DATES_SQL, index_panel, price_trend_dates
 from tickertext.plans.sentiment import LATEST_TWEET_SENTIMENT_SQL, latest_tweet_sentiment
 from tickertext.plans.tweets import HASHTAG_PATTERN_SQL, STOP_WORDS_SQL, daily_volume, word_tokens
 from tickertext.sources import prices as P
@@ -20,6 +20,32 @@ def _weighted_tweets(spark, base):
     return with_trend_weight(t, price_trend_dates(spark, base), date="day")
 
 
+def joint_losses(indices: DataFrame, coin: DataFrame) -> DataFrame:
+    """Per index series: days with a change, losing days of the index, the coin and both, and their correlation.
+
+    Both inputs have ``date`` and ``value``, ``indices`` also ``series``. Changes run between successive dates on
+    which both have a value; a change from 0 is left out.
+    """
+    both = (indices.where("value is not null").select("series", "date", "value")
+            .join(coin.where("value is not null").select("date", F.col("value").alias("coin")), "date"))
+    before = Window.partitionBy("series").orderBy("date")
+    c = (both.withColumn("value_before", F.lag("value").over(before)).withColumn("coin_before", F.lag("coin").over(before))
+         .where("value_before <> 0 and coin_before <> 0")
+         .select("series", (F.col("value") / F.col("value_before") - 1).alias("x"),
+                 (F.col("coin") / F.col("coin_before") - 1).alias("y")))
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    return c.groupBy("series").agg(
+        F.count("*").alias("days"), F.count_if(F.col("x") < 0).alias("index_losses"),
+        F.count_if(F.col("y") < 0).alias("coin_losses"),
+        F.count_if((F.col("x") < 0) & (F.col("y") < 0)).alias("joint_losses"),
+        F.when(varies, F.corr("x", "y")).alias("correlation"))
+
+
+def market_coin_losses(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each stock index loses on the same days as the coin."""
+    return joint_losses(index_panel(spark, base), P.latest_price_points(read_table(spark, base, "price_docs"), COIN))
+
+
 def hashtag_trend_scores(spark: SparkSession, base: str) -> DataFrame:
     """term, score, n, rising, falling: hashtag occurrences weighted by the day's coin trend."""
     t = _weighted_tweets(spark, base).select("weight", F.explode(extract_hashtags("text")).alias("term"))
