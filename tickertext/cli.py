@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tickertext.plans import jobs
+from tickertext.plans import jobs, signals, stored_csv
 from tickertext.plans.export import run_forum_crawl_export
 from tickertext.session import build_session
 
@@ -27,6 +27,10 @@ JOBS = {
     "coin-metal-comparison": jobs.run_coin_metal_comparison,
     "forum-post-stats": jobs.run_forum_post_stats,
     "price-snapshot-export": jobs.run_price_snapshot_export,
+    "chart-series": jobs.run_chart_series,
+    "csv-collection-load": stored_csv.run_csv_collection_load,
+    "post-csv-stats": stored_csv.run_post_csv_stats,
+    "trend-word-forecast": signals.run_trend_word_forecast,
     "forum-crawl-export": run_forum_crawl_export,
 }
 

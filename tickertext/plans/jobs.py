@@ -7,7 +7,7 @@ which it returns, so reading the result does not recompute the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickertext.plans import dated_lines, forum, prices, sentiment, tweets
@@ -118,6 +118,21 @@ def run_price_snapshot_export(spark: SparkSession, input_dir: str, output: str)
     return _keep(spark, prices.price_snapshot_summary(spark, input_dir), output)
 
 
+def run_chart_series(spark: SparkSession, input_dir: str, output: str) -> DataFrame:
+    """Every charted series (prices, stock indices, tweet volume) in date order, one folder per chart."""
+    pair = prices.coin_metal_comparison(spark, input_dir).withColumnsRenamed({"coin_value": "coin_close", "metal_value": "metal_fix"})
+    points = (pair.unpivot("date", ["coin_close", "metal_fix"], "series", "value").where("value is not null")
+              .select(F.lit("prices").alias("chart"), "series", "date", "value")
+              .union(prices.index_panel(spark, input_dir).select(F.lit("indices"), "series", "date", "value"))
+              .union(tweets.tweet_daily_volume(spark, input_dir).select(F.lit("tweets"), "era", "day", F.col("volume").cast("double"))))
+    # A series has one point per calendar date, so a window over it stays small.
+    position = F.row_number().over(Window.partitionBy("chart", "series").orderBy("date"))
+    result = _keep(spark, points.select("chart", "series", position.alias("position"), "date", "value"), output)
+    (result.repartition("chart", "series").sortWithinPartitions("chart", "series", "position")
+     .write.partitionBy("chart").parquet(_out(output, "charts")))
+    return result
+
+
 # Registered queries: each job writes to a fresh folder under the checkpoint root.
 
 def hashtag_ranking_job(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -164,6 +179,10 @@ def price_snapshot_export_job(spark: SparkSession, input_dir: str) -> DataFrame:
     return run_price_snapshot_export(spark, input_dir, scratch_path(spark, "price-snapshots"))
 
 
+def chart_series_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    return run_chart_series(spark, input_dir, scratch_path(spark, "chart-series"))
+
+
 def forum_crawl_export_job(spark: SparkSession, input_dir: str) -> DataFrame:
     from tickertext.plans.export import run_forum_crawl_export
     return run_forum_crawl_export(spark, input_dir, scratch_path(spark, "forum-crawl-export"))

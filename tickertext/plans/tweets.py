@@ -13,7 +13,8 @@ from tickertext.operators.archive import read_current, upsert_by_fetch
 from tickertext.operators.counting import (count_terms, drop_stop_words, hashtag_counts, rank_counts,
                                            top_counts)
 from tickertext.operators.counting import hashtag_terms
-from tickertext.session import checkpoint_root, scratch_path
+from tickertext.operators.dedup import latest_per_key
+from tickertext.session import checkpoint_root, scratch_path, written
 from tickertext.sources.tables import read_table
 from tickertext.sources.word_lists import stop_words
 
@@ -171,6 +172,23 @@ def daily_volume_by_feed(spark: SparkSession, base: str) -> DataFrame:
     return t.groupBy("feed", "day").agg(F.sum("v").cast("long").alias("volume"))
 
 
+def tags_used_together(tagged: DataFrame) -> DataFrame:
+    """tag_a, tag_b, tweets, overlap: pairs of the distinct ``tags`` of each row, and the share of rows with either that have both."""
+    tags = tagged.select(F.array_sort("tags").alias("tags"), F.explode("tags").alias("tag_a"))
+    uses = tagged.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("n"))
+    both = (tags.select("tag_a", F.explode(F.filter("tags", lambda t: t > F.col("tag_a"))).alias("tag_b"))
+            .groupBy("tag_a", "tag_b").agg(F.count("*").alias("tweets")))
+    return (both.join(uses.toDF("tag_a", "n_a"), "tag_a").join(uses.toDF("tag_b", "n_b"), "tag_b")
+            .select("tag_a", "tag_b", "tweets", (F.col("tweets") / (F.col("n_a") + F.col("n_b") - F.col("tweets"))).alias("overlap")))
+
+
+def hashtag_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Hashtags used together in tweets, each tweet counted once by its latest row."""
+    rows = _tweets(spark, base).select("id", "feed", "fetched_at", F.array_distinct(extract_hashtags("text")).alias("tags"))
+    latest = latest_per_key(rows, ["id"], tie_smallest="feed").select("tags").where(F.size("tags") > 0)
+    return tags_used_together(written(latest, "tweet-tags"))
+
+
 def daily_volume(tweets: DataFrame) -> DataFrame:
     """day, volume over all rows of ``tweets``."""
     t = tweets.select(utc_day("ts").alias("day"), _volume().alias("v"))
