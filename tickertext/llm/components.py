@@ -26,20 +26,24 @@ def _hooked(edges: DataFrame, upward_only: bool) -> DataFrame:
     return moved.where("node <> other").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one neighbour, which has no smaller one itself: one star per component."""
+    ends = (edges.select(F.col("node").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+            .union(edges.select("other", F.lit(0), F.lit(1))))
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or (up = 1 and down = 1)").count() == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable node of every linked node: columns ``node`` and ``component``.
 
     ``links`` has two columns of ids; direction, repeats, nulls and self-links do not matter. Each
     pass is two grouped minimums over the links, written to the shared folder, and the number of
-    passes grows with the logarithm of the longest chain. Nodes without a link are not returned.
+    passes grows with the logarithm of the longest chain; links that form stars already need none.
+    Nodes without a link are not returned.
     """
     a, b = (F.col(c) for c in links.columns)
     edges = written(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
                     .where(a.isNotNull() & b.isNotNull() & (a != b)).distinct(), "component-links")
-    state = None
-    while True:
+    while not _settled(edges):
         edges = written(_hooked(_hooked(edges, True), False), "component-links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.select("node", F.col("other").alias("component"))
-        state = now
+    return edges.select("node", F.col("other").alias("component"))

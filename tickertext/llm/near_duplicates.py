@@ -329,7 +329,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     shared = _shared_lists(_listed(single, similarity))
     pairs = written(_estimated(_candidates(shared), single, similarity), "likely-pairs")
     links = written(_confirmed(pairs, docs, similarity), "links")
-    groups = connected_components(links.union(_left_apart(shared, connected_components(links), single, docs, similarity)))
+    groups = connected_components(links)
+    groups = connected_components(groups.union(_left_apart(shared, groups, single, docs, similarity)))
     named = copies.join(groups, copies["copy_of"] == groups["node"], "left").select(
         *whole_set, F.coalesce("component", "copy_of").alias("component_id"))
     out = sketches.select("doc_id", *whole_set).join(named, whole_set, "left")
