@@ -140,3 +140,13 @@ def test_near_duplicates_of_a_widely_quoted_passage_equal_brute_force(spark):
     found = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {row.doc_id: row.component_id for row in found} == dict(enumerate(group))
     assert 1 < len(set(group)) < len(texts)
+
+
+def test_shortened_copies_are_linked(spark):
+    """Texts made up for the test: each second one is the beginning of the one before, three quarters or a bit more of it."""
+    texts = []
+    for i in range(60):
+        whole = words(7000 + i, 150 + 5 * (i % 31), 10 ** 6)
+        texts += [whole, whole[:4 + -(-(len(whole) - 4) * (75 + i % 3) // 100)]]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(docs).collect()} == {i: i - i % 2 for i in range(len(texts))}

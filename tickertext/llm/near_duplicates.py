@@ -47,16 +47,19 @@ def shared_at_least(similarity: float, size: int = SKETCH_SIZE) -> int:
 
 
 def _shingle_sets(batch: pa.RecordBatch):
-    """Yield (row id, sorted distinct shingles) of each row of a two-column batch with any word."""
+    """Yield (row id, sorted distinct shingles) of each row of a two-column batch.
+
+    Shingles have 63 bits, so that they have the same order as signed and as unsigned numbers.
+    """
     for block in text_blocks(batch, batch.schema.names[1]):
         words = hashed_words(block.column(1))
-        shingles = runs(words.hashes, SHINGLE_WORDS)
+        shingles = runs(words.hashes, SHINGLE_WORDS) >> np.uint64(1)
         for i, row in enumerate(block.column(0).to_pylist()):
             begin, end = words.first[i], words.first[i + 1]
             if end - begin >= SHINGLE_WORDS:
                 yield row, np.unique(shingles[begin:end - SHINGLE_WORDS + 1])
             elif end > begin:
-                yield row, runs(words.hashes[begin:end], int(end - begin))
+                yield row, runs(words.hashes[begin:end], int(end - begin)) >> np.uint64(1)
             else:
                 yield row, shingles[:0]
 
