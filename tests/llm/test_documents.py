@@ -150,3 +150,10 @@ def test_shortened_copies_are_linked(spark):
         texts += [whole, whole[:4 + -(-(len(whole) - 4) * (75 + i % 3) // 100)]]
     docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
     assert {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(docs).collect()} == {i: i - i % 2 for i in range(len(texts))}
+
+
+def test_lines_on_a_tenth_of_a_site_go_whatever_chance_adds(spark):
+    rows = [(i, f"own {i}\nmenu" if i % site < site // 11 else f"own {i}\nother", f"s{site}", None)
+            for site in (300, 500) for i in range(site)]
+    got = without_site_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r["text"] for r in got} == {f"own {i}" for i in range(500)}

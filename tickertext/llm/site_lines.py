@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickertext.llm.tables import restored, set_aside
 
-MAX_SHARE = 0.1
+MAX_SHARE = 0.05
 MIN_PAGES = 10
 
 
@@ -18,12 +18,14 @@ def _line_hash(line: Column) -> Column:
 def repeated_lines(pages: DataFrame, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """Per ``host``: hashes of the lines on more than ``max_share`` of its pages, and at least ``min_pages``.
 
-    ``pages`` has columns ``host`` and ``text``, one row per page. A host has at most its mean number of
-    lines per page divided by ``max_share`` of them.
+    ``pages`` has columns ``host`` and ``text``, one row per page. Pages with the same lines count as one,
+    so that a page stored several times does not lose its own text. A host has at most its mean number
+    of lines per page divided by ``max_share`` of them.
     """
-    totals = pages.groupBy(F.struct("host").alias("site")).agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
     filled = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
-    lines = pages.select(F.struct("host").alias("site"), F.explode(F.array_distinct(F.transform(filled, _line_hash))).alias("line"))
+    pages = pages.select(F.struct("host").alias("site"), F.array_distinct(F.transform(filled, _line_hash)).alias("lines")).distinct()
+    totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
+    lines = pages.select("site", F.explode("lines").alias("line"))
     counts = lines.groupBy("site", "line").agg(F.count("*").alias("with_line")).where(F.col("with_line") >= min_pages)
     return (counts.join(totals, "site").where(F.col("with_line") > max_share * F.col("pages"))
             .groupBy("site").agg(F.collect_set("line").alias("repeated")))
@@ -34,8 +36,8 @@ def without_site_lines(docs: DataFrame, host_column: str = "source", text_column
     """The documents without their site's repeated lines, with ``n_lines`` and ``n_dropped``.
 
     Lines are compared without surrounding blanks; blank lines always stay. Every document stays, with
-    an empty text if all its lines go. A null text stays null with no lines; a null host is a host. A
-    row is a page, repeated or not. Columns named like a result are replaced.
+    an empty text if all its lines go. A null text stays null with no lines; a null host is a host.
+    Every row gives one row, repeated or not. Columns named like a result are replaced.
     """
     inner = set_aside(docs)
     names = {c: f"input_{i}" for i, c in enumerate(docs.columns)}
