@@ -157,3 +157,10 @@ def test_lines_on_a_tenth_of_a_site_go_whatever_chance_adds(spark):
             for site in (300, 500) for i in range(site)]
     got = without_site_lines(spark.createDataFrame(rows, DOCS)).collect()
     assert {r["text"] for r in got} == {f"own {i}" for i in range(500)}
+
+
+def test_small_sites_lose_repeated_lines_but_no_copied_page(spark):
+    rows = [(i, f"own {i}\nmenu" if i < 3 else f"own {i}", "small", None) for i in range(12)]
+    rows += [(100 + i, "one page\nstored often", "small", None) for i in range(5)]
+    got = {r["doc_id"]: r["text"] for r in without_site_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {**{i: f"own {i}" for i in range(12)}, **{100 + i: "one page\nstored often" for i in range(5)}}

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tickertext.llm.tables import restored, set_aside
 
+# Chance may put a line on two pages of a site; from three on, its share decides.
 MAX_SHARE = 0.05
-MIN_PAGES = 10
+MIN_PAGES = 3
 
 
 def _line_hash(line: Column) -> Column:
