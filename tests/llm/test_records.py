@@ -104,3 +104,12 @@ def test_best_branch_of_a_reply_tree(spark):
     one = reply_paths(messages).orderBy("tree", "place").collect()
     assert [(r["tree"], r["text"]) for r in one] == [(1, "q"), (1, "good"), (1, "thanks"), (2, "reply to a lost message")]
     assert reply_paths(messages, branches=2).select("tree", "leaf").distinct().count() == 3
+
+
+def test_keys_without_padding_end_before_the_next_line():
+    # Made-up keys of 48 bytes, which base64 writes without padding, and of 49, whose padding is left out.
+    keys = [base64.b64encode(bytes([0x30, n + 5, 0x02, 0x01, 0x00, 0x04, n]) + bytes(range(n))).decode().rstrip("=") for n in (41, 42)]
+    for key in keys:
+        folded = f"{key[:44]}\r\n{key[44:]}"
+        text = f"key={key}\nport=80\n{'M' * 60}\n{key}\n{key}\nend\n{folded}\nnext {key}x"
+        assert [text[a:b] for kind, a, b in find_secrets(text) if kind == "encoded_key"] == [key, key, key, folded]

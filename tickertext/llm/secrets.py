@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import json
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +23,8 @@ CONFIRMED = ("signed_token", "encoded_key")
 KINDS = (*PATTERNS, *CONFIRMED)
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 # DER sequences start with 0x30, which base64 writes as M; long ones may be broken into lines.
-ENCODED = re.compile(r"M[A-Za-z0-9+/]{39,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}|30[0-9a-fA-F]{78,}")
+ENCODED = re.compile(r"M[A-Za-z0-9+/]{39,}|30[0-9a-fA-F]{78,}")
+LINE = re.compile(r"(?:\r?\n)?([A-Za-z0-9+/]+)")
 
 
 def _signed_token(text: str) -> bool:
@@ -54,6 +56,36 @@ def _fields(data: bytes) -> list[tuple[int, bytes]] | None:
     return fields
 
 
+def _base64_end(text: str, start: int) -> int | None:
+    """Where base64 data ends by the length that its DER sequence states, or None if no line ends there.
+
+    What follows may look like more data: without padding, nothing else tells a key from the next line.
+    """
+    head = base64.b64decode(text[start:start + 8])
+    more = head[1] & 0x7F if head[1] & 0x80 else 0
+    if head[0] != 0x30 or more > 4:
+        return None
+    size = 2 + more + int.from_bytes(head[2:2 + more] if more else head[1:2], "big")
+    left, at = -(-size * 4 // 3), start
+    padding = -left % 4
+    while left > 0 and (line := LINE.match(text, at)):
+        left, at = left - len(line[1]), line.end()
+    if left:
+        return None
+    return at + len(text[at:at + padding]) - len(text[at:at + padding].lstrip("="))
+
+
+def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every key in DER."""
+    at = 0
+    while match := ENCODED.search(text, at):
+        start, at = match.span()
+        end = _base64_end(text, start) if text[start] == "M" else at
+        if end and _encoded_key(text[start:end]):
+            yield start, end
+            at = end
+
+
 def _encoded_key(text: str) -> bool:
     """One DER sequence whose fields fit exactly and begin like those of a private or public key."""
     text = re.sub(r"\s", "", text)
@@ -74,7 +106,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found = [(kind, *match.span()) for kind, (pattern, group, least) in PATTERNS.items()
              for match in pattern.finditer(text) if len(match[group]) >= least]
     found += [("signed_token", *match.span()) for match in TOKEN.finditer(text) if _signed_token(match[0])]
-    found += [("encoded_key", *match.span()) for match in ENCODED.finditer(text) if _encoded_key(match[0])]
+    found += [("encoded_key", *span) for span in _encoded_keys(text)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
