@@ -113,3 +113,9 @@ def test_keys_without_padding_end_before_the_next_line():
         folded = f"{key[:44]}\r\n{key[44:]}"
         text = f"key={key}\nport=80\n{'M' * 60}\n{key}\n{key}\nend\n{folded}\nnext {key}x"
         assert [text[a:b] for kind, a, b in find_secrets(text) if kind == "encoded_key"] == [key, key, key, folded]
+
+
+def test_phrase_at_the_start_after_texts_without_words(spark):
+    rows = [(0, None), (1, ""), (2, "..."), (3, "CC BY all")]
+    got = licence_notices(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r["doc_id"]: [(n["start"], n["label"]) for n in r["notices"]] for r in got} == {0: [], 1: [], 2: [], 3: [(0, "cc-by")]}

@@ -44,7 +44,8 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = hashed_words(texts, LETTERS)
     grams = runs(words.hashes, GRAM_WORDS)
     inside = np.ones(len(grams) + 1, dtype=bool)
-    inside[np.clip(words.first[1:] - 1, 0, len(grams))] = False
+    last = words.first[1:] - 1
+    inside[last[last >= 0]] = False  # texts without words before the first word have no last one
     return grams, words.first, inside[:-1]
 
 
