@@ -119,3 +119,12 @@ def test_phrase_at_the_start_after_texts_without_words(spark):
     rows = [(0, None), (1, ""), (2, "..."), (3, "CC BY all")]
     got = licence_notices(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
     assert {r["doc_id"]: [(n["start"], n["label"]) for n in r["notices"]] for r in got} == {0: [], 1: [], 2: [], 3: [(0, "cc-by")]}
+
+
+def test_every_query_of_a_small_table_gets_all_answers(spark):
+    numbers = np.random.default_rng(4).normal(size=(6, 64))
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(numbers)], "vec_id long, embedding array<double>")
+    cosine = numbers @ numbers.T / np.linalg.norm(numbers, axis=1) / np.linalg.norm(numbers, axis=1)[:, None]
+    want = {(q, rank, int(i)) for q in range(6) for rank, i in enumerate([i for i in np.argsort(-cosine[q]) if i != q][:5], 1)}
+    assert {(r["query_id"], r["rank"], r["vec_id"]) for r in nearest(table, table).collect()} == want
+    assert nearest(table, table, k=9).count() == 6 * 5

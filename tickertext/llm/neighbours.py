@@ -3,7 +3,7 @@
 A fast pseudo-random rotation (three rounds of random signs and a Hadamard transform) turns each unit
 vector, and the signed axis nearest to it is its bucket. Each table has a rotation of its own. A query
 looks into the buckets of its ``PROBES`` nearest axes in every table, and all vectors found there are
-compared exactly.
+compared exactly. A query that finds too few there is compared with all vectors.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickertext.session import written
+
 TABLES = 8
 PROBES = 16
 SEED = 7
@@ -88,6 +90,25 @@ def _closest(k: int):
     return compare
 
 
+def _compared(asked: DataFrame, rows: DataFrame, k: int, *keys: str) -> DataFrame:
+    """The ``k`` closest rows for each query among those with the same ``keys``.
+
+    A pair that meets several times counts once, even if its scores differ in the last digit.
+    """
+    return (asked.groupBy(*keys).cogroup(rows.groupBy(*keys))
+            .applyInPandas(_closest(k), "query_id long, vec_id long, score double")
+            .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
+
+
+def _among_all(asked: DataFrame, rows: DataFrame, k: int) -> DataFrame:
+    """The ``k`` closest of all rows for each query, block by block."""
+    n_asked, n_rows = (max(1, -(-side.count() // BLOCK_ROWS)) for side in (asked, rows))
+    own = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    return _compared(asked.withColumn("asked_part", own(n_asked)).withColumn("part", every(n_rows)),
+                     rows.withColumn("part", own(n_rows)).withColumn("asked_part", every(n_asked)), k, "asked_part", "part")
+
+
 def nearest(queries: DataFrame, table: DataFrame, k: int = 5, id_column: str = "vec_id",
             vector_column: str = "embedding") -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -104,13 +125,17 @@ def nearest(queries: DataFrame, table: DataFrame, k: int = 5, id_column: str = "
     asked = usable_vectors(queries, id_column, vector_column).dropDuplicates(["id"])
     same = Window.partitionBy("vector").orderBy("id")
     rows = rows.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy")
+    all_rows, all_asked = rows, asked
     rows, asked = _bucketed(rows, 1), _bucketed(asked, PROBES)
     # One row per bucket: twice the vector length per table, whatever the number of vectors.
     parts = F.broadcast(rows.groupBy("place").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts")))
     rows = rows.join(parts, "place").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).drop("parts")
     asked = asked.join(parts, "place").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-    found = (asked.groupBy("place", "part").cogroup(rows.groupBy("place", "part"))
-             .applyInPandas(_closest(k), "query_id long, vec_id long, score double").distinct())
+    found = written(_compared(asked, rows, k, "place", "part"), "neighbours")
+    answered = found.groupBy("query_id").agg(F.count("*").alias("answers")).where(F.col("answers") >= k)
+    short = written(all_asked.join(answered.withColumnRenamed("query_id", "id"), "id", "left_anti"), "queries-short-of-neighbours")
+    if not short.isEmpty():
+        found = found.join(answered, "query_id", "left_semi").union(_among_all(short, all_rows, k))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
