@@ -164,3 +164,13 @@ def test_small_sites_lose_repeated_lines_but_no_copied_page(spark):
     rows += [(100 + i, "one page\nstored often", "small", None) for i in range(5)]
     got = {r["doc_id"]: r["text"] for r in without_site_lines(spark.createDataFrame(rows, DOCS)).collect()}
     assert got == {**{i: f"own {i}" for i in range(12)}, **{100 + i: "one page\nstored often" for i in range(5)}}
+
+
+def test_all_words_of_long_rated_texts_count(spark):
+    import pyarrow as pa
+
+    from tickertext.llm.hashed_words import LETTERS, hashed_words
+    telling = [f"telling{i}" for i in range(40)]
+    rows = [(" ".join(words(i, 3000, 10 ** 6) + telling * (i % 2)), i % 2) for i in range(40)]
+    model = fit_grader(spark.createDataFrame(rows, "text string, grade int"), steps=1)
+    assert set(hashed_words(pa.array(telling), LETTERS).hashes) <= set(model.features)

@@ -14,12 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertext.llm.hashed_words import LETTERS, Lookup, hashed_words, mixed, ranges, text_blocks
+from tickertext.llm.hashed_words import LETTERS, Lookup, hashed_words, mixed, text_blocks
 from tickertext.llm.tables import restored, set_aside
 
-# Rated texts that a model is fitted on, and the distinct features of each that count.
+# Rated texts that a model is fitted on.
 MAX_EXAMPLES = 6_000
-MAX_EXAMPLE_FEATURES = 2_000
 MIN_EXAMPLES_WITH_WORD = 4
 STEPS = 300
 PREFIX_BYTES = (4, 5)
@@ -116,8 +115,8 @@ def fit_grader(rated: DataFrame, text_column: str = "text", grade_column: str =
                max_examples: int = MAX_EXAMPLES, steps: int = STEPS) -> Grader:
     """Fit a model on texts with integer grades from 0.
 
-    At most ``max_examples`` rated texts, chosen by a hash of the text, and
-    ``MAX_EXAMPLE_FEATURES`` distinct features of each are used; both bounds keep the fit the same size on any data.
+    At most ``max_examples`` rated texts, chosen by a hash of the text, are used, each with all its
+    features: the fit does not grow with the number of rated texts, only with their length.
     Rows without a text or grade are passed over. Without examples there are no thresholds, and every text gets grade 0.
     """
     examples = (rated.select(F.col(text_column).alias("text"), F.col(grade_column).cast("int").alias("grade"))
@@ -130,10 +129,7 @@ def fit_grader(rated: DataFrame, text_column: str = "text", grade_column: str =
             for block in text_blocks(batch, "text"):
                 features, owner, words = _features(block.column(0))
                 features, owner, count = _distinct(features, owner)
-                sizes = np.bincount(owner, minlength=len(block))
-                used = np.minimum(sizes, MAX_EXAMPLE_FEATURES)
-                places, owner = ranges(np.cumsum(sizes) - sizes, used)
-                kept.append((features[places], owner.astype(np.int32), count[places].astype(np.int32), words,
+                kept.append((features, owner.astype(np.int32), count.astype(np.int32), words,
                              block.column(1).to_numpy().astype(np.int64)))
         if not kept:
             return
