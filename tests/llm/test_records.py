@@ -128,3 +128,11 @@ def test_every_query_of_a_small_table_gets_all_answers(spark):
     want = {(q, rank, int(i)) for q in range(6) for rank, i in enumerate([i for i in np.argsort(-cosine[q]) if i != q][:5], 1)}
     assert {(r["query_id"], r["rank"], r["vec_id"]) for r in nearest(table, table).collect()} == want
     assert nearest(table, table, k=9).count() == 6 * 5
+
+
+def test_messages_without_a_conversation_id_are_one_conversation(spark):
+    # Made-up turns.
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (1, 0, "user", "c")]
+    chats = formatted(reply_paths(conversation_messages(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))))
+    got = {r["tree"]: [t["text"] for t in r["turns"]] for r in chats.select("tree", turns_in(F.col("transcript")).alias("turns")).collect()}
+    assert got == {None: ["a", "b"], 1: ["c"]}

@@ -37,8 +37,9 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``messages`` has ``tree``, ``id``, ``parent`` (null for a first message), ``role``, ``text`` and
     ``score``; ids are unique within a tree. Of each tree, the ``branches`` paths with the highest mean
     score are kept, ties to the smaller leaf id. A message whose parent is missing starts a path; those
-    on a cycle of replies are on none. Null scores count as 0.
+    on a cycle of replies are on none. Null scores count as 0. Messages with a null tree are one tree.
     """
+    messages = messages.withColumn("tree", F.struct("tree"))  # joins match nulls inside a struct
     nodes = messages.select("tree", "id", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
     above = nodes.select("tree", F.col("id").alias("parent"), F.lit(True).alias("known"))
     leaves = nodes.join(nodes.select("tree", F.col("parent").alias("id")).distinct(), ["tree", "id"], "left_anti")
@@ -62,7 +63,7 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     best = Window.partitionBy("tree").orderBy(F.desc(F.col("score") / F.size("path")), "id")
     chosen = paths.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches)
     places = chosen.select("tree", F.col("id").alias("leaf"), F.posexplode("path").alias("place", "id"))
-    return places.join(messages.select("tree", "id", "role", "text"), ["tree", "id"]).drop("id")
+    return places.join(messages.select("tree", "id", "role", "text"), ["tree", "id"]).drop("id").withColumn("tree", F.col("tree.tree"))
 
 
 def formatted(turns: DataFrame) -> DataFrame:
