@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickertext.llm.decontamination import contaminated, question_and_answer
 from tickertext.llm.grading import MAX_EXAMPLES, Grader, fit_grader, graded
+from tickertext.llm.language_model import fit_language_model, scored
 from tickertext.llm.licences import licence_notices
 from tickertext.llm.mixing import mixed_sizes
 from tickertext.llm.near_duplicates import near_duplicate_groups
@@ -18,6 +19,8 @@ from tickertext.llm.warc import archived
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 BEST_GRADE = 2
+# Most runs of three words occur once, so longer grams would add size and hardly any knowledge.
+GRAM_WORDS = 2
 
 
 def table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -99,3 +102,12 @@ def document_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
     patterns = F.filter("secrets", lambda s: s.kind.isin(*PATTERNS))
     return found.select("doc_id", *[of(kind).alias(f"n_{kind}") for kind in PATTERNS],
                         F.sha2(written_as(patterns), 256).alias("base_sha256"), written_as(F.col("secrets")).alias("spans"))
+
+
+def text_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How likely a language model finds each document; a fifth of them is held out from its training."""
+    docs = table(spark, input_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    model = fit_language_model(docs.where(~held_out), GRAM_WORDS)
+    return scored(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                                      F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
