@@ -196,13 +196,15 @@ def _listed(batches):
 def _digested(batches):
     current, digest = None, None
     for batch in batches:
+        done = []
         for same_as, ids in zip(batch["same_as"], batch["ids"]):
-            if same_as != current:
-                if digest:
-                    yield pd.DataFrame({"ending": [current], "ends_sha256": [digest.hexdigest()]})
-                current, digest = same_as, hashlib.sha256(ids.encode())
-            else:
+            if same_as == current:
                 digest.update(b"," + ids.encode())
+                continue
+            if digest:
+                done.append((current, digest.hexdigest()))
+            current, digest = same_as, hashlib.sha256(ids.encode())
+        yield pd.DataFrame(done, columns=["ending", "ends_sha256"])
     if digest:
         yield pd.DataFrame({"ending": [current], "ends_sha256": [digest.hexdigest()]})
 
