@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tickertext.functions.dates import utc_day
 from tickertext.functions.text import extract_hashtags
 from tickertext.plans.dated_lines import with_trend_weight
-from tickertext.plans.prices import COIN, LATEST_PRICE_POINTS_SQL, PRICE_TREND_DATES_SQL, index_panel, price_trend_dates
+from tickertext.plans.prices import (COIN, LATEST_PRICE_POINTS_SQL, METAL, PRICE_TREND_DATES_SQL, coin_metal_comparison,
+                                     index_panel, price_trend_dates)
 from tickertext.plans.sentiment import LATEST_TWEET_SENTIMENT_SQL, latest_tweet_sentiment
 from tickertext.plans.tweets import HASHTAG_PATTERN_SQL, STOP_WORDS_SQL, daily_volume, word_tokens
 from tickertext.sources import prices as P
@@ -46,6 +47,29 @@ def market_coin_losses(spark: SparkSession, base: str) -> DataFrame:
     return joint_losses(index_panel(spark, base), P.latest_price_points(read_table(spark, base, "price_docs"), COIN))
 
 
+def last_known_values(markets: DataFrame, coin: DataFrame) -> DataFrame:
+    """chart, series, date, coin_value, value, value_date: each market's latest value on every date of the coin.
+
+    ``markets`` has ``chart``, ``series``, ``date`` and ``value``, ``coin`` has ``date`` and ``value``; dates are unique within
+    a series. A value holds from its date to the day before the next one, the last to the end of the coin's dates.
+    """
+    coin = coin.where("value is not null").select("date", F.col("value").alias("coin_value"))
+    following = F.lead("date").over(Window.partitionBy("chart", "series").orderBy("date"))
+    until = F.coalesce(F.date_sub(following, 1), coin.select(F.max("date")).scalar())
+    held = markets.where("value is not null").withColumn("until", until).where("date <= until")
+    days = held.select("chart", "series", F.explode(F.sequence("date", "until")).alias("day"), "value", F.col("date").alias("value_date"))
+    return (days.withColumnRenamed("day", "date").join(coin, "date")
+            .select("chart", "series", "date", "coin_value", "value", "value_date"))
+
+
+def coin_market_asof(spark: SparkSession, base: str) -> DataFrame:
+    """The last known value of the metal and of every stock index next to each day's coin price."""
+    pair = coin_metal_comparison(spark, base)
+    metal = pair.select(F.lit("prices").alias("chart"), F.lit(METAL).alias("series"), "date", F.col("metal_value").alias("value"))
+    indices = index_panel(spark, base).select(F.lit("indices"), "series", "date", "value")
+    return last_known_values(metal.union(indices), pair.select("date", F.col("coin_value").alias("value")))
+
+
 def hashtag_trend_scores(spark: SparkSession, base: str) -> DataFrame:
     """term, score, n, rising, falling: hashtag occurrences weighted by the day's coin trend."""
     t = _weighted_tweets(spark, base).select("weight", F.explode(extract_hashtags("text")).alias("term"))

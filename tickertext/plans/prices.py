@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickertext.functions.dates import parse_iso_date
 from tickertext.operators import smoothing as SG
 from tickertext.operators.lookup import bounded_broadcast
+from tickertext.operators.regimes import growth_regimes
 from tickertext.sources import prices as P
 from tickertext.sources.tables import read_table
 
@@ -94,6 +95,11 @@ def snapshot_revisions(spark: SparkSession, base: str) -> DataFrame:
     return j.filter(differs).select("series", "date", "old_value", "new_value")
 
 
+def price_regimes(spark: SparkSession, base: str) -> DataFrame:
+    """Periods of steady growth or decline in every price series."""
+    return growth_regimes(latest_price_points(spark, base))
+
+
 def index_panel(spark: SparkSession, base: str) -> DataFrame:
     """series (file name), date, value (CSV position 7) for every index file, long form."""
     return P.index_points(read_table(spark, base, "index_quotes"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickertext.functions.csv_record import FEED_HEADER, tweet_csv_record
@@ -10,10 +10,12 @@ from tickertext.functions.dates import utc_day, year_range_filter
 from tickertext.functions.text import (ascii_lower, extract_hashtags, hashtag_words, normalize_word,
                                        split_list_field, tokenize)
 from tickertext.operators.archive import read_current, upsert_by_fetch
+from tickertext.operators.bursts import usage_bursts
 from tickertext.operators.counting import (count_terms, drop_stop_words, hashtag_counts, rank_counts,
                                            top_counts)
 from tickertext.operators.counting import hashtag_terms
 from tickertext.operators.dedup import latest_per_key
+from tickertext.operators.phrases import common_phrases
 from tickertext.session import checkpoint_root, scratch_path, written
 from tickertext.sources.tables import read_table
 from tickertext.sources.word_lists import stop_words
@@ -189,6 +191,22 @@ def hashtag_pairs(spark: SparkSession, base: str) -> DataFrame:
     return tags_used_together(written(latest, "tweet-tags"))
 
 
+def tweet_phrases(spark: SparkSession, base: str, least: int = 10, one_in: int = 1000) -> DataFrame:
+    """phrase, words, tweets: phrases in at least ``least`` tweets and one in ``one_in``, stop words left out."""
+    rows = latest_per_key(_tweets(spark, base).select("id", "feed", "fetched_at", "text"), ["id"], tie_smallest="feed")
+    rows = written(rows.select("id", "text"), "latest-tweets")
+    tokens = drop_stop_words(rows.select("id", F.posexplode(tokenize("text")).alias("at", "token")), _stop(spark, base))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("at"))
+    words = tokens.select("id", place.alias("pos"), normalize_word("token").alias("word"))
+    found = common_phrases(written(words, "tweet-words"), max(least, -(-rows.count() // one_in)))
+    return found.withColumnRenamed("texts", "tweets")
+
+
+def hashtag_bursts(spark: SparkSession, base: str, price: float = 3.0) -> DataFrame:
+    """Periods in which a hashtag was used far more than usual."""
+    return usage_bursts(hashtag_daily_counts(spark, base), price)
+
+
 def daily_volume(tweets: DataFrame) -> DataFrame:
     """day, volume over all rows of ``tweets``."""
     t = tweets.select(utc_day("ts").alias("day"), _volume().alias("v"))
