@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tickertext.operators import archive
 from tickertext.operators.archive import (POST_FIELDS, compact, merge_tweet_rows, merge_versioned_rows, read_current,
                                          upsert_batch)
 from tickertext.session import scratch_path
@@ -40,3 +41,27 @@ def test_post_table_rerun_changes_nothing(spark, odd_dir):
     upsert_batch(table, rows.unionByName(rows), "again", "posts")
     assert_same_rows(read_current(spark, table, "posts"), first)
     assert_same_rows(merge_versioned_rows(rows, POST_FIELDS), first)
+
+
+def test_many_small_batches_stay_in_few_parts(spark, odd_dir):
+    tweets = read_table(spark, odd_dir, "tweets")
+    table = scratch_path(spark, "tiers")
+    batches = [tweets.where(F.pmod(F.hash("id", "feed"), F.lit(30)) == i) for i in range(30)]
+    for i, batch in enumerate(batches):
+        archive.upsert_batch(table, batch.coalesce(1), f"{i:03d}", "tweets")
+        archive.merge_tiers(spark, table, fan_in=3, smallest=20_000)
+        assert len(archive.live_parts(spark, table)) <= 8
+    want = archive.merge_tweet_rows(tweets).collect()
+    assert_same_rows(archive.read_current(spark, table, "tweets"), want)
+    archive.upsert_batch(table, batches[4], "004", "tweets")  # a batch that arrives again after it was merged
+    assert_same_rows(archive.read_current(spark, table, "tweets"), want)
+
+
+def test_each_month_of_fetches_is_a_batch(spark, odd_dir):
+    tweets = read_table(spark, odd_dir, "tweets")
+    table = scratch_path(spark, "months")
+    archive.upsert_by_fetch(table, tweets, "tweets")
+    got = {part.split("batch=")[1][:7] for part in archive.live_parts(spark, table)}
+    assert got == {r[0] for r in tweets.select(F.date_format("fetched_at", "yyyy-MM")).distinct().collect()}
+    archive.upsert_by_fetch(table, tweets.where("fetched_at < '2016-01-01'"), "tweets")
+    assert_same_rows(archive.read_current(spark, table, "tweets"), archive.merge_tweet_rows(tweets).collect())

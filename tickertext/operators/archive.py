@@ -7,13 +7,18 @@ the preference order, so ``min`` picks it) and the least fetch time, once for ea
 (a feed or a fetch time). Reading merges the states of all batches with the same aggregation. The
 merge is associative, commutative and idempotent, so batches may arrive in any order, be
 re-written after a failure, or be upserted twice without changing the result. Writes are
-O(batch); reads are one grouped aggregation with map-side combining, and ``compact`` folds all
-batches into one when a table has collected many.
+O(batch); reads are one grouped aggregation with map-side combining. ``merge_tiers`` keeps a
+table that takes many batches in few parts: whenever several parts are about equally large, it
+writes their merged states as one part and notes which ones that replaces. Each row is thus
+rewritten about once per tier. Replaced parts are passed over from then on; they are never
+deleted here, which is left to whoever looks after the storage.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +34,10 @@ def _age():
     return (-F.unix_micros(F.col("fetched_at"))).alias("_age")
 
 
-def _versions(rows: DataFrame, version: str, fields) -> DataFrame:
-    """Of raw rows, the preferred one and the least fetch time per id and ``version`` value."""
+def _versions(rows: DataFrame, version: str, fields, *apart: str) -> DataFrame:
+    """Of raw rows, the preferred one and the least fetch time per id, ``version`` value and columns ``apart``."""
     best = F.min(F.struct(_age(), *[F.col(c) for c in fields])).alias("best")
-    return (rows.repartition("id").withColumn("version", F.col(version)).groupBy("id", "version")
+    return (rows.repartition("id").withColumn("version", F.col(version)).groupBy("id", "version", *apart)
             .agg(best, F.min("fetched_at").alias("first_fetched_at")))
 
 
@@ -81,17 +86,56 @@ def upsert_batch(table_path: str, batch: DataFrame, batch_name: str, kind: str)
 
 
 def upsert_by_fetch(table_path: str, rows: DataFrame, kind: str) -> None:
-    """Upsert rows as one batch per month of ``fetched_at``, all written in one pass."""
+    """Upsert rows as one batch per month of ``fetched_at``, all written in one pass.
+
+    The rows of a month are brought together, in as many files as their size needs.
+    """
     version, fields, _, _ = KINDS[kind]
-    state = _versions(rows, version, fields)
-    month = F.date_format(F.timestamp_micros(-F.col("best._age")), "yyyy-MM")
-    (state.withColumn("batch", month).withColumn("attempt", F.lit(uuid.uuid4().hex))
+    month = F.date_format("fetched_at", "yyyy-MM")
+    state = _versions(rows.withColumn("batch", month), version, fields, "batch")
+    (state.withColumn("attempt", F.lit(uuid.uuid4().hex)).hint("rebalance", "batch")
      .write.mode("append").partitionBy("batch", "attempt").parquet(table_path))
 
 
+def _listed(spark: SparkSession, pattern: str) -> list[str]:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or ())
+
+
+def live_parts(spark: SparkSession, table_path: str) -> list[str]:
+    """Folders that make up the table: every attempt but those replaced by a merged one."""
+    table = table_path.rstrip("/")
+    parts, notes = _listed(spark, f"{table}/batch=*/attempt=*"), _listed(spark, f"{table}/_replaced/*")
+    replaced = {row[0] for row in spark.read.text(notes).collect()} if notes else set()
+    return [part for part in parts if part.split("/batch=")[1] not in replaced]
+
+
 def _states(spark: SparkSession, table_path: str) -> DataFrame:
-    return (spark.read.option("basePath", table_path).parquet(f"{table_path.rstrip('/')}/batch=*/attempt=*")
-            .drop("batch", "attempt"))
+    return spark.read.parquet(*live_parts(spark, table_path))
+
+
+def merge_tiers(spark: SparkSession, table_path: str, fan_in: int = 8, smallest: int = 1 << 20) -> None:
+    """Merge parts of about equal size until fewer than ``fan_in`` are left of each.
+
+    Parts of up to ``smallest`` bytes count as equal; above, each tier is ``fan_in`` times as large as the one below.
+    The note on what a merged part replaces is written after the part. A failure in between leaves both, which
+    changes nothing, as states may be merged twice.
+    """
+    fs = spark.sparkContext._jvm.org.apache.hadoop.fs
+    while True:
+        tiers = defaultdict(list)
+        for part in live_parts(spark, table_path):
+            path = fs.Path(part)
+            size = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+            tiers[math.ceil(math.log(max(size / smallest, 1), fan_in))].append(part)
+        full = [parts for _, parts in sorted(tiers.items()) if len(parts) >= fan_in]
+        if not full:
+            return
+        name = uuid.uuid4().hex
+        _merged(spark.read.parquet(*full[0])).write.parquet(f"{table_path.rstrip('/')}/batch=merged/attempt={name}")
+        replaced = spark.createDataFrame([(part.split("/batch=")[1],) for part in full[0]], "attempt string")
+        replaced.coalesce(1).write.text(f"{table_path.rstrip('/')}/_replaced/{name}")
 
 
 def read_current(spark: SparkSession, table_path: str, kind: str) -> DataFrame:

@@ -89,15 +89,21 @@ def daily_volume_stream(spark: SparkSession, landing: str, sink: str, checkpoint
     return current_values(spark, sink, ["day"], ["volume"])
 
 
+def first_rows(rows: DataFrame) -> DataFrame:
+    """Per id, its earliest row, and the times of the first and the latest batch that brought the id.
+
+    Spark keeps this in its state store. All rows of a batch share one ``current_timestamp``, which is logged
+    with the batch, so that a replay sees the same.
+    """
+    now = rows.withColumn("now", F.current_timestamp())
+    return now.groupBy("id").agg(F.min(F.struct("fetched_at", "sub", "created")).alias("first"),
+                                 F.min("now").alias("since"), F.max("now").alias("seen"))
+
+
 def new_ids_writer(sink: str):
-    """foreachBatch function writing each id's earliest row, unless an earlier batch has written the id."""
+    """foreachBatch function writing the first row of each id that no earlier batch brought."""
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        spark = batch_df.sparkSession
-        rows = batch_df.groupBy("id").agg(F.min(F.struct("fetched_at", "sub", "created")).alias("first"))
-        if batch_id:
-            seen = read_batches(spark, sink).where(F.col("batch") < batch_id).select("id")
-            rows = rows.join(seen, "id", "left_anti")
-        batch_folder_writer(sink)(rows, batch_id)
+        batch_folder_writer(sink)(batch_df.where("since = seen").select("id", "first"), batch_id)
     return write
 
 
@@ -111,8 +117,7 @@ def post_window_counts_stream(spark: SparkSession, landing: str, sink: str, chec
                               files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
     """Distinct posts per forum and crawl window, each id counted once with its first row."""
     s = file_stream(spark, landing, FORUM_POSTS, files_per_batch)
-    run_available(s.select("id", "fetched_at", "sub", "created"), sink, checkpoint, "append", new_ids_writer(sink),
-                  state_partitions)
+    run_available(first_rows(s), sink, checkpoint, "update", new_ids_writer(sink), state_partitions)
     f = _firsts(spark, sink)
     n = FO.window_count()
     f = f.filter(FO.in_crawl_windows(F.col("created"), n))
@@ -123,8 +128,7 @@ def comment_activity_stream(spark: SparkSession, landing: str, sink: str, checkp
                             files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
     """Distinct comments per forum and UTC day of creation, each id counted once."""
     s = file_stream(spark, landing, FORUM_COMMENTS, files_per_batch)
-    run_available(s.select("id", "fetched_at", "sub", "created"), sink, checkpoint, "append", new_ids_writer(sink),
-                  state_partitions)
+    run_available(first_rows(s), sink, checkpoint, "update", new_ids_writer(sink), state_partitions)
     f = _firsts(spark, sink).withColumn("day", utc_day(epoch_to_timestamp(F.col("created"))))
     return f.groupBy("sub", "day").agg(F.count(F.lit(1)).alias("comments"))
 
@@ -136,6 +140,7 @@ def tweet_archive_stream(spark: SparkSession, landing: str, archive_path: str, c
 
     def upsert(batch_df: DataFrame, batch_id: int) -> None:
         archive.upsert_batch(archive_path, batch_df, f"{batch_id:010d}", "tweets")
+        archive.merge_tiers(spark, archive_path)
 
     run_available(s, archive_path, checkpoint, output_mode="append", writer=upsert,
                   state_partitions=state_partitions)
