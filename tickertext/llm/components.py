@@ -42,8 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Nodes without a link are not returned.
     """
     a, b = (F.col(c) for c in links.columns)
-    edges = written(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
-                    .where(a.isNotNull() & b.isNotNull() & (a != b)).distinct(), "component-links")
+    edges = written(links.where(a.isNotNull() & b.isNotNull() & (a != b))
+                    .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct(), "component-links")
     while not _settled(edges):
         edges = written(_hooked(_hooked(edges, True), False), "component-links")
     return edges.select("node", F.col("other").alias("component"))

@@ -34,7 +34,7 @@ from tickertext.session import written
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 128
 SHORT_LIST = 32
-PIVOTS = 16
+PIVOTS = 4
 BLOCK_SHINGLES = 400_000
 # Sizes of two fixed tables sent to every task: approximate frequencies, and documents to confirm.
 FREQUENCY_BITS = 18
@@ -215,35 +215,57 @@ def _left_apart(shared: DataFrame, groups: DataFrame, sketches: DataFrame, docs:
     """Links (a, b) among members of long lists that are not in one group yet.
 
     Sizes of similar documents differ by less than one step of a logarithmic scale, so members meet in
-    the cells of their own and the next step. A cell is cut into blocks of about ``BLOCK_SHINGLES``, and
-    each two blocks are one unit of work: first on sketches, then on the full sets of likely pairs.
+    the cells of their own and the next step. Many lists hold about the same large group and a few others. Only
+    the others are taken from each list; they are compared with each other there, and with the whole group once.
+    What meets is cut into blocks of about ``BLOCK_SHINGLES``, and each two blocks are one unit of work: first
+    on sketches, then on the full sets of likely pairs.
     """
     step = F.floor(F.log("n_shingles") / (-math.log(similarity) * (1 + 1e-9)))
     # A document stands in few lists: they are gathered first, so that joins see one row per document.
-    cells = (shared.where(F.col("members") > SHORT_LIST).groupBy("doc_id").agg(F.collect_set("value").alias("values"))
-             .join(sketches.select("doc_id", "n_shingles", step.alias("step")), "doc_id")
-             .join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
-             .withColumn("component", F.coalesce("component", "doc_id")).withColumn("value", F.explode("values"))
-             .select("value", F.explode(F.array("step", F.col("step") + 1)).alias("cell"), "doc_id", "n_shingles", "component"))
+    members = written(
+        shared.where(F.col("members") > SHORT_LIST).groupBy("doc_id").agg(F.collect_set("value").alias("values"))
+        .join(sketches.select("doc_id", F.greatest("n_shingles", F.lit(500)).alias("size"), step.alias("step")), "doc_id")
+        .join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id"))
+        .select("doc_id", "size", "component", "values", F.explode(F.array("step", F.col("step") + 1)).alias("cell")), "long-list-members")
+    cells = members.select("doc_id", "size", "component", "cell", F.explode("values").alias("value"))
+    parts = cells.groupBy("value", "cell", "component").agg(F.count("*").alias("n"))
+    largest = (parts.groupBy("value", "cell").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
+               .where("parts > 1"))
+    outside = written(cells.alias("c").join(largest.alias("l"), (F.col("c.value") == F.col("l.value")) & (F.col("c.cell") == F.col("l.cell"))
+                                            & (F.col("component") != F.col("largest")))
+                      .select("c.value", "c.cell", "doc_id", "size", "component", "largest"), "outside-largest-groups")
+    # Members outside the largest groups meet each other in their lists, once where lists have the same ones.
     mark = F.sum(F.xxhash64("doc_id").cast("decimal(38,0)"))
-    wanted = (cells.groupBy("value", "cell")
-              .agg(F.sum(F.greatest("n_shingles", F.lit(500))).alias("n"), mark.alias("mark"), F.min("component").alias("low"), F.max("component").alias("high"))
-              .where("low < high").groupBy("n", "mark").agg(F.min(F.struct("value", "cell")).alias("first"))
-              .select("first.*", F.ceil(F.col("n") / BLOCK_SHINGLES).alias("blocks")))
-    open_lists = cells.join(wanted, ["value", "cell"]).withColumn("list", F.xxhash64("value", "cell"))
-    lists = open_lists.groupBy("doc_id").agg(F.collect_set("list").alias("lists"))  # as few as its rare values
-    units = (open_lists.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    once = (outside.groupBy("value", "cell").agg(F.sum("size").alias("n"), mark.alias("mark"), F.min("component").alias("low"), F.max("component").alias("high"))
+            .where("low < high").groupBy("n", "mark").agg(F.min(F.struct("value", "cell")).alias("first")).select("first.*"))
+    among = (outside.join(once, ["value", "cell"])
+             .select(F.xxhash64("value", "cell").alias("list"), "doc_id", "size", "component", F.lit(False).alias("inside")))
+    # They meet a largest group once, in however many lists they stand with it.
+    met = outside.select("doc_id", "size", "component", "cell", "largest").distinct()
+    whole = members.join(met.select("cell", F.col("largest").alias("component")).distinct(), ["cell", "component"])
+    unit = lambda group: F.xxhash64(F.lit("group"), group, "cell").alias("list")
+    against = (met.select(unit("largest"), "doc_id", "size", "component", F.lit(False).alias("inside"))
+               .union(whole.select(unit("component"), "doc_id", "size", "component", F.lit(True))))
+    meetings = written(among.union(against), "meetings")
+    blocks = meetings.groupBy("list").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
+    lists = among.groupBy("doc_id").agg(F.collect_set("list").alias("lists"))  # as few as its rare values
+    units = (meetings.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
              .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
              .select("list", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                     "block", "doc_id", "component")
-             .join(sketches.select("doc_id", "sketch").join(lists, "doc_id"), "doc_id")
-             .withColumn("earlier", F.expr("filter(lists, x -> x < list)")).drop("lists"))
+                     "block", "doc_id", "component", "inside")
+             .join(sketches.select("doc_id", "sketch").join(lists, "doc_id", "left"), "doc_id")
+             .withColumn("earlier", F.expr("filter(coalesce(lists, array()), x -> x < list)")).drop("lists"))
 
     def compare(unit: pa.Table) -> pa.Table:
         ids, component = unit["doc_id"].to_numpy(), unit["component"].to_numpy()
         ranks, sizes = _ranked(unit["sketch"].combine_chunks())
         earlier, _ = _ranked(unit["earlier"].combine_chunks())
+        inside = unit["inside"].to_numpy()
         apart = (component[:, None] != component[None, :]) & (ids[:, None] < ids[None, :])
+        if inside.any():
+            apart &= inside[:, None] != inside[None, :]
+            earlier = np.full((len(ids), 1), -1)
         if unit["i"][0] != unit["j"][0]:
             block = unit["block"].to_numpy()
             apart &= block[:, None] != block[None, :]
@@ -274,10 +296,10 @@ def _left_apart(shared: DataFrame, groups: DataFrame, sketches: DataFrame, docs:
     unit_key = ["list", "i", "j"]
     likely = written(units.groupBy(*unit_key).applyInArrow(
         compare, "list long, i long, j long, a long, b long"), "pairs-left-apart")
-    members = (likely.select(*unit_key, "a").union(likely.select(*unit_key, "b")).distinct()
-               .toDF("in_list", "in_i", "in_j", "doc_id"))
-    full = _full_sets(docs, members.select("doc_id").distinct())
-    return (likely.groupBy(*unit_key).cogroup(members.join(full, "doc_id").groupBy("in_list", "in_i", "in_j"))
+    paired = (likely.select(*unit_key, "a").union(likely.select(*unit_key, "b")).distinct()
+              .toDF("in_list", "in_i", "in_j", "doc_id"))
+    full = _full_sets(docs, paired.select("doc_id").distinct())
+    return (likely.groupBy(*unit_key).cogroup(paired.join(full, "doc_id").groupBy("in_list", "in_i", "in_j"))
             .applyInArrow(confirm, "a long, b long"))
 
 
