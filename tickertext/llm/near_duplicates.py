@@ -208,17 +208,35 @@ def _similar_sketches(sketches: np.ndarray, sizes: np.ndarray, earlier: np.ndarr
         joint = np.minimum(place[:, -1], SKETCH_SIZE)
         common = (again & (place <= SKETCH_SIZE)).sum(axis=1)
         likely = common >= similarity * joint - 5 * error * np.sqrt(joint)
-        yield i[likely], j[likely]
+        yield i[likely], j[likely], (common / np.maximum(joint, 1))[likely]
 
 
-def _left_apart(shared: DataFrame, groups: DataFrame, sketches: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+def _joining(left: np.ndarray, right: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Places of the pairs that join all groups which the pairs connect, the most similar pairs first."""
+    leader, kept = list(range(int(max(left.max(initial=-1), right.max(initial=-1))) + 1)), []
+
+    def top(group: int) -> int:
+        while leader[group] != group:
+            leader[group] = group = leader[leader[group]]
+        return group
+
+    for at in np.argsort(-shares, kind="stable").tolist():
+        a, b = top(int(left[at])), top(int(right[at]))
+        if a != b:
+            leader[a] = b
+            kept.append(at)
+    return np.array(kept, dtype=np.int64)
+
+
+def _left_apart(shared: DataFrame, groups: DataFrame, sketches: DataFrame, docs: DataFrame, similarity: float, every: bool) -> DataFrame:
     """Links (a, b) among members of long lists that are not in one group yet.
 
     Sizes of similar documents differ by less than one step of a logarithmic scale, so members meet in
     the cells of their own and the next step. Many lists hold about the same large group and a few others. Only
     the others are taken from each list; they are compared with each other there, and with the whole group once.
     What meets is cut into blocks of about ``BLOCK_SHINGLES``, and each two blocks are one unit of work: first
-    on sketches, then on the full sets of likely pairs.
+    on sketches, then on the full sets of likely pairs. Without ``every``, a unit only puts forward the likeliest
+    pairs that would join its groups, one fewer than it has groups; some links may then be left for a later call.
     """
     step = F.floor(F.log("n_shingles") / (-math.log(similarity) * (1 + 1e-9)))
     # A document stands in few lists: they are gathered first, so that joins see one row per document.
@@ -270,7 +288,12 @@ def _left_apart(shared: DataFrame, groups: DataFrame, sketches: DataFrame, docs:
             block = unit["block"].to_numpy()
             apart &= block[:, None] != block[None, :]
         found = list(_similar_sketches(ranks, sizes, earlier, apart, similarity))
-        a, b = (np.concatenate([ids[:0], *[ids[pair[side]] for pair in found]]) for side in (0, 1))
+        i, j = (np.concatenate([np.zeros(0, dtype=np.int64), *[pair[side] for pair in found]]) for side in (0, 1))
+        if not every and len(i):
+            group = np.unique(component, return_inverse=True)[1]
+            kept = _joining(group[i], group[j], np.concatenate([pair[2] for pair in found]))
+            i, j = i[kept], j[kept]
+        a, b = ids[i], ids[j]
         same = {key: pa.repeat(unit[key][0], len(a)) for key in unit_key}
         return pa.table({**same, "a": a, "b": b})
 
@@ -355,7 +378,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     pairs = written(_estimated(_candidates(shared), single, similarity), "likely-pairs")
     links = written(_confirmed(pairs, docs, similarity), "links")
     groups = connected_components(links)
-    groups = connected_components(groups.union(_left_apart(shared, groups, single, docs, similarity)))
+    for every in (False, True):
+        groups = connected_components(groups.union(_left_apart(shared, groups, single, docs, similarity, every)))
     named = copies.join(groups, copies["copy_of"] == groups["node"], "left").select(
         *whole_set, F.coalesce("component", "copy_of").alias("component_id"))
     out = sketches.select("doc_id", *whole_set).join(named, whole_set, "left")
