@@ -208,6 +208,9 @@ def _similar_sketches(sketches: np.ndarray, sizes: np.ndarray, earlier: np.ndarr
         joint = np.minimum(place[:, -1], SKETCH_SIZE)
         common = (again & (place <= SKETCH_SIZE)).sum(axis=1)
         likely = common >= similarity * joint - 5 * error * np.sqrt(joint)
+        # Sketches that are not full hold the whole sets, whose similarity is then known.
+        whole = (sizes[i] < SKETCH_SIZE) & (sizes[j] < SKETCH_SIZE)
+        likely = np.where(whole, again.sum(axis=1) >= similarity * place[:, -1] - 1e-9, likely)
         yield i[likely], j[likely], (common / np.maximum(joint, 1))[likely]
 
 
