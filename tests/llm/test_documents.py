@@ -174,3 +174,9 @@ def test_all_words_of_long_rated_texts_count(spark):
     rows = [(" ".join(words(i, 3000, 10 ** 6) + telling * (i % 2)), i % 2) for i in range(40)]
     model = fit_grader(spark.createDataFrame(rows, "text string, grade int"), steps=1)
     assert set(hashed_words(pa.array(telling), LETTERS).hashes) <= set(model.features)
+
+
+def test_small_sites_and_windows_line_ends(spark):
+    rows = [(1, "menu\r\n\r\none\r\n", "two pages"), (2, "menu\r\n\r\nother\r\n", "two pages"), (3, "menu\nalone", "one page")]
+    got = {r["doc_id"]: r["text"] for r in without_site_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {1: "\r\none\r\n", 2: "\r\nother\r\n", 3: "menu\nalone"}
