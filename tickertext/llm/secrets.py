@@ -21,7 +21,8 @@ PATTERNS = {
 # Structures that decoding confirms: signed web tokens, and keys in DER.
 CONFIRMED = ("signed_token", "encoded_key")
 KINDS = (*PATTERNS, *CONFIRMED)
-TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# Tokens begin where a word does, so that a long run of letters is searched once.
+TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 # DER sequences start with 0x30, which base64 writes as M; long ones may be broken into lines.
 ENCODED = re.compile(r"M[A-Za-z0-9+/]{39,}|30[0-9a-fA-F]{78,}")
 LINE = re.compile(r"(?:\r?\n)?([A-Za-z0-9+/]+)")
@@ -87,7 +88,7 @@ def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _encoded_key(text: str) -> bool:
-    """One DER sequence whose fields fit exactly and begin like those of a private or public key."""
+    """One DER sequence whose fields fit exactly and are those of a private key; signatures and public keys are no secrets."""
     text = re.sub(r"\s", "", text)
     try:
         data = bytes.fromhex(text) if text.startswith("30") else base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
@@ -95,10 +96,11 @@ def _encoded_key(text: str) -> bool:
         return False
     outer = _fields(data)
     inner = _fields(outer[0][1]) if outer and len(outer) == 1 and outer[0][0] == 0x30 else None
-    if not inner or len(inner) < 2:
+    if not inner or len(inner) < 2 or inner[0] not in ((0x02, b"\0"), (0x02, b"\1")):
         return False
-    # A version or modulus followed by numbers, strings or an algorithm; or an algorithm and its key bits.
-    return (inner[0][0] == 0x02 and inner[1][0] in (0x02, 0x04, 0x30)) or (inner[0][0] == 0x30 and inner[1][0] == 0x03)
+    # After the version: the key itself, an algorithm and the key, or at least five numbers.
+    tags = [tag for tag, _ in inner[1:]]
+    return tags[0] == 0x04 or tags[:2] == [0x30, 0x04] or (tags[:5] == [0x02] * 5)
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
