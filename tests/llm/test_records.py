@@ -1,8 +1,11 @@
 """Vectors, licences, archives, secrets and chats against brute force and exact round trips."""
 
 import base64
+import gzip
 import hashlib
 import json
+import os
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -136,3 +139,37 @@ def test_messages_without_a_conversation_id_are_one_conversation(spark):
     chats = formatted(reply_paths(conversation_messages(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))))
     got = {r["tree"]: [t["text"] for t in r["turns"]] for r in chats.select("tree", turns_in(F.col("transcript")).alias("turns")).collect()}
     assert got == {None: ["a", "b"], 1: ["c"]}
+
+
+def test_archives_of_other_crawlers(spark):
+    # A made-up archive with the headers that public crawls use.
+    http = "HTTP/1.1 200 OK\r\nX-Crawler-Content-Encoding: gzip\r\nContent-Type: text/html\r\n\r\n<p>plain"
+    records = [("warcinfo", "application/warc-fields", "software: test\r\n\r\nformat: WARC"), ("request", "application/http; msgtype=request", "GET / HTTP/1.1\r\n\r\n"),
+               ("response", "application/http; msgtype=response", http)]
+    path = scratch_path(spark, "crawl").removeprefix("file:")
+    os.makedirs(path)
+    with open(f"{path}/a.warc.gz", "wb") as file:  # one gzip member per record
+        for kind, content, body in records:
+            file.write(gzip.compress(f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Date: 2020-01-01T00:00:00Z\r\nContent-Type: {content}\r\n"
+                                     f"Content-Length: {len(body)}\r\n\r\n{body}\r\n\r\n".encode()))
+    register_warc(spark)
+    got = {r["record_type"]: bytes(r["payload"]).decode() for r in spark.read.format("warc").load(path).collect()}
+    assert got == {"warcinfo": records[0][2], "request": "", "response": "<p>plain"}
+    assert spark.read.format("warc").load(path).where("record_type = 'response'").count() == 1
+
+
+def test_signatures_and_public_keys_are_no_secrets():
+    # Made-up structures: a signature, two public keys, and private keys in the three usual layouts.
+    part = lambda tag, data: bytes([tag, len(data)]) + data
+    number = lambda size, first=7: part(2, bytes([first]) * size)
+    algorithm = part(0x30, part(6, b"\x2a\x03"))
+    public = [number(32) + number(32), algorithm + part(3, b"\0" * 33), number(40) + number(3)]
+    private = [number(1, 1) + part(4, b"k" * 32), number(1, 0) + algorithm + part(4, b"k" * 32), number(1, 0) + number(9) * 8]
+    text = lambda fields: f"x {base64.b64encode(part(0x30, fields)).decode()} y"
+    assert [len(find_secrets(text(fields))) for fields in public + private] == [0, 0, 0, 1, 1, 1]
+
+
+def test_long_runs_are_searched_once():
+    begun = time.monotonic()
+    assert find_secrets("eyJ" * 400_000) == []
+    assert time.monotonic() - begun < 5

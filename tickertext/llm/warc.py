@@ -14,6 +14,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,7 @@ def _record(values: dict) -> bytes:
     if values["record_type"] != "revisit":
         content = gzip.compress(values["payload"] or b"", 3, mtime=0)
         body = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\n\r\n" + content
-    lines = ["WARC/1.1"]
+    lines = ["WARC/1.1", f"WARC-Date: {datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}", "Content-Type: application/http"]
     for column, header in HEADERS.items():
         if values[column] is not None:
             lines.append(f"{header}: {' '.join(str(values[column]).splitlines())}")
@@ -76,9 +77,13 @@ def _headers(file) -> dict[str, str] | None:
     return found
 
 
-def _payload(body: bytes) -> bytes:
+def _payload(body: bytes, headers: dict[str, str]) -> bytes:
+    """The content of an HTTP message, decompressed; other records are their own payload."""
+    if not headers.get("content-type", "").lower().startswith("application/http"):
+        return body
     head, _, content = body.partition(b"\r\n\r\n")
-    return gzip.decompress(content) if b"content-encoding: gzip" in head.lower() else content
+    lines = [line.lower().replace(b" ", b"") for line in head.splitlines()]
+    return gzip.decompress(content) if b"content-encoding:gzip" in lines else content
 
 
 @dataclass
@@ -112,14 +117,14 @@ class WarcReader(DataSourceReader):
         lists = [x for x in names if x.rpartition("/")[2].startswith(FINISHED)]
         if lists:
             names = [f"{folder.rstrip('/')}/{name}" for x in lists for name in json.loads(system.open_input_stream(x).read())]
-        return [Archive(name) for name in sorted(names) if name.endswith(".warc")]
+        return [Archive(name) for name in sorted(names) if name.endswith((".warc", ".warc.gz"))]
 
     def read(self, partition: Archive) -> Iterator[tuple]:
         if partition is None or not partition.path:
             return
         system, _ = _file_system(self.folder)
         with system.open_input_file(partition.path) as raw:
-            file = io.BufferedReader(raw, 1 << 16)
+            file = io.BufferedReader(gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else raw, 1 << 16)
             while (found := _headers(file)) is not None:
                 values = {column: found.get(header.lower()) for column, header in HEADERS.items()}
                 size = int(found.get("content-length", 0))
@@ -128,7 +133,7 @@ class WarcReader(DataSourceReader):
                     continue
                 payload = None
                 if self.payloads and size:
-                    payload = _payload(file.read(size))
+                    payload = _payload(file.read(size), found)
                 else:
                     file.seek(size, 1)
                 length = values.pop("payload_bytes")
