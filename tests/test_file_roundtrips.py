@@ -81,19 +81,22 @@ def test_index_csv_files(spark, tmp_path):
     assert_same_rows(got, want)
 
 
-def test_forum_csv_round_trip(spark, odd_dir):
-    # Post and comment texts hold newlines, quotes and commas; the CSV readers declare the schema.
-    for name, reader in [("forum_posts", CF.read_forum_posts), ("forum_comments", CF.read_forum_comments)]:
-        rows = read_table(spark, odd_dir, name)
-        path = scratch_path(spark, name)
-        (rows.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-         .option("ignoreTrailingWhiteSpace", False).csv(path))
-        back = reader(spark, path)
-        # CSV cannot tell an empty string from a missing value.
+def test_stored_forum_files(spark, odd_dir, tmp_path):
+    # The good records of stored files, written as files again, give the same typed rows as record by record.
+    from tickertext.plans import stored_csv as S
+    records = S.split_records(spark.read.parquet(f"{odd_dir}/csv_files.parquet"))
+    for kind, reader in [("posts", CF.read_forum_posts), ("comments", CF.read_forum_comments)]:
+        good = records.where((F.col("folder") == kind) & F.col("reason").isNull() & F.col("record").isNotNull()).select("record_no", "record").collect()
+        header = ",".join(name for name, _ in CF.STORED_COLUMNS[kind])
+        (tmp_path / f"{kind}.csv").write_text("\n".join([header, *[r["record"] for r in good if r["record_no"] > 1]]) + "\n", encoding="utf-8", newline="")
+        got = reader(spark, str(tmp_path / f"{kind}.csv"))
+        want = S.typed_table(records, kind).drop("file_name", "record_no")
+
+        # The file reader takes an empty field for a missing value.
         def blank_to_null(df):
-            return df.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
-                               for c, t in df.dtypes])
-        assert_same_rows(blank_to_null(back), blank_to_null(rows).collect())
+            return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
+        assert got.where("created is not null").count() > 0
+        assert_same_rows(blank_to_null(got), blank_to_null(want).collect())
 
 
 def test_read_lines_recurses_and_keeps_every_line(spark, tmp_path):

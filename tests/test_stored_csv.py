@@ -2,7 +2,7 @@
 
 import csv
 import io
-from datetime import date
+from datetime import date, datetime
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -51,7 +51,11 @@ def test_files_are_reported_and_posts_counted(spark):
         ("comments", "empty.csv", 0, 0, 0, None, None), ("indices", "x.csv", 1, 1, 0, date(2016, 2, 29), date(2016, 2, 29)),
         ("feeds", "f.csv", 1, 1, 0, date(2012, 1, 1), date(2012, 1, 1))}
     tweet, = S.typed_table(records, "feeds").collect()
-    assert (tweet.id, tweet.favorites, tweet.text, tweet.geo) == (700000000000000001, None, "a, b", None)
+    assert (tweet.id, tweet.favorites, tweet.text, tweet.geo, tweet.date) == (700000000000000001, None, "a, b", None, datetime(2012, 1, 1, 23, 59, 59))
+    typed = lambda folder, column: [r[0] for r in S.typed_table(records, folder).orderBy("record_no").select(column).collect()]
+    assert typed("posts", "created") == [datetime(2015, 1, 2, 3, 4, 5), datetime(2015, 1, 2, 23), None, datetime(2015, 1, 3)]
+    assert typed("comments", "created") == [datetime(1970, 1, 1, 23, 59, 59), datetime(1969, 12, 31, 23, 59, 58, 500000)]
+    assert typed("indices", "date") == [date(2016, 2, 29)]
     assert {tuple(r) for r in S.post_record_stats(S.post_records(records)).collect()} == {
         ("day", "2015/01/02", 2, 2, 0, 4, 6), ("author", "ann", 1, 1, 0, 2, 3), ("author", "", 1, 1, 0, 2, 3),
         ("domain", "d.example", 2, 2, 0, 4, 6), ("bad", "", 4, None, None, None, None)}
@@ -61,7 +65,7 @@ def test_files_are_reported_and_posts_counted(spark):
 def test_every_record_is_loaded_or_set_apart(spark, odd_dir, tmp_path):
     out = str(tmp_path / "load")
     report = S.run_csv_collection_load(spark, odd_dir, out)
-    loaded = sum(spark.read.parquet(f"{out}/{folder}").count() for folder in S.COLUMNS)
+    loaded = sum(spark.read.parquet(f"{out}/{folder}").count() for folder in S.STORED_COLUMNS)
     set_apart = spark.read.parquet(f"{out}/quarantine").count()
     records = spark.read.parquet(f"{odd_dir}/csv_files.parquet").where("record_no > 1").count()
     assert loaded + set_apart == records == report.agg(F.sum("records")).first()[0]

@@ -9,27 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertext.functions.dates import parse_iso_date
+from tickertext.functions.dates import parse_iso_date, utc_day
 from tickertext.session import scratch_path
+from tickertext.sources.csv_files import STORED_COLUMNS, stored_time, stored_values
 from tickertext.sources.tables import table_path
 
-# Columns of the files of each folder, in file order, with their types.
-FOLDERS = {
-    "feeds": "username string, date string, retweets long, favorites long, text string, geo string, "
-             "mentions string, hashtags string, id long, permalink string",
-    "posts": "id string, title string, author string, text string, created string, likes string, ups long, "
-             "downs long, score long, url string, domain string, thumbnail string, fullname string, gilded long, "
-             "num_comments long, num_reports long, over_18 boolean, sub string",
-    "comments": "id string, post_id string, parent_id string, author string, text string, created double, "
-                "likes string, ups long, downs long, score long, sub string",
-    "indices": "date string, open double, high double, low double, close double, adj_close double, "
-               "volume long, last double",
-}
-COLUMNS = {folder: [c.split() for c in columns.split(", ")] for folder, columns in FOLDERS.items()}
-
-FEED_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z$"
-POST_TIME = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2} ([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]$"
-EPOCH_SECONDS = r"^-?[0-9]{1,11}(\.[0-9]*)?$"
 INTEGER = r"^[+-]?[0-9]+$"
 # Post columns that the statistics add up.
 NUMBERS = ["ups", "downs", "score", "num_comments"]
@@ -54,27 +38,24 @@ def csv_fields(record: Column) -> Column:
 
 
 def _field(folder: str, name: str) -> Column:
-    return F.get("fields", F.lit([c for c, _ in COLUMNS[folder]].index(name)))
+    return F.get("fields", F.lit([c for c, _ in STORED_COLUMNS[folder]].index(name)))
 
 
 def _post_day() -> Column:
-    created = _field("posts", "created")
-    return F.when(created.rlike(POST_TIME), F.try_to_date(F.substring_index(created, " ", 1), "yyyy/M/d"))
+    return utc_day(stored_time("posts", _field("posts", "created")))
 
 
 def _day() -> Column:
     """The UTC day a good record belongs to; null for a time that is not written as its files do, or impossible."""
-    seen, epoch = _field("feeds", "date"), _field("comments", "created")
-    return (F.when(F.col("folder") == "feeds", F.when(seen.rlike(FEED_TIME), parse_iso_date(F.substring(seen, 1, 10))))
+    return (F.when(F.col("folder") == "feeds", utc_day(stored_time("feeds", _field("feeds", "date"))))
             .when(F.col("folder") == "posts", _post_day())
-            .when(F.col("folder") == "comments", F.when(epoch.rlike(EPOCH_SECONDS), F.date_from_unix_date(
-                F.floor(epoch.try_cast("double") / 86400).cast("int"))))
+            .when(F.col("folder") == "comments", utc_day(stored_time("comments", _field("comments", "created"))))
             .when(F.col("folder") == "indices", parse_iso_date(_field("indices", "date"))))
 
 
 def split_records(records: DataFrame) -> DataFrame:
     """Adds ``fields`` and ``reason``: null for a good record, else 'quotes' or 'fields' (a wrong number of them)."""
-    expected = F.coalesce(*[F.when(F.col("folder") == f, len(c)) for f, c in COLUMNS.items()])
+    expected = F.coalesce(*[F.when(F.col("folder") == f, len(c)) for f, c in STORED_COLUMNS.items()])
     return records.withColumn("fields", csv_fields(F.col("record"))).withColumn(
         "reason", F.when(F.col("fields").isNull(), "quotes").when(~F.size("fields").eqNullSafe(expected), "fields"))
 
@@ -86,9 +67,8 @@ def _records(spark: SparkSession, base: str) -> DataFrame:
 
 def typed_table(records: DataFrame, folder: str) -> DataFrame:
     """Good records of one folder with its columns; a value that does not fit its type, and N/A in feeds, is null."""
-    value = lambda i: F.nullif(F.get("fields", F.lit(i)), F.lit("N/A")) if folder == "feeds" else F.get("fields", F.lit(i))
     return (records.where((F.col("folder") == folder) & (F.col("record_no") > 1) & F.col("reason").isNull())
-            .select("file_name", "record_no", *[value(i).try_cast(t).alias(c) for i, (c, t) in enumerate(COLUMNS[folder])]))
+            .select("file_name", "record_no", *stored_values(folder, lambda i: F.get("fields", F.lit(i)))))
 
 
 def file_report(records: DataFrame) -> DataFrame:
@@ -108,7 +88,7 @@ def _quarantine(bad: DataFrame, output: str) -> None:
 def run_csv_collection_load(spark: SparkSession, input_dir: str, output: str) -> DataFrame:
     """Load stored CSV files: one typed table per folder, the bad records, and a report per file."""
     records = _records(spark, input_dir)
-    for folder in COLUMNS:
+    for folder in STORED_COLUMNS:
         typed_table(records, folder).write.parquet(f"{output}/{folder}")
     _quarantine(records.where("record_no > 1 and reason is not null"), output)
     file_report(records).write.parquet(f"{output}/result")

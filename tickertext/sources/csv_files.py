@@ -8,12 +8,30 @@ these readers and queried from there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickertext.functions.dates import utc_iso_timestamp
-from tickertext.sources.tables import FORUM_COMMENTS, FORUM_POSTS
+from tickertext.functions.dates import epoch_to_timestamp, parse_iso_date, utc_iso_timestamp
+from tickertext.sources.text_files import read_lines
+
+# Columns of stored files by what they hold, in file order, with their types.
+STORED_FILES = {
+    "feeds": "username string, date timestamp, retweets long, favorites long, text string, geo string, "
+             "mentions string, hashtags string, id long, permalink string",
+    "posts": "id string, title string, author string, text string, created timestamp, likes string, ups long, "
+             "downs long, score long, url string, domain string, thumbnail string, fullname string, gilded long, "
+             "num_comments long, num_reports long, over_18 boolean, sub string",
+    "comments": "id string, post_id string, parent_id string, author string, text string, created timestamp, "
+                "likes string, ups long, downs long, score long, sub string",
+    "indices": "date date, open double, high double, low double, close double, adj_close double, "
+               "volume long, last double",
+}
+STORED_COLUMNS = {kind: [c.split() for c in columns.split(", ")] for kind, columns in STORED_FILES.items()}
+
+FEED_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z$"
+POST_TIME = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2} ([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]$"
+EPOCH_SECONDS = r"^-?[0-9]{1,11}(\.[0-9]*)?$"
 
 FEED_FILE = T.StructType([
     T.StructField("username", T.StringType()),
@@ -35,6 +53,29 @@ def _csv(spark: SparkSession, schema, header: bool = True):
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
 
 
+def stored_time(kind: str, text: Column) -> Column:
+    """The UTC time of a feed, post or comment; null if it is impossible or not written as its files do."""
+    if kind == "comments":
+        return F.when(text.rlike(EPOCH_SECONDS), epoch_to_timestamp(text.try_cast("double")))
+    if kind == "posts":
+        return F.when(text.rlike(POST_TIME), F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy/M/d H:m:sX")))
+    return F.when(text.rlike(FEED_TIME), F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
+
+
+def stored_values(kind: str, field) -> list[Column]:
+    """Typed columns of a stored file; ``field(i)`` is the text of column i. What does not fit its type, and N/A in feeds, is null."""
+    def typed(text: Column, to: str) -> Column:
+        text = F.nullif(text, F.lit("N/A")) if kind == "feeds" else text
+        return stored_time(kind, text) if to == "timestamp" else parse_iso_date(text) if to == "date" else text.try_cast(to)
+    return [typed(field(i), to).alias(name) for i, (name, to) in enumerate(STORED_COLUMNS[kind])]
+
+
+def _read_stored(spark: SparkSession, paths, kind: str) -> DataFrame:
+    names = [name for name, _ in STORED_COLUMNS[kind]]
+    raw = _csv(spark, ", ".join(f"{name} string" for name in names)).csv(paths)
+    return raw.select(*stored_values(kind, lambda i: F.col(names[i])))
+
+
 def read_tweet_feeds(spark: SparkSession, paths) -> DataFrame:
     """Tweet feed CSV files (header, 10 columns) as typed rows; ``feed`` is the file name stem.
 
@@ -92,13 +133,13 @@ def write_index_files(quotes: DataFrame, path: str) -> None:
 
 
 def read_forum_posts(spark: SparkSession, paths) -> DataFrame:
-    """Crawled post CSV files with the post table's columns, with a header."""
-    return _csv(spark, FORUM_POSTS).csv(paths)
+    """Stored post CSV files, with a header and times such as '2015/02/23 19:23:50', as typed rows."""
+    return _read_stored(spark, paths, "posts")
 
 
 def read_forum_comments(spark: SparkSession, paths) -> DataFrame:
-    """Crawled comment CSV files with the comment table's columns, with a header."""
-    return _csv(spark, FORUM_COMMENTS).csv(paths)
+    """Stored comment CSV files, with a header and times in epoch seconds, as typed rows."""
+    return _read_stored(spark, paths, "comments")
 
 
 def read_trend_dates(spark: SparkSession, path: str, invert: bool = False) -> DataFrame:
@@ -106,10 +147,10 @@ def read_trend_dates(spark: SparkSession, path: str, invert: bool = False) -> Da
 
     A date found in both lists keeps the rising weight (the first list wins).
     """
-    df = spark.read.text(path)
+    df = read_lines(spark, path, recursive=False)
     sign = -1 if invert else 1
     w = F.when(F.col("direction") == "rising", F.lit(sign)).otherwise(F.lit(-sign))
-    d = df.select(F.to_date(F.try_to_timestamp(F.trim("value"), F.lit("yyyy-MM-dd"))).alias("date"), w.alias("weight"),
+    d = df.select(F.to_date(F.try_to_timestamp(F.trim("line"), F.lit("yyyy-MM-dd"))).alias("date"), w.alias("weight"),
                   (F.col("direction") == "rising").alias("_first"))
     d = d.filter(F.col("date").isNotNull())
     return d.groupBy("date").agg(F.max_by("weight", "_first").cast("int").alias("weight"))

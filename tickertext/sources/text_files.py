@@ -25,8 +25,8 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFr
 
 def read_lines_in_order(spark: SparkSession, path: str, name: str = "line_no") -> DataFrame:
     """``line`` and its 1-based position across the part files of ``path`` in name order."""
-    df = spark.read.text(path).select(
-        F.col("value").alias("line"), F.col("_metadata.file_name").alias("_f"),
+    df = read_lines(spark, path, recursive=False).select(
+        "line", F.col("_metadata.file_name").alias("_f"),
         F.col("_metadata.file_block_start").alias("_b"), F.monotonically_increasing_id().alias("_m"))
     return rank_rows(df, ["_f", "_b", "_m"], name).drop("_f", "_b", "_m")
 
