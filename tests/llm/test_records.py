@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tickertext.llm.chats import conversation_messages, formatted, masked_text, reply_paths, turns_in
-from tickertext.llm.licences import licence_notices
+from tickertext.llm.licences import NOTICES, licence_notices
 from tickertext.llm.neighbours import nearest
 from tickertext.llm.secrets import find_secrets, secrets_in
 from tickertext.llm.warc import archived, register_warc
@@ -49,6 +49,41 @@ def test_licence_phrases_and_notices(spark):
         (9, [(0, "apache-2.0", False)]), (7, [(2, "gpl", True)])])
 
 
+def test_variants_of_licences_are_told_apart(spark):
+    # Made-up texts around the usual wording of licences.
+    cc = "This work is licensed under a Creative Commons Attribution"
+    texts = {
+        f"{cc} 4.0 International License": ["cc-by"], f"{cc}-NonCommercial-NoDerivatives 4.0": ["cc-by-nc-nd"],
+        f"{cc}-Non-Commercial 3.0": ["cc-by-nc"], f"{cc}-ShareAlike 4.0": ["cc-by-sa"], "CC BY-NC-SA": ["cc-by", "cc-by-nc-sa"],
+        "CC BY-NC CC BY-NC": ["cc-by", "cc-by-nc"] * 2,
+        "under the law under the law under the released under the MIT license": ["mit"],
+        "licensed under the Apache License, Version 1.1": ["apache-1.1"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+        "the above copyright notice and this permission notice appear in all copies.": ["isc"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl-2.0"],
+        "released under the MIT license or licensed under the Apache License, Version 2.0": ["mit", "apache-2.0"],
+        "released under the influence of the new license": []}
+    got = licence_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: [n["label"] for n in r["notices"]] for r in got} == dict(enumerate(texts.values()))
+
+
+def test_planted_notices_in_random_words(spark):
+    random = np.random.default_rng(6)
+    common = sorted({word for notice in NOTICES for word in notice.split()})
+    rows, want = [], {}
+    for i in range(60):
+        notice = list(NOTICES)[i % len(NOTICES)]
+        words = notice.split()
+        if i >= 30 and len(words) > 9:
+            words[4] = "changed"
+        before, after = ([str(random.choice(common)) if random.random() < 0.3 else f"w{random.integers(999)}" for _ in range(random.integers(40))] + ["x"]
+                         for _ in range(2))
+        rows.append((i, " ".join(before + words + ["x"] + after)))
+        want[i] = (len(before), len(before) + len(words), NOTICES[notice])
+    got = licence_notices(spark.createDataFrame(rows, "doc_id long, text string"), phrases={}).collect()
+    assert {r["doc_id"]: [(n["start"], n["end"], n["label"]) for n in r["notices"]] for r in got} == {i: [w] for i, w in want.items()}
+
+
 def test_archives_return_every_page(spark):
     long = "é" * 700
     rows = [(1, "http://a/1", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u\nv", long)]
