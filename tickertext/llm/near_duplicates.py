@@ -14,8 +14,9 @@ Long lists stay linear in their members:
   paired with ``PIVOTS`` members whose shingles are the most common ones: such a document is closest to
   the text that the others vary, so variants of one text meet in it.
 * What pivots leave apart is compared as well: members of a long list that are of similar size but
-  still in different groups meet in blocks of bounded size, sketch against sketch. Lists whose members
-  have all found each other, and lists with the same members as another, need no such pass.
+  still in different groups meet in blocks of bounded size, first sketch against sketch, then those with a
+  likely partner set against set. Pairs live only within such a task: what moves between tasks is a row per document
+  and block. Lists whose members have all found each other, and lists with the same members as another, need no such pass.
 """
 
 from __future__ import annotations
@@ -231,15 +232,14 @@ def _joining(left: np.ndarray, right: np.ndarray, shares: np.ndarray) -> np.ndar
     return np.array(kept, dtype=np.int64)
 
 
-def _left_apart(shared: DataFrame, groups: DataFrame, sketches: DataFrame, docs: DataFrame, similarity: float, every: bool) -> DataFrame:
+def _left_apart(shared: DataFrame, groups: DataFrame, sketches: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) among members of long lists that are not in one group yet.
 
     Sizes of similar documents differ by less than one step of a logarithmic scale, so members meet in
     the cells of their own and the next step. Many lists hold about the same large group and a few others. Only
     the others are taken from each list; they are compared with each other there, and with the whole group once.
     What meets is cut into blocks of about ``BLOCK_SHINGLES``, and each two blocks are one unit of work: first
-    on sketches, then on the full sets of likely pairs. Without ``every``, a unit only puts forward the likeliest
-    pairs that would join its groups, one fewer than it has groups; some links may then be left for a later call.
+    on sketches, then on the full sets of documents with a likely partner. A unit gives no more links than join its groups.
     """
     step = F.floor(F.log("n_shingles") / (-math.log(similarity) * (1 + 1e-9)))
     # A document stands in few lists: they are gathered first, so that joins see one row per document.
@@ -276,11 +276,13 @@ def _left_apart(shared: DataFrame, groups: DataFrame, sketches: DataFrame, docs:
              .select("list", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                      "block", "doc_id", "component", "inside")
              .join(sketches.select("doc_id", "sketch").join(lists, "doc_id", "left"), "doc_id")
-             .withColumn("earlier", F.expr("filter(coalesce(lists, array()), x -> x < list)")).drop("lists"))
+             .select("list", "i", "j", "block", "doc_id", "component", "inside",
+                     F.expr("filter(coalesce(lists, array()), x -> x < list)").alias("earlier"), "sketch"))
 
-    def compare(unit: pa.Table) -> pa.Table:
+    def likely(unit: pa.Table, sketch: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places of likely pairs of different groups, and their estimated similarity."""
         ids, component = unit["doc_id"].to_numpy(), unit["component"].to_numpy()
-        ranks, sizes = _ranked(unit["sketch"].combine_chunks())
+        ranks, sizes = _ranked(sketch)
         earlier, _ = _ranked(unit["earlier"].combine_chunks())
         inside = unit["inside"].to_numpy()
         apart = (component[:, None] != component[None, :]) & (ids[:, None] < ids[None, :])
@@ -291,42 +293,41 @@ def _left_apart(shared: DataFrame, groups: DataFrame, sketches: DataFrame, docs:
             block = unit["block"].to_numpy()
             apart &= block[:, None] != block[None, :]
         found = list(_similar_sketches(ranks, sizes, earlier, apart, similarity))
-        i, j = (np.concatenate([np.zeros(0, dtype=np.int64), *[pair[side] for pair in found]]) for side in (0, 1))
-        if not every and len(i):
-            group = np.unique(component, return_inverse=True)[1]
-            kept = _joining(group[i], group[j], np.concatenate([pair[2] for pair in found]))
-            i, j = i[kept], j[kept]
-        a, b = ids[i], ids[j]
-        same = {key: pa.repeat(unit[key][0], len(a)) for key in unit_key}
-        return pa.table({**same, "a": a, "b": b})
-
-    def confirm(pairs: pa.Table, members: pa.Table) -> pa.Table:
-        ids, lists = members["doc_id"].to_numpy(), members["shingles"].combine_chunks()
-        starts, sizes = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py(), np.diff(lists.offsets.to_numpy())
-        codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1].astype(np.int32)
-        order = np.argsort(ids)
-        a, b = (order[np.searchsorted(ids, pairs[side].to_numpy(), sorter=order)] for side in ("a", "b"))
+        return tuple(np.concatenate([np.zeros(0, dtype=kind), *[pair[side] for pair in found]]) for side, kind in enumerate((int, int, float)))
+
+    def with_partners(unit: pa.Table) -> pa.Table:
+        i, j, _ = likely(unit, unit["sketch"].combine_chunks())
+        return unit.drop_columns(["sketch"]).take(np.unique(np.concatenate([i, j])))
+
+    def confirm(unit: pa.Table) -> pa.Table:
+        sets = unit["shingles"].combine_chunks()
+        ends = sets.offsets.to_numpy() - sets.offsets[0].as_py()
+        starts, sizes, values = ends[:-1], np.diff(ends), sets.flatten().to_numpy()
+        # Sets are sorted, so that each begins with its sketch.
+        places, _ = ranges(starts, np.minimum(sizes, SKETCH_SIZE))
+        sketch = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *np.minimum(sizes, SKETCH_SIZE)]), pa.int32()), pa.array(values[places]))
+        a, b, shares = likely(unit, sketch)
+        codes = np.unique(values, return_inverse=True)[1].astype(np.int32)
         by_a = np.argsort(a, kind="stable")
-        a, b = a[by_a], b[by_a]
+        a, b, shares = a[by_a], b[by_a], shares[by_a]
         held, linked = np.zeros(len(codes) + 1, dtype=bool), np.zeros(len(a), dtype=bool)
         firsts = np.flatnonzero(np.diff(a, prepend=-1))
         for first, end in zip(firsts, [*firsts[1:], len(a)]):
-            own, others = codes[starts[a[first]]:starts[a[first]] + sizes[a[first]]], b[first:end]
+            own, others = codes[starts[a[first]]:ends[a[first] + 1]], b[first:end]
             held[own] = True
             places, owner = ranges(starts[others], sizes[others])
             common = np.bincount(owner, held[codes[places]], len(others))
             held[own] = False
             linked[first:end] = common >= similarity * (len(own) + sizes[others] - common)
-        return pa.table({"a": ids[a[linked]], "b": ids[b[linked]]})
+        a, b, shares = a[linked], b[linked], shares[linked]
+        group = np.unique(unit["component"].to_numpy(), return_inverse=True)[1]
+        joining, ids = _joining(group[a], group[b], shares), unit["doc_id"].to_numpy()
+        return pa.table({"a": ids[a[joining]], "b": ids[b[joining]]})
 
-    unit_key = ["list", "i", "j"]
-    likely = written(units.groupBy(*unit_key).applyInArrow(
-        compare, "list long, i long, j long, a long, b long"), "pairs-left-apart")
-    paired = (likely.select(*unit_key, "a").union(likely.select(*unit_key, "b")).distinct()
-              .toDF("in_list", "in_i", "in_j", "doc_id"))
-    full = _full_sets(docs, paired.select("doc_id").distinct())
-    return (likely.groupBy(*unit_key).cogroup(paired.join(full, "doc_id").groupBy("in_list", "in_i", "in_j"))
-            .applyInArrow(confirm, "a long, b long"))
+    key = ["list", "i", "j"]
+    members = written(units.groupBy(*key).applyInArrow(with_partners, units.drop("sketch").schema), "left-apart")
+    full = _full_sets(docs, members.select("doc_id").distinct())
+    return members.join(full, "doc_id").groupBy(*key).applyInArrow(confirm, "a long, b long")
 
 
 def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -381,8 +382,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     pairs = written(_estimated(_candidates(shared), single, similarity), "likely-pairs")
     links = written(_confirmed(pairs, docs, similarity), "links")
     groups = connected_components(links)
-    for every in (False, True):
-        groups = connected_components(groups.union(_left_apart(shared, groups, single, docs, similarity, every)))
+    groups = connected_components(groups.union(_left_apart(shared, groups, single, docs, similarity)))
     named = copies.join(groups, copies["copy_of"] == groups["node"], "left").select(
         *whole_set, F.coalesce("component", "copy_of").alias("component_id"))
     out = sketches.select("doc_id", *whole_set).join(named, whole_set, "left")
