@@ -11,13 +11,22 @@ from tickertext.llm.mixing import mixed_texts
 from tickertext.llm.near_duplicates import near_duplicate_groups
 from tickertext.llm.queries import BEST_GRADE, MIX_SHARE, SOURCE_WEIGHTS, rated_grader, table
 from tickertext.llm.site_lines import without_site_lines
+from tickertext.llm.tables import set_aside
 from tickertext.session import written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that more likely than not deserve the best grade."""
+    """Keep documents that more likely than not deserve the best grade.
+
+    Null and empty texts are judged like texts of unknown words. If no labelled document has the best grade, nothing
+    tells good documents from others, and all stay.
+    """
     model = rated_grader(docs, table(spark, sf_dir, "labels"))
-    return graded(docs, model, BEST_GRADE).where("tail_probability >= 0.5").select(*docs.columns)
+    if len(model.thresholds) < BEST_GRADE:
+        return docs
+    inner = set_aside(docs, "own")  # no column can clash with those of the grades
+    good = graded(inner, model, BEST_GRADE, f"own_{docs.columns.index('text')}").where("tail_probability >= 0.5")
+    return good.select(*inner.columns).toDF(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,9 +35,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep the first document of each group of near-duplicates.
+
+    Rows that repeat both id and text are one document; of those, and of groups, one row stays. Documents
+    without an id, and those without words, all stay.
+    """
     copies = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    # Only texts of repeated ids have to move.
+    repeated = written(kept.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    again = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(again)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
