@@ -202,9 +202,10 @@ def test_signatures_and_public_keys_are_no_secrets():
     private = [number(1, 1) + part(4, b"k" * 32), number(1, 0) + algorithm + part(4, b"k" * 32), number(1, 0) + number(9) * 8]
     text = lambda fields: f"x {base64.b64encode(part(0x30, fields)).decode()} y"
     assert [len(find_secrets(text(fields))) for fields in public + private] == [0, 0, 0, 1, 1, 1]
+    assert [len(find_secrets(text(fields).replace("x ", "TEAM/"))) for fields in public + private] == [0, 0, 0, 1, 1, 1]
 
 
 def test_long_runs_are_searched_once():
     begun = time.monotonic()
-    assert find_secrets("eyJ" * 400_000) == []
+    assert find_secrets("eyJ" * 400_000) == [] and find_secrets("MIIE" * 300_000) == []
     assert time.monotonic() - begun < 5

@@ -24,7 +24,10 @@ KINDS = (*PATTERNS, *CONFIRMED)
 # Tokens begin where a word does, so that a long run of letters is searched once.
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 # DER sequences start with 0x30, which base64 writes as M; long ones may be broken into lines.
-ENCODED = re.compile(r"M[A-Za-z0-9+/]{39,}|30[0-9a-fA-F]{78,}")
+ENCODED = re.compile(r"M(?=[A-Za-z0-9+/]{39})|30[0-9a-fA-F]{78,}")
+# A version number, the first field of every private key, and more bytes than the longest keys in use have.
+VERSIONS = (b"\x02\x01\x00", b"\x02\x01\x01")
+KEY_BYTES = 1 << 14
 LINE = re.compile(r"(?:\r?\n)?([A-Za-z0-9+/]+)")
 
 
@@ -62,14 +65,14 @@ def _base64_end(text: str, start: int) -> int | None:
 
     What follows may look like more data: without padding, nothing else tells a key from the next line.
     """
-    head = base64.b64decode(text[start:start + 8])
+    head = base64.b64decode(text[start:start + 12])
     more = head[1] & 0x7F if head[1] & 0x80 else 0
-    if head[0] != 0x30 or more > 4:
-        return None
     size = 2 + more + int.from_bytes(head[2:2 + more] if more else head[1:2], "big")
+    if head[0] != 0x30 or head[2 + more:5 + more] not in VERSIONS or size > KEY_BYTES:
+        return None
     left, at = -(-size * 4 // 3), start
     padding = -left % 4
-    while left > 0 and (line := LINE.match(text, at)):
+    while left > 0 and (line := LINE.match(text, at, at + left + 3)):
         left, at = left - len(line[1]), line.end()
     if left:
         return None
@@ -80,7 +83,7 @@ def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of every key in DER."""
     at = 0
     while match := ENCODED.search(text, at):
-        start, at = match.span()
+        start, at = match.span()  # a key may begin at a later M of the same run
         end = _base64_end(text, start) if text[start] == "M" else at
         if end and _encoded_key(text[start:end]):
             yield start, end
