@@ -26,6 +26,13 @@ def test_distinct_hashtags_within_five_percent(spark, sf_dir):
     assert all(abs(est[f] - exact[f]) <= 0.05 * exact[f] for f in exact)
 
 
+def test_few_distinct_hashtags_are_kept_and_counted_exactly(spark, tmp_path):
+    rows = spark.range(8000).selectExpr("cast(id % 8 as string) as feed", "concat('#t', id, ' #T', id) as text")
+    rows.write.parquet(str(tmp_path / "tweets.parquet"))
+    got = {r["feed"]: r["est"] for r in tweets.approx_distinct_hashtags_by_feed(spark, str(tmp_path)).collect()}
+    assert got == {str(feed): 1000 for feed in range(8)}
+
+
 def test_heavy_hitters(spark, sf_dir):
     counts = {r["term"]: r["n"] for r in hashtag_counts(read_table(spark, sf_dir, "tweets")).collect()}
     total = sum(counts.values())
