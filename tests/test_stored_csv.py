@@ -4,6 +4,7 @@ import csv
 import io
 from datetime import date, datetime
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -62,6 +63,15 @@ def test_files_are_reported_and_posts_counted(spark):
     assert [tuple(r) for r in S.post_record_stats(S.post_records(records.limit(0))).collect()] == [("bad", "", 0, None, None, None, None)]
 
 
+@pytest.mark.parametrize("run, last", [(S.run_post_csv_stats, "post_record_stats"), (S.run_csv_collection_load, "file_report")])
+def test_records_are_split_once(spark, odd_dir, tmp_path, monkeypatch, run, last):
+    read, made = [], {name: getattr(S, name) for name in ("_quarantine", last)}
+    for name in made:
+        monkeypatch.setattr(S, name, lambda records, *more, name=name: read.extend(records.inputFiles()) or made[name](records, *more))
+    run(spark, odd_dir, str(tmp_path / "out"))
+    assert read and not [path for path in read if "csv_files" in path]
+
+
 def test_every_record_is_loaded_or_set_apart(spark, odd_dir, tmp_path):
     out = str(tmp_path / "load")
     report = S.run_csv_collection_load(spark, odd_dir, out)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertext.functions.dates import parse_iso_date, utc_day
-from tickertext.session import scratch_path
+from tickertext.session import scratch_path, written
 from tickertext.sources.csv_files import STORED_COLUMNS, stored_time, stored_values
 from tickertext.sources.tables import table_path
 
@@ -34,7 +34,7 @@ def csv_fields(record: Column) -> Column:
     plain = F.transform(pieces, lambda p, i: F.when(i % 2 == 1, p).when((p == "") & (i > 0) & (i < last), '"')
                         .otherwise(F.replace(p, F.lit(","), F.lit("\u0001\u0003"))))
     fields = F.transform(F.split(F.array_join(plain, ""), "\u0001\u0003"), lambda f: F.replace(f, F.lit("\u0001\u0002"), F.lit("\u0001")))
-    return F.when((last % 2 == 0) & ~misplaced, fields)
+    return F.when(~F.contains(record, F.lit('"')), F.split(record, ",")).when((last % 2 == 0) & ~misplaced, fields)
 
 
 def _field(folder: str, name: str) -> Column:
@@ -65,6 +65,11 @@ def _records(spark: SparkSession, base: str) -> DataFrame:
                          .parquet(table_path(base, "csv_files")))
 
 
+def _split_once(records: DataFrame, name: str) -> DataFrame:
+    """Write split records, so that no later step splits them again; only bad ones keep their text."""
+    return written(records.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record"))), name)
+
+
 def typed_table(records: DataFrame, folder: str) -> DataFrame:
     """Good records of one folder with its columns; a value that does not fit its type, and N/A in feeds, is null."""
     return (records.where((F.col("folder") == folder) & (F.col("record_no") > 1) & F.col("reason").isNull())
@@ -87,7 +92,7 @@ def _quarantine(bad: DataFrame, output: str) -> None:
 
 def run_csv_collection_load(spark: SparkSession, input_dir: str, output: str) -> DataFrame:
     """Load stored CSV files: one typed table per folder, the bad records, and a report per file."""
-    records = _records(spark, input_dir)
+    records = _split_once(_records(spark, input_dir), "csv-records")
     for folder in STORED_COLUMNS:
         typed_table(records, folder).write.parquet(f"{output}/{folder}")
     _quarantine(records.where("record_no > 1 and reason is not null"), output)
@@ -97,14 +102,13 @@ def run_csv_collection_load(spark: SparkSession, input_dir: str, output: str) ->
 
 def post_records(records: DataFrame) -> DataFrame:
     """Data records of post files with what the statistics need; ``reason`` also names unusable numbers and times."""
-    numbers = {c: _field("posts", c) for c in NUMBERS}
-    usable = lambda c: F.coalesce(c.rlike(INTEGER) & c.try_cast("long").isNotNull(), F.lit(False))
-    reason = F.coalesce("reason", *[F.when(~usable(c), name) for name, c in numbers.items()],
-                        F.when(_post_day().isNull(), "created"))
-    return (records.where("folder = 'posts' and record_no > 1")
-            .select("folder", "file_name", "record_no", "record", reason.alias("reason"), _post_day().alias("day"),
-                    _field("posts", "author").alias("author"), _field("posts", "domain").alias("domain"),
-                    *[c.try_cast("long").alias(name) for name, c in numbers.items()]))
+    number = lambda c: F.when(c.rlike(INTEGER), c.try_cast("long"))
+    posts = (records.where("folder = 'posts' and record_no > 1")
+             .select("folder", "file_name", "record_no", "record", "reason", _post_day().alias("day"),
+                     _field("posts", "author").alias("author"), _field("posts", "domain").alias("domain"),
+                     *[number(_field("posts", c)).alias(c) for c in NUMBERS]))
+    return posts.withColumn("reason", F.coalesce("reason", *[F.when(F.col(c).isNull(), c) for c in NUMBERS],
+                                                 F.when(F.col("day").isNull(), "created")))
 
 
 def post_record_stats(posts: DataFrame) -> DataFrame:
@@ -121,7 +125,7 @@ def post_record_stats(posts: DataFrame) -> DataFrame:
 
 def run_post_csv_stats(spark: SparkSession, input_dir: str, output: str) -> DataFrame:
     """Post statistics from stored post files: a CSV section with a header per dimension, and the bad records."""
-    posts = post_records(_records(spark, input_dir))
+    posts = _split_once(post_records(_records(spark, input_dir)), "post-records")
     _quarantine(posts.where("reason is not null"), output)
     post_record_stats(posts).write.parquet(f"{output}/result")
     result = spark.read.parquet(f"{output}/result")
