@@ -30,7 +30,7 @@ from tickertext.session import scratch_path, written
 DISCOUNTED = 5
 COMMON_SHARE = 1e-6
 # Words gathered before they are counted or sent on, and words per part of a table.
-GATHERED = 1 << 22
+GATHERED = 1 << 20
 PART_WORDS = 1 << 22
 BEFORE, AFTER = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 CONTEXT = np.uint64(0xD1342543DE82EF95)
