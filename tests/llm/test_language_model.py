@@ -3,7 +3,10 @@
 import math
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickertext.llm import language_model as lm
@@ -77,3 +80,24 @@ def test_without_training_texts_every_word_is_unknown(spark):
     got = lm.scored(rows, lm.fit_language_model(rows.limit(0), 2)).collect()
     assert sorted((r["doc_id"], r["n_tokens"], r["n_known"], r["score"]) for r in got) == [(1, 3, 0, 0.0), (2, 1, 0, 0.0)]
     assert lm.scored(rows.limit(0), lm.fit_language_model(rows, 2)).count() == 0
+
+
+def test_texts_ask_one_share_of_the_tables_at_a_time():
+    texts = pa.RecordBatch.from_pydict({"doc_id": list(range(50)), "text": [" ".join(f"w{i * j}" for j in range(40)) for i in range(50)]})
+    nothing = [np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), np.zeros(0)]
+    asked = [0] * lm.SHARES
+    for share in range(lm.SHARES):
+        for rows in lm._asked(2, 8, SimpleNamespace(value=[nothing, nothing]), share)([texts]):
+            asked[share] += sum(len(keys) // 8 for keys in rows.column("keys").to_pylist() if keys)
+    # Each text asks for 41 pairs, and for 41 words and its start.
+    assert sum(asked) == 50 * (41 + 42) and max(asked) < 0.7 * sum(asked)
+
+
+def test_answers_for_many_texts_share_rows():
+    ids = np.arange(1000)
+    asked = pa.table({"part": [0], "level": [-1], "texts": [ids.tobytes()], "sizes": pa.array([None], pa.binary()),
+                      "keys": pa.array([None], pa.binary()), "sums": [np.ones((4, 1000)).tobytes()]})
+    answers = lm._answered(3)(asked, pa.table({"level": pa.array([], pa.int64())}))
+    assert len(answers) == 3
+    sums = lm._text_sums(pa.concat_tables([answers, answers])).to_pydict()
+    assert sums["doc_id"] == ids.tolist() and set(sums["n_tokens"]) == {2} and set(sums["score"]) == {2.0}

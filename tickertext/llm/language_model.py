@@ -10,7 +10,8 @@ lengths: of ``log B`` for each context and ``log P(gram) - log B(context) - log
 gram. The stored tables hold these terms by gram, so a text asks for one number per word and length.
 
 Grams are known by 64-bit hashes. Those that make up a millionth of all words or more are at most a million,
-and go to every task; all others are looked up in parts of bounded size.
+and go to every task; all others are counted and looked up in parts of bounded size. Texts ask one share of the
+parts after another, so that only that share's words lie on disk.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ COMMON_SHARE = 1e-6
 # Words gathered before they are counted or sent on, and words per part of a table.
 GATHERED = 1 << 20
 PART_WORDS = 1 << 22
+# Counting a gram takes several times the memory of looking one up.
+COUNTED_WORDS = 1 << 19
+# Texts are read this many times to be scored; each time takes as much less disk.
+SHARES = 2
 BEFORE, AFTER = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 CONTEXT = np.uint64(0xD1342543DE82EF95)
 
@@ -100,23 +105,107 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def _counted(length: int, order: int):
-    def count(batches):
-        for _, _, spoken, grams in _texts(batches, order):
-            at = np.flatnonzero(spoken)
-            keys, first, counts = np.unique(grams[length - 1][at], return_index=True, return_counts=True)
-            columns = {"key": _signed(keys)}
-            if length > 1:
-                shorter = grams[length - 2]
-                columns = {"context": _signed(shorter[at[first] - 1]), "shorter": _signed(shorter[at[first]])}
-            yield pa.RecordBatch.from_pydict({**columns, "count": pa.array(counts.astype(np.int64))})
-    return count
+def _counted(batches):
+    for _, _, spoken, grams in _texts(batches, 1):
+        keys, counts = np.unique(grams[0][spoken], return_counts=True)
+        yield pa.RecordBatch.from_pydict({"key": _signed(keys), "count": pa.array(counts.astype(np.int64))})
+
+
+def _common(table: DataFrame, least: float, columns: list[str]) -> list[np.ndarray]:
+    """Keys, in order, and other columns of the grams seen ``least`` times or more: at most a million."""
+    rows = table.where(F.col("count") >= least).select("key", *columns).toPandas()
+    rows = rows.assign(key=rows["key"].to_numpy(np.int64).view(np.uint64)).sort_values("key")
+    return [rows[name].to_numpy() for name in ("key", *columns)]
+
+
+def _part(keys: np.ndarray, parts: int) -> np.ndarray:
+    return ((keys >> np.uint64(20)) % np.uint64(parts)).astype(np.min_scalar_type(parts))  # small numbers sort faster
+
+
+def _dealt(keys: np.ndarray, parts: int):
+    """Places of the keys of each part, in their order."""
+    part = _part(keys, parts)
+    order = np.argsort(part, kind="stable")
+    for places in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+        if len(places):
+            yield int(part[places[0]]), places
+
+
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    """Places where another value begins."""
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)])
+
+
+def _neighbours(shorter: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """An order that brings together nearly all equal grams, and those with equal last words, which then take little space.
+
+    Places are sorted as the last bits of the values, as sorting places by other values takes ten times as long.
+    """
+    place = len(keys).bit_length()
+    half = (64 - place) // 2
+    values = (shorter >> np.uint64(64 - half)) << np.uint64(64 - half) | (keys >> np.uint64(half + place)) << np.uint64(place)
+    return (np.sort(values | np.arange(len(keys), dtype=np.uint64)) & np.uint64((1 << place) - 1)).astype(np.int64)
+
+
+def _found(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(places in ``wanted``, places in ``known``, which is in order) of every value that is known."""
+    entry = np.minimum(np.searchsorted(known, wanted), max(len(known) - 1, 0))
+    found = np.flatnonzero(known[entry] == wanted) if len(known) else np.zeros(0, dtype=np.int64)
+    return found, entry[found]
 
 
-def _gram_counts(texts: DataFrame, length: int, order: int) -> DataFrame:
-    keys = ["key"] if length == 1 else ["context", "shorter"]
-    rows = texts.mapInArrow(_counted(length, order), ", ".join(f"{key} long" for key in [*keys, "count"]))
-    return rows.groupBy(*keys).agg(F.sum("count").alias("count"))
+def _joined_up(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.column(name).to_pylist()), dtype=kind)
+
+
+def _dealt_grams(length: int, parts: int, common):
+    """Grams by the part that has the gram without its first word, or by their own hash where every task knows that one."""
+    def deal(batches):
+        lookup = Lookup(common.value[0])
+        for _, _, spoken, grams in _texts(batches, length):
+            at = np.flatnonzero(spoken)
+            at = at[_neighbours(grams[length - 2][at], grams[length - 1][at])]
+            first = _firsts(grams[length - 1][at])
+            counts, at = np.diff(first, append=len(at)), at[first]
+            keys, contexts, shorter = grams[length - 1][at], grams[length - 2][at - 1], grams[length - 2][at]
+            home, known = shorter.copy(), lookup.find(shorter)[0]
+            home[known] = keys[known]
+            dealt = list(_dealt(home, parts))
+            yield pa.RecordBatch.from_pydict({
+                "part": pa.array([part for part, _ in dealt], pa.int64()),
+                **{name: pa.array([values[places].tobytes() for _, places in dealt], pa.binary())
+                   for name, values in (("contexts", contexts), ("shorter", shorter), ("counts", counts.astype(np.int32)))}})
+    return deal
+
+
+def _totals(common):
+    """Distinct grams of one part with their counts and the probability of the gram without its first word."""
+    def total(grams: pa.Table, table: pa.Table) -> pa.Table:
+        contexts, shorter = (_joined_up(grams, name, np.uint64) for name in ("contexts", "shorter"))
+        keys, counts = joined(contexts, shorter), _joined_up(grams, "counts", np.int32)
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = _firsts(keys)
+        counts = np.add.reduceat(counts[order], first, dtype=np.int64) if len(first) else np.zeros(0, dtype=np.int64)
+        keys, contexts, shorter = keys[first], contexts[order[first]], shorter[order[first]]
+        log_p = np.zeros(len(keys))
+        rare = _joined_up(table, "keys", np.uint64)
+        by_key = np.argsort(rare)
+        for known, values in (common.value, (rare[by_key], _joined_up(table, "weights", np.float64)[by_key])):
+            found, entry = _found(known, shorter)
+            log_p[found] = values[entry]
+        order = np.argsort(contexts)
+        return pa.table({"key": _signed(keys[order]), "context": _signed(contexts[order]), "count": counts[order], "shorter_log_p": log_p[order]})
+    return total
+
+
+def _gram_counts(texts: DataFrame, length: int, level: DataFrame, parts: int, least: float) -> DataFrame:
+    """Count grams of two words or more; ``level`` has those of one word less."""
+    common = texts.sparkSession.sparkContext.broadcast(_common(level, least, ["log_p"]))
+    rare = level.where(F.col("count") < least).select("key", "count", F.col("log_p").alias("weight"))
+    grams = texts.mapInArrow(_dealt_grams(length, parts, common), "part long, contexts binary, shorter binary, counts binary")
+    return grams.groupBy("part").cogroup(rare.mapInArrow(_packed_table(length - 2, parts), PACKED).groupBy("part")).applyInArrow(
+        _totals(common), "key long, context long, count long, shorter_log_p double")
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -141,13 +230,6 @@ def _matched(rows: DataFrame, table: DataFrame, key: str, size: str, least: floa
     return rows.join(common, key).unionByName(rare)
 
 
-def _with_keys(batches):
-    for batch in batches:
-        context, shorter = (batch.column(name).to_numpy(zero_copy_only=False).view(np.uint64) for name in ("context", "shorter"))
-        yield pa.RecordBatch.from_arrays([_signed(joined(context, shorter)), *map(batch.column, ("count", "log_p", "weight"))],
-                                         ["key", "count", "log_p", "weight"])
-
-
 def fit_language_model(texts: DataFrame, order: int = 3) -> LanguageModel:
     """Learn from all rows of ``texts`` (``doc_id``, ``text``) how likely a word is after ``order`` - 1 others.
 
@@ -157,7 +239,8 @@ def fit_language_model(texts: DataFrame, order: int = 3) -> LanguageModel:
     """
     texts, spark = texts.select("doc_id", "text"), texts.sparkSession
     with _freed_shuffles(spark):
-        counts = written(_gram_counts(texts, 1, order), "word-counts")
+        counts = texts.mapInArrow(_counted, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+        counts = written(counts, "word-counts")
         tokens, words = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         kept = _kept(_discounts(counts))
         share = counts.agg(F.sum(kept)).first()[0] or 0.0
@@ -165,13 +248,12 @@ def fit_language_model(texts: DataFrame, order: int = 3) -> LanguageModel:
         unknown = float(np.log10(1 - share / total))
         log_p = F.log10(kept / total)
         level, levels, least = counts.select("key", "count", log_p.alias("log_p"), log_p.alias("weight")), [], max(1.0, COMMON_SHARE * tokens)
+        parts = max(1, -(-tokens // COUNTED_WORDS))
         for length in range(2, order + 1):
             path = scratch_path(spark, "gram-counts")
-            _gram_counts(texts, length, order).write.parquet(path)
+            _gram_counts(texts, length, level, parts, least).write.parquet(path)
             grams = spark.read.parquet(path)
-            kept = _kept(_discounts(grams))
-            known = level.select(F.col("key").alias("shorter"), F.col("count").alias("shorter_count"), F.col("log_p").alias("shorter_log_p"))
-            grams = _matched(grams, known, "shorter", "shorter_count", least).withColumn("kept", kept)
+            grams = grams.withColumn("kept", _kept(_discounts(grams)))
             contexts = grams.groupBy("context").agg(F.sum("count").alias("seen"), F.sum("kept").alias("share"),
                                                     F.sum(F.pow(F.lit(10.0), "shorter_log_p")).alias("covered"))
             contexts = contexts.withColumn("total", F.col("seen") + (F.col("share") == F.col("seen")).cast("int"))
@@ -179,8 +261,8 @@ def fit_language_model(texts: DataFrame, order: int = 3) -> LanguageModel:
             contexts = written(contexts.select("context", "seen", "total", backoff.alias("backoff")), "contexts")
             grams = _matched(grams, contexts, "context", "seen", least).withColumn("log_p", F.log10(F.col("kept") / F.col("total")))
             grams = grams.withColumn("weight", F.col("log_p") - F.col("backoff") - F.col("shorter_log_p"))
-            longer = written(grams.select("context", "shorter", "count", "log_p", "weight")
-                             .mapInArrow(_with_keys, "key long, count long, log_p double, weight double"), "grams")
+            # Only longer grams need the probability itself.
+            longer = written(grams.select("key", "count", "weight", *["log_p"] * (length < order)), "grams")
             # Starts of texts are contexts without being words themselves.
             both = level.join(contexts.withColumnRenamed("context", "key"), "key", "full")
             weight = F.coalesce("weight", F.lit(0.0)) + F.coalesce("backoff", F.lit(0.0))
@@ -196,13 +278,7 @@ def _remove(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def _dealt(keys: np.ndarray, parts: int):
-    """Places of the keys of each part, in their order."""
-    part = ((keys >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    for places in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-        if len(places):
-            yield int(part[places[0]]), places
+PACKED = "part long, level long, keys binary, counts binary, weights binary"
 
 
 def _packed_table(level: int, parts: int):
@@ -235,11 +311,12 @@ def _sums(owner: np.ndarray, n: int, counts: np.ndarray, weights: np.ndarray, le
 
 
 SUMS = "doc_id long, n_tokens long, n_known double, base double, score double"
+ANSWERED = "part long, texts binary, sums binary"
 ASKED = "part long, level long, texts binary, sizes binary, keys binary, sums binary"
 
 
-def _asked(order: int, parts: int, common):
-    """What texts ask of each part of the tables, and what the common grams already give."""
+def _asked(order: int, parts: int, common, share: int):
+    """What texts ask of each part in a share of the tables, and what the common grams of that share already give."""
     def ask(batches):
         tables = [(Lookup(keys), *values) for keys, *values in common.value]
         for number, (ids, owner, spoken, grams) in enumerate(_texts(batches, order)):
@@ -247,6 +324,7 @@ def _asked(order: int, parts: int, common):
             total, rows = np.zeros((3, len(ids))), []
             for level, (lookup, counts, weights) in enumerate(tables):
                 at = np.flatnonzero(spoken | begins if level < order - 1 else spoken)
+                at = at[_part(grams[level][at], parts) % SHARES == share]
                 keys, texts = grams[level][at], owner[at]
                 found, entry = lookup.find(keys)
                 total += _sums(texts[found], len(ids), counts[entry], weights[entry], level)
@@ -257,7 +335,7 @@ def _asked(order: int, parts: int, common):
                     # Places keep the order of texts, so each text's share is one run.
                     own, sizes = np.unique(texts[places], return_counts=True)
                     rows.append((part, level, ids[own].tobytes(), sizes.astype(np.int32).tobytes(), keys[places].tobytes(), None))
-            n_tokens = np.bincount(owner[spoken], minlength=len(ids)).astype(float)
+            n_tokens = np.bincount(owner[spoken], minlength=len(ids)) * float(share == 0)
             rows.append((number % parts, -1, ids.tobytes(), None, None, np.concatenate([n_tokens[None], total]).tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int64()] * 2 + [pa.binary()] * 4)],
@@ -265,9 +343,14 @@ def _asked(order: int, parts: int, common):
     return ask
 
 
-def _answered(asked: pa.Table, table: pa.Table) -> pa.Table:
+def _added(texts: list[np.ndarray], sums: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct texts and what they have in all."""
+    own, place = np.unique(np.concatenate(texts), return_inverse=True)
+    return own, np.stack([np.bincount(place, values, len(own)) for values in np.concatenate(sums, axis=1)])
+
+
+def _answers(asked: pa.Table, table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Sums for all texts that ask one part of the tables."""
-    joined_up = lambda rows, name, kind: np.frombuffer(b"".join(rows.column(name).to_pylist()), dtype=kind)
     texts, sums = [np.zeros(0, dtype=np.int64)], [np.zeros((4, 0))]
     for level in np.unique(asked.column("level").to_numpy()):
         at_level = lambda rows: rows.filter(pa.array(rows.column("level").to_numpy() == level))
@@ -278,20 +361,32 @@ def _answered(asked: pa.Table, table: pa.Table) -> pa.Table:
                 sums.append(np.frombuffer(values).reshape(4, -1))
             continue
         there = at_level(table)
-        keys = joined_up(there, "keys", np.uint64)
+        keys = _joined_up(there, "keys", np.uint64)
         order = np.argsort(keys)
-        keys, counts, weights = keys[order], joined_up(there, "counts", np.int64)[order], joined_up(there, "weights", np.float64)[order]
+        keys, counts, weights = keys[order], _joined_up(there, "counts", np.int64)[order], _joined_up(there, "weights", np.float64)[order]
         for ids, sizes, wanted in zip(*(rows.column(name).to_pylist() for name in ("texts", "sizes", "keys"))):
             ids, sizes, wanted = np.frombuffer(ids, dtype=np.int64), np.frombuffer(sizes, dtype=np.int32), np.frombuffer(wanted, dtype=np.uint64)
-            entry = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-            found = np.flatnonzero(keys[entry] == wanted) if len(keys) else np.zeros(0, dtype=np.int64)
-            entry = entry[found]
+            found, entry = _found(keys, wanted)
             texts.append(ids)
             values = _sums(np.repeat(np.arange(len(ids)), sizes)[found], len(ids), counts[entry], weights[entry], int(level))
             sums.append(np.concatenate([np.zeros((1, len(ids))), values]))
-    texts, sums = np.concatenate(texts), np.concatenate(sums, axis=1)
-    own, place = np.unique(texts, return_inverse=True)
-    n_tokens, n_known, base, score = (np.bincount(place, values, len(own)).astype(float) for values in sums)
+    return _added(texts, sums)
+
+
+def _answered(parts: int):
+    """Sums from one part of the tables, many texts in one row: a text asks most parts."""
+    def answer(asked: pa.Table, table: pa.Table) -> pa.Table:
+        texts, sums = _answers(asked, table)
+        dealt = list(_dealt(mixed(texts.view(np.uint64)), parts))
+        return pa.table({"part": pa.array([part for part, _ in dealt], pa.int64()),
+                         "texts": pa.array([texts[at].tobytes() for _, at in dealt], pa.binary()),
+                         "sums": pa.array([sums[:, at].tobytes() for _, at in dealt], pa.binary())})
+    return answer
+
+
+def _text_sums(answered: pa.Table) -> pa.Table:
+    texts = [np.frombuffer(ids, dtype=np.int64) for ids in answered.column("texts").to_pylist()]
+    own, (n_tokens, n_known, base, score) = _added(texts, [np.frombuffer(sums).reshape(4, -1) for sums in answered.column("sums").to_pylist()])
     return pa.table({"doc_id": own, "n_tokens": n_tokens.astype(np.int64), "n_known": n_known, "base": base, "score": score})
 
 
@@ -307,20 +402,20 @@ def scored(texts: DataFrame, model: LanguageModel) -> DataFrame:
     # A word not found has the probability of an unknown one; those found make up for the difference.
     shift = lambda level: F.col("weight") - F.when(F.col("count") > 0, model.unknown if level == 0 else 0.0).otherwise(0.0)
     levels = [table.select("key", "count", shift(level).alias("weight")) for level, table in enumerate(model.levels)]
-    common = []
-    for table in levels:
-        rows = table.where(F.col("count") >= least).toPandas()  # at most a million
-        rows = rows.assign(key=rows["key"].to_numpy(np.int64).view(np.uint64)).sort_values("key")
-        common.append([rows[name].to_numpy() for name in ("key", "count", "weight")])
-    packed = None
-    for level, table in enumerate(levels):
-        rows = table.where(F.col("count") < least).mapInArrow(
-            _packed_table(level, parts), "part long, level long, keys binary, counts binary, weights binary")
-        packed = rows if packed is None else packed.union(rows)
-    texts = texts.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    asked = texts.mapInArrow(_asked(order, parts, spark.sparkContext.broadcast(common)), ASKED)
-    sums = asked.groupBy("part").cogroup(packed.groupBy("part")).applyInArrow(_answered, SUMS)
-    sums = sums.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base", "score")])
+    common = spark.sparkContext.broadcast([_common(table, least, ["count", "weight"]) for table in levels])
+    texts, found = texts.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text"), None
+    with _freed_shuffles(spark):
+        for share in range(min(SHARES, parts)):
+            packed = None
+            for level, table in enumerate(levels):
+                rows = table.where((F.col("count") < least) & (F.shiftrightunsigned("key", 20) % parts % SHARES == share))
+                rows = rows.mapInArrow(_packed_table(level, parts), PACKED)
+                packed = rows if packed is None else packed.union(rows)
+            asked = texts.mapInArrow(_asked(order, parts, common, share), ASKED)
+            answered = asked.groupBy("part").cogroup(packed.groupBy("part")).applyInArrow(_answered(parts), ANSWERED)
+            sums = written(answered.groupBy("part").applyInArrow(_text_sums, SUMS), "text-sums")
+            found = sums if found is None else found.union(sums)
+    sums = found.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base", "score")])
     single = float(np.log10(0.5 / (model.tokens + 0.5 * (model.words + 1))))
     return sums.select("doc_id", "n_tokens", F.round("n_known").cast("long").alias("n_known"),
                        (F.col("base") + F.col("n_tokens") * single).alias("base_score"),
